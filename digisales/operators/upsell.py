@@ -45,16 +45,20 @@ def forward_window_matches(
     min_days: int = UPSELL_MIN_DAYS,
     max_days: int = UPSELL_MAX_DAYS,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    until: str | None = None,
 ) -> DataFrame:
     """Inner range join: candidates dated ``min_days``-``max_days`` after an anchor.
 
     ``anchors`` holds (``key``, ``anchor_date``) and should be distinct;
     ``candidates`` holds ``key``, ``candidate_date`` (both dates) and any
-    payload columns, whose names must not clash with the anchor's.
+    payload columns, whose names must not clash with the anchor's.  With
+    ``until``, an anchor date column bounding the candidates from above, it
+    is carried through as ``_w_until``.
     """
     a = anchors.select(
         F.col(key).alias("_w_key"),
         F.col(anchor_date).alias("_w_anchor"),
+        *([F.col(until).alias("_w_until")] if until else []),
     ).where(F.col("_w_key").isNotNull() & F.col("_w_anchor").isNotNull())
     day = _day_number(F.col("_w_anchor"))
     first_bucket = F.floor((day + min_days) / bucket_days)
@@ -70,6 +74,8 @@ def forward_window_matches(
         & (c["_w_bucket"] == a["_w_bucket"])
         & gap.between(min_days, max_days)
     )
+    if until:
+        cond = cond & (c[candidate_date] <= a["_w_until"])
     return c.join(a, cond, "inner").drop("_w_bucket", "_w_key")
 
 
@@ -85,16 +91,20 @@ def attach_follow_ons(
     min_days: int = UPSELL_MIN_DAYS,
     max_days: int = UPSELL_MAX_DAYS,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    until: str | None = None,
 ) -> DataFrame:
     """Pair each sale with every candidate of its owner issued 1-180 days later.
 
     Many-to-many: a sale repeats once per follow-on and a follow-on is credited
     to every qualifying sale.  With ``how='left'`` a sale without follow-on keeps
     one row with NULL candidate columns.  Dates, not times, are compared.
-    ``sale_date`` and ``candidate_date`` must be date columns.
+    ``sale_date`` and ``candidate_date`` must be date columns.  ``until`` names
+    a date column of ``sales``: only candidates issued on or before it count.
     """
     anchors = sales.select(
-        F.col(owner_col).alias("_s_owner"), F.col(sale_date).alias("_s_date")
+        F.col(owner_col).alias("_s_owner"),
+        F.col(sale_date).alias("_s_date"),
+        *([F.col(until).alias("_s_until")] if until else []),
     ).distinct()
     matches = forward_window_matches(
         anchors.withColumnRenamed("_s_owner", candidate_owner),
@@ -105,11 +115,14 @@ def attach_follow_ons(
         min_days=min_days,
         max_days=max_days,
         bucket_days=bucket_days,
+        until="_s_until" if until else None,
     ).withColumnRenamed("_w_anchor", "_s_date")
     cond = (sales[owner_col] == matches[candidate_owner]) & (
         sales[sale_date] == matches["_s_date"]
     )
-    return sales.join(matches, cond, how).drop("_s_date")
+    if until:
+        cond = cond & (sales[until] == matches["_w_until"])
+    return sales.join(matches, cond, how).drop("_s_date", "_w_until")
 
 
 def upsell_pairs(

@@ -24,6 +24,7 @@ from digisales.operators.policies import (
     report_digital_sales,
 )
 from digisales.operators.upsell import forward_window_matches, upsell_pairs
+from digisales.plans.report import report_sales
 from digisales.rules import HELD_STATUSES, REPORT_YEARS_BACK
 from digisales.sources.tables import Inputs
 
@@ -323,3 +324,20 @@ def upsell_chains(t: Inputs, as_of, max_gap: int = 180) -> DataFrame:
         F.coalesce(F.col("chain_length"), F.lit(0)).cast("int").alias("chain_length"),
         F.coalesce(F.col("reach_date"), F.col("issue_date")).alias("reach_date"),
     ).distinct()
+
+
+def nbv_by_channel_month(t: Inputs, as_of) -> DataFrame:
+    """Report value of digital sales per channel class and reporting month.
+
+    Sales are the report's valued sale rows (one per distinct sale and
+    submission detail); the month is the first day of the submission's
+    reporting date, NULL for a sale without submission.
+    """
+    sales = report_sales(t, as_of, with_class=True)
+    return sales.groupBy(
+        month_start(F.col("reporting_date")).alias("reporting_month"), "channel_class"
+    ).agg(
+        F.count(F.lit(1)).alias("sale_rows"),
+        F.countDistinct("pol_num").alias("policies"),
+        F.sum("nbv").cast(SUM_MONEY).alias("nbv"),
+    )
