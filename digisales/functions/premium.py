@@ -51,3 +51,19 @@ def upsell_ape(mode_prem: Column, pmt_mode: Column) -> Column:
         .otherwise(F.lit(12))
     )
     return (mode_prem * factor * F.lit(UPSELL_APE_SCALE)).cast(SCALED_MONEY)
+
+
+# Reference SQL (DuckDB) for the per-policy premium queries.
+ANNUAL_PREMIUM_SQL = """
+SELECT pol_num,
+       CAST(ROUND(mode_prem * 12 / NULLIF(TRY_CAST(pmt_mode AS INTEGER), 0), 2) AS DECIMAL(18, 2))
+           AS annual_premium
+FROM policies
+"""
+
+UPSELL_APE_SQL = """
+SELECT pol_num,
+       CAST(mode_prem * 1000 * CASE pmt_mode WHEN '12' THEN 1 WHEN '06' THEN 2 WHEN '03' THEN 4
+                                             ELSE 12 END AS DECIMAL(24, 2)) AS ape_upsell
+FROM policies
+"""

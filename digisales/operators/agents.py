@@ -62,3 +62,20 @@ def agent_hierarchy(
 ) -> DataFrame:
     """Writing agent -> location -> regional head, keeping rows that match nothing."""
     return regional_head(agent_location(df, agents, agent_col), location_map)
+
+
+# Reference SQL (DuckDB) for the agent lookups of each policy.
+AGENT_TIER_AT_ISSUE_SQL = """
+SELECT p.pol_num, COALESCE(s.agent_tier, 'Unknown') AS agent_tier
+FROM policies p
+LEFT JOIN agent_scorecard s
+  ON p.agt_code = s.agt_code AND last_day(CAST(p.pol_iss_dt AS DATE)) = s.monthend_dt
+"""
+
+AGENT_HIERARCHY_SQL = """
+SELECT p.pol_num, a.loc_code AS agent_location_code, m.rh_code AS agent_code_level_6,
+       m.rh_name AS agent_name_level_6
+FROM policies p
+LEFT JOIN agents a ON p.wa_cd_1 = a.agt_code
+LEFT JOIN location_map m ON a.loc_code = m.loc_cd
+"""

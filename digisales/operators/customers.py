@@ -92,3 +92,58 @@ def customer_vip(customers: DataFrame, holdings: DataFrame) -> DataFrame:
         "tenure",
         vip_tier(F.col("tot_ape"), F.col("tenure")).alias("vip_cat"),
     )
+
+
+# Reference SQL (DuckDB) for the customer-side queries and staging tables.
+CUSTOMER_PROFILE_SQL = """
+SELECT cli_num, sex_code AS gender, cur_age AS age_curr, city, cur_age - frst_iss_age AS tenure
+FROM customers
+"""
+
+CUSTOMER_AGENT_INDICATOR_SQL = """
+SELECT c.cli_num,
+       CASE WHEN EXISTS (SELECT 1 FROM agent_master a WHERE a.id_num = c.id_num) THEN 'Y' ELSE 'N' END
+           AS agent_ind
+FROM customers c
+"""
+
+CUSTOMER_AGENT_FLAG_SQL = """
+SELECT c.cli_num, 'Y' AS agt_ind
+FROM customers c JOIN agent_master a ON c.id_num = a.id_num
+"""
+
+OWNER_FIRST_ISSUE_SQL = """
+SELECT po_num, MIN(frst_iss_dt) AS frst_iss_dt FROM policy_mart GROUP BY po_num
+"""
+
+OWNER_HOLDINGS_SQL = """
+SELECT po_num, COUNT(DISTINCT pol_num) AS no_pols, CAST(SUM(tot_ape) AS DECIMAL(28, 2)) AS tot_ape
+FROM policy_mart
+WHERE pol_stat_cd IN ('1', '2', '3', '5')
+GROUP BY po_num
+"""
+
+VIP_TIER_SQL = """
+WITH h AS (
+  SELECT po_num, SUM(tot_ape) AS tot_ape FROM policy_mart
+  WHERE pol_stat_cd IN ('1', '2', '3', '5') GROUP BY po_num
+)
+SELECT c.cli_num, CAST(h.tot_ape AS DECIMAL(28, 2)) AS tot_ape,
+       c.cur_age - c.frst_iss_age AS tenure,
+       CASE WHEN h.tot_ape >= 300000 THEN '1.Platinum Elite'
+            WHEN h.tot_ape >= 150000 THEN '2.Platinum'
+            WHEN h.tot_ape >= 65000 THEN '3.Gold'
+            WHEN h.tot_ape >= 20000 AND c.cur_age - c.frst_iss_age >= 10 THEN '4.Silver'
+            ELSE '5.Not VIP' END AS vip_cat
+FROM customers c LEFT JOIN h ON h.po_num = c.cli_num
+"""
+
+NEW_CUSTOMER_FLAG_SQL = """
+WITH f AS (SELECT po_num, MIN(frst_iss_dt) AS first FROM policy_mart GROUP BY po_num)
+SELECT p.pol_num, l.cli_num,
+       CASE WHEN f.first IS NOT NULL AND f.first < CAST(p.pol_iss_dt AS DATE) THEN 'N' ELSE 'Y' END
+           AS new_ind
+FROM policies p
+JOIN policy_links l ON p.pol_num = l.pol_num AND l.link_typ = 'O' AND l.rec_status = 'A'
+LEFT JOIN f ON f.po_num = l.cli_num
+"""

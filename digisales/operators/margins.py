@@ -115,3 +115,37 @@ def product_group(df: DataFrame, plan_map: DataFrame, plan_col: str = "plan_code
         F.col("plan_code").alias("_g_plan"), "nbv_factor_group"
     )
     return df.join(groups, df[plan_col] == groups["_g_plan"], "left").drop("_g_plan")
+
+
+_MARGIN_LIST = ", ".join(MARGIN_COLUMNS)
+
+# Reference SQL (DuckDB) for the two margin lookups.
+LAGGED_QUARTER_MARGINS_SQL = f"""
+WITH p AS (
+  SELECT pol_num, plan_code_base, CAST(pol_iss_dt AS DATE) AS d FROM policies
+)
+SELECT p.pol_num, h.effective_qtr, {", ".join("h." + m for m in MARGIN_COLUMNS)}
+FROM p JOIN margin_history h
+  ON h.plan_code = p.plan_code_base
+ AND h.effective_qtr = CASE WHEN month(p.d) <= 3 THEN CAST(year(p.d) - 1 AS VARCHAR) || ' Q3'
+                            WHEN month(p.d) <= 6 THEN CAST(year(p.d) - 1 AS VARCHAR) || ' Q4'
+                            WHEN month(p.d) <= 9 THEN CAST(year(p.d) AS VARCHAR) || ' Q1'
+                            ELSE CAST(year(p.d) AS VARCHAR) || ' Q2' END
+"""
+
+EFFECTIVE_MARGINS_SQL = f"""
+WITH p AS (
+  SELECT pol_num, plan_code_base, CAST(pol_iss_dt AS DATE) AS d FROM policies
+), m AS (
+  SELECT p.pol_num, h.effective_date, {", ".join("h." + m for m in MARGIN_COLUMNS)}
+  FROM p JOIN margin_history h ON h.plan_code = p.plan_code_base
+  WHERE (year(p.d) - year(h.effective_date)) * 12 + month(p.d) - month(h.effective_date)
+        - CASE WHEN day(p.d) < day(h.effective_date)
+                    AND NOT (p.d = last_day(p.d) AND h.effective_date = last_day(h.effective_date))
+               THEN 1 ELSE 0 END BETWEEN 0 AND 2
+)
+SELECT p.pol_num, m.effective_date,
+       {", ".join(f"COALESCE(m.{m}, d.{m}) AS {m}" for m in MARGIN_COLUMNS)}
+FROM p LEFT JOIN m ON p.pol_num = m.pol_num
+LEFT JOIN plan_map d ON d.plan_code = p.plan_code_base
+"""

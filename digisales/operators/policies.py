@@ -73,3 +73,25 @@ def report_digital_sales(policies: DataFrame, as_of, years_back: int) -> DataFra
 def follow_on_candidates(policies: DataFrame) -> DataFrame:
     """Non-digital, non-cancelled policies of any date."""
     return not_cancelled(other_plans(policies))
+
+
+# Reference SQL (DuckDB, over the input tables) for the owner and window queries.
+POLICY_OWNERS_SQL = """
+SELECT p.pol_num, l.cli_num
+FROM policies p JOIN policy_links l ON p.pol_num = l.pol_num
+WHERE l.link_typ = 'O'
+"""
+
+ACTIVE_POLICY_OWNERS_SQL = """
+SELECT p.pol_num, l.cli_num
+FROM policies p JOIN policy_links l ON p.pol_num = l.pol_num
+WHERE l.link_typ = 'O' AND l.rec_status = 'A'
+"""
+
+DIGITAL_SALES_WINDOW_SQL = """
+SELECT pol_num, plan_code_base, CAST(pol_iss_dt AS DATE) AS pol_iss_dt, pol_stat_cd
+FROM policies
+WHERE plan_code_base IN ('FDB01', 'BIC01', 'BIC02', 'BIC03', 'BIC04', 'PN001')
+  AND pol_stat_cd IS NOT NULL AND pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X')
+  AND CAST(pol_iss_dt AS DATE) >= DATE '2024-01-01'
+"""

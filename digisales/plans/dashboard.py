@@ -271,7 +271,11 @@ def owner_policy_timeline(t: Inputs) -> DataFrame:
         F.lag("_last_of_day").over(by_day).alias("_prev_day_last"),
         F.lag("issue_date").over(by_day).alias("_prev_day"),
     )
-    joined = pairs.join(days, ["cli_num", "issue_date"])
+    days = days.withColumnRenamed("cli_num", "_d_cli").withColumnRenamed("issue_date", "_d_date")
+    joined = pairs.join(
+        days,
+        (pairs["cli_num"] == days["_d_cli"]) & pairs["issue_date"].eqNullSafe(days["_d_date"]),
+    )
     first_of_day = F.col("_prev_in_day").isNull()
     return joined.select(
         "cli_num",
@@ -281,7 +285,7 @@ def owner_policy_timeline(t: Inputs) -> DataFrame:
             "prev_pol_num"
         ),
         F.when(first_of_day, F.datediff("issue_date", "_prev_day"))
-        .otherwise(F.lit(0))
+        .when(F.col("issue_date").isNotNull(), F.lit(0))
         .cast("int")
         .alias("days_since_prev"),
     )
@@ -341,3 +345,199 @@ def nbv_by_channel_month(t: Inputs, as_of) -> DataFrame:
         F.countDistinct("pol_num").alias("policies"),
         F.sum("nbv").cast(SUM_MONEY).alias("nbv"),
     )
+
+
+# Reference SQL (DuckDB, run date 2026-06-30).  The shared pieces: the report's
+# digital sales, active owner links, follow-on candidates and the annual premium.
+_SALES = """
+sales AS (
+  SELECT *, CAST(pol_iss_dt AS DATE) AS d FROM policies
+  WHERE plan_code_base IN ('FDB01', 'BIC01', 'BIC02', 'BIC03', 'BIC04', 'PN001')
+    AND pol_stat_cd IS NOT NULL AND pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X')
+    AND CAST(pol_iss_dt AS DATE) >= DATE '2024-01-01'
+),
+owners AS (SELECT pol_num, cli_num FROM policy_links WHERE link_typ = 'O' AND rec_status = 'A'),
+cands AS (
+  SELECT *, CAST(pol_iss_dt AS DATE) AS d FROM policies
+  WHERE plan_code_base IS NOT NULL
+    AND plan_code_base NOT IN ('FDB01', 'BIC01', 'BIC02', 'BIC03', 'BIC04', 'PN001')
+    AND pol_stat_cd IS NOT NULL AND pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X')
+),
+pairs AS (
+  SELECT DISTINCT so.cli_num, s.pol_num, c.pol_num AS cc_upsell,
+         CAST(c.d - s.d AS INTEGER) AS gap_days
+  FROM sales s
+  JOIN owners so ON so.pol_num = s.pol_num
+  JOIN owners co ON co.cli_num = so.cli_num
+  JOIN cands c ON c.pol_num = co.pol_num
+  WHERE c.d - s.d BETWEEN 1 AND 180
+)"""
+_AP = "CAST(ROUND(mode_prem * 12 / NULLIF(TRY_CAST(pmt_mode AS INTEGER), 0), 2) AS DECIMAL(18, 2))"
+_BUYERS = """
+buyers AS (
+  SELECT DISTINCT o.cli_num FROM sales s JOIN owners o ON o.pol_num = s.pol_num
+  WHERE o.cli_num IN (SELECT cli_num FROM customers)
+)"""
+
+MONTHLY_DIGITAL_SALES_SQL = f"""
+WITH {_SALES}
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, plan_code_base AS plan_code,
+       COUNT(*) AS sales, CAST(SUM({_AP}) AS DECIMAL(28, 2)) AS annual_premium
+FROM sales GROUP BY 1, 2
+"""
+
+PLAN_SALES_BY_YEAR_SQL = f"""
+SELECT CAST(year(pol_iss_dt) AS INTEGER) AS issue_year, plan_code_base AS plan_code,
+       COUNT(*) AS policies, CAST(SUM({_AP}) AS DECIMAL(28, 2)) AS annual_premium
+FROM policies
+WHERE pol_stat_cd IS NOT NULL AND pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X')
+GROUP BY 1, 2
+"""
+
+AGENT_TIER_SALES_MIX_SQL = f"""
+WITH {_SALES}
+SELECT CAST(date_trunc('month', s.d) AS DATE) AS month,
+       COALESCE(sc.agent_tier, 'Unknown') AS agent_tier, COUNT(*) AS sales
+FROM sales s
+LEFT JOIN agent_scorecard sc ON sc.agt_code = s.agt_code AND sc.monthend_dt = last_day(s.d)
+GROUP BY 1, 2
+"""
+
+TOP_AGENTS_BY_DIGITAL_SALES_SQL = f"""
+WITH {_SALES}, c AS (SELECT agt_code, COUNT(*) AS sales FROM sales GROUP BY agt_code)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY sales DESC, agt_code ASC NULLS FIRST) AS INTEGER) AS rank,
+         agt_code, sales
+  FROM c
+) WHERE rank <= 20
+"""
+
+TOP_REGIONS_BY_SALES_SQL = f"""
+WITH {_SALES}, r AS (
+  SELECT m.rh_code, COUNT(*) AS sales, CAST(SUM({_AP}) AS DECIMAL(28, 2)) AS annual_premium
+  FROM sales s JOIN agents a ON a.agt_code = s.wa_cd_1 JOIN location_map m ON m.loc_cd = a.loc_code
+  GROUP BY m.rh_code
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY annual_premium DESC NULLS LAST, rh_code ASC) AS INTEGER)
+             AS rank, rh_code, sales, annual_premium
+  FROM r
+) WHERE rank <= 10
+"""
+
+CITY_BUYER_COUNTS_SQL = f"""
+WITH {_SALES}, {_BUYERS}
+SELECT c.city, COUNT(DISTINCT b.cli_num) AS buyers
+FROM buyers b JOIN customers c ON c.cli_num = b.cli_num GROUP BY c.city
+"""
+
+AGE_BAND_GENDER_MIX_SQL = f"""
+WITH {_SALES}, {_BUYERS}
+SELECT CAST(floor(c.cur_age / 10) * 10 AS INTEGER) AS age_band, c.sex_code AS gender,
+       COUNT(DISTINCT b.cli_num) AS buyers
+FROM buyers b JOIN customers c ON c.cli_num = b.cli_num GROUP BY 1, 2
+"""
+
+VIP_MIX_OF_BUYERS_SQL = f"""
+WITH {_SALES}, {_BUYERS},
+h AS (SELECT po_num, SUM(tot_ape) AS tot_ape FROM policy_mart
+      WHERE pol_stat_cd IN ('1', '2', '3', '5') GROUP BY po_num)
+SELECT CASE WHEN h.tot_ape >= 300000 THEN '1.Platinum Elite'
+            WHEN h.tot_ape >= 150000 THEN '2.Platinum'
+            WHEN h.tot_ape >= 65000 THEN '3.Gold'
+            WHEN h.tot_ape >= 20000 AND c.cur_age - c.frst_iss_age >= 10 THEN '4.Silver'
+            ELSE '5.Not VIP' END AS vip_cat,
+       COUNT(DISTINCT b.cli_num) AS buyers
+FROM buyers b JOIN customers c ON c.cli_num = b.cli_num LEFT JOIN h ON h.po_num = b.cli_num
+GROUP BY 1
+"""
+
+NEW_BUYER_SHARE_BY_MONTH_SQL = f"""
+WITH {_SALES},
+sp AS (SELECT DISTINCT s.pol_num, o.cli_num, s.d FROM sales s JOIN owners o ON o.pol_num = s.pol_num),
+f AS (
+  SELECT sp.*, NOT EXISTS (
+    SELECT 1 FROM policy_mart m WHERE m.po_num = sp.cli_num AND m.frst_iss_dt < sp.d
+  ) AS is_new
+  FROM sp
+)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS sale_pairs,
+       COUNT(*) FILTER (WHERE is_new) AS new_pairs,
+       COUNT(*) FILTER (WHERE is_new) / COUNT(*) AS new_share
+FROM f GROUP BY 1
+"""
+
+UPSELL_PAIRS_SQL = f"""
+WITH {_SALES}
+SELECT cli_num, pol_num, cc_upsell, gap_days FROM pairs
+"""
+
+UPSELL_CONVERSION_BY_MONTH_SQL = f"""
+WITH {_SALES},
+s AS (SELECT DISTINCT s.pol_num, s.d FROM sales s JOIN owners o ON o.pol_num = s.pol_num)
+SELECT CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS sales,
+       COUNT(*) FILTER (WHERE pol_num IN (SELECT pol_num FROM pairs)) AS converted,
+       COUNT(*) FILTER (WHERE pol_num IN (SELECT pol_num FROM pairs)) / COUNT(*) AS conversion_rate
+FROM s GROUP BY 1
+"""
+
+DAYS_TO_UPSELL_HISTOGRAM_SQL = f"""
+WITH {_SALES},
+b AS (SELECT CAST(i * 30 + 1 AS INTEGER) AS bucket_start, CAST(i * 30 + 30 AS INTEGER) AS bucket_end
+      FROM range(6) t(i))
+SELECT b.bucket_start, b.bucket_end, COUNT(p.gap_days) AS pairs
+FROM b LEFT JOIN pairs p ON p.gap_days BETWEEN b.bucket_start AND b.bucket_end
+GROUP BY b.bucket_start, b.bucket_end
+"""
+
+UPSELL_APE_BY_PRODUCT_GROUP_SQL = f"""
+WITH {_SALES},
+f AS (SELECT DISTINCT cc_upsell AS pol_num FROM pairs)
+SELECT pm.nbv_factor_group AS product_group, COUNT(*) AS follow_ons,
+       CAST(SUM(p.mode_prem * 1000 * CASE p.pmt_mode WHEN '12' THEN 1 WHEN '06' THEN 2
+                                                     WHEN '03' THEN 4 ELSE 12 END)
+            AS DECIMAL(34, 2)) AS ape_upsell
+FROM f JOIN policies p ON p.pol_num = f.pol_num
+LEFT JOIN plan_map pm ON pm.plan_code = p.plan_code_base
+GROUP BY 1
+"""
+
+BUYER_COHORT_RETENTION_SQL = f"""
+WITH {_SALES},
+first AS (SELECT o.cli_num, MIN(s.d) AS first_sale FROM sales s JOIN owners o ON o.pol_num = s.pol_num
+          GROUP BY o.cli_num),
+held AS (
+  SELECT o.cli_num, CAST(p.pol_iss_dt AS DATE) AS d FROM policies p JOIN owners o ON o.pol_num = p.pol_num
+  WHERE p.pol_stat_cd IS NOT NULL AND p.pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X')
+),
+gap AS (
+  SELECT f.cli_num, f.first_sale,
+         (SELECT MIN(h.d - f.first_sale) FROM held h
+          WHERE h.cli_num = f.cli_num AND h.d - f.first_sale BETWEEN 1 AND 180) AS min_gap
+  FROM first f
+),
+hz AS (SELECT CAST(h AS INTEGER) AS horizon_days FROM (VALUES (30), (60), (90), (120), (150), (180)) t(h))
+SELECT CAST(date_trunc('month', g.first_sale) AS DATE) AS cohort_month, hz.horizon_days,
+       COUNT(*) AS owners, COUNT(*) FILTER (WHERE g.min_gap <= hz.horizon_days) AS retained,
+       COUNT(*) FILTER (WHERE g.min_gap <= hz.horizon_days) / COUNT(*) AS share
+FROM gap g, hz
+GROUP BY 1, 2
+"""
+
+OWNER_POLICY_TIMELINE_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT l.cli_num, l.pol_num, p.pol_iss_dt
+  FROM policy_links l JOIN policies p ON p.pol_num = l.pol_num
+  WHERE l.link_typ = 'O' AND l.rec_status = 'A'
+),
+o AS (
+  SELECT cli_num, pol_num, CAST(pol_iss_dt AS DATE) AS issue_date,
+         lag(pol_num) OVER w AS prev_pol_num,
+         lag(CAST(pol_iss_dt AS DATE)) OVER w AS prev_date
+  FROM pairs
+  WINDOW w AS (PARTITION BY cli_num ORDER BY pol_iss_dt ASC NULLS FIRST, pol_num ASC)
+)
+SELECT cli_num, pol_num, issue_date, prev_pol_num,
+       CAST(issue_date - prev_date AS INTEGER) AS days_since_prev
+FROM o
+"""

@@ -14,9 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from digisales.session import checkpoint_root
 from digisales.sources.tables import Inputs
 
-MAX_ROUNDS = 50
+# Rounds after which propagation is taken to be broken rather than slow: with
+# pointer jumping the rounds grow with the logarithm of a group's diameter.
+MAX_ROUNDS = 200
 
 
 def client_edges(t: Inputs) -> DataFrame:
@@ -46,8 +49,10 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
 
     Each round every node takes the smallest label among itself and its
     neighbours, then jumps to its label's label (pointer jumping), which halves
-    long paths.  Stops when no label changes.
+    long paths.  Runs until no label changes; a run that does not settle within
+    ``max_rounds`` raises instead of returning partial groups.
     """
+    checkpoint_root(edges.sparkSession)
     labels = edges.groupBy(F.col("src").alias("node")).agg(
         F.least(F.min("dst"), F.first("src")).alias("label")
     )
@@ -70,8 +75,8 @@ def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"client groups did not settle within {max_rounds} rounds")
 
 
 def linked_client_groups(t: Inputs) -> DataFrame:

@@ -34,6 +34,7 @@ from digisales.plans.mart import (
     mart_stage_frames,
 )
 from digisales.schemas import INPUT_SCHEMAS, MART_COLUMNS
+from digisales.session import checkpoint_root
 from digisales.sources.store import TableStore, committed
 from digisales.sources.tables import Inputs
 
@@ -232,6 +233,7 @@ def incremental_mart_refresh(
     as_of = as_date(as_of)
     if not store.exists(MART_TABLE) or lookups_changed(old, new):
         return refresh_mart(new, store, as_of)
+    checkpoint_root(new.spark)
     owners = affected_owners(old, new).checkpoint()
     fresh = digital_sales_mart(restrict_to_owners(new, owners), as_of)
     current = store.read(MART_TABLE)

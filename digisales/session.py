@@ -7,6 +7,7 @@ executor never takes written data with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,19 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory named by the session.
 
-    Raises when none is configured: intermediate tables must not go to a
-    machine-local folder on a cluster.
+    Taken from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    Only a session with a local master (a laptop or a test) that names none
+    gets a new temporary folder; on a cluster a missing setting is an error,
+    because intermediate tables must not go to a machine-local folder there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
+        root = tempfile.mkdtemp(prefix="run-", dir=tempfile.gettempdir())
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -288,3 +288,24 @@ def stream_sale_valuation(
     valued = value_submissions(read_stream(spark, data_dir, "submissions"), basis)
     run_available(_append_to_folder(valued, out, f"{store.location}/_ck/valued_sales", "valued_sales"))
     return spark.read.parquet(out).distinct()
+
+
+# Reference SQL (DuckDB) of what each stream holds once the whole table has arrived.
+STREAMING_IMPORT_COUNTS_SQL = """
+SELECT source, CAST(api_import_time AS DATE) AS import_date, COUNT(*) AS row_count
+FROM submissions GROUP BY 1, 2
+"""
+
+STREAMING_LATE_IMPORTS_SQL = """
+WITH l AS (
+  SELECT batch_trxn_dt, CAST(api_import_time AS DATE) - batch_trxn_dt AS delay FROM submissions
+)
+SELECT CAST(date_trunc('month', batch_trxn_dt) AS DATE) AS month, COUNT(*) AS late_rows,
+       CAST(MAX(delay) AS INTEGER) AS max_delay_days
+FROM l WHERE delay > 7 GROUP BY 1
+"""
+
+STREAMING_DAILY_ORDERS_SQL = """
+SELECT batch_trxn_dt, source, COUNT(DISTINCT shopee_order_id) AS orders
+FROM submissions WHERE shopee_order_id IS NOT NULL GROUP BY 1, 2
+"""
