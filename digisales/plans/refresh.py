@@ -237,7 +237,7 @@ def incremental_mart_refresh(
     owners = affected_owners(old, new).checkpoint()
     fresh = digital_sales_mart(restrict_to_owners(new, owners), as_of)
     current = store.read(MART_TABLE)
-    kept = current.join(owners, "cli_num", "left_anti")
+    kept = current.join(owners, "cli_num", "left_anti").select(*MART_COLUMNS)
     merged = kept.unionByName(fresh.select(*MART_COLUMNS))
     store.publish(merged, MART_TABLE)
     return store.read(MART_TABLE)
