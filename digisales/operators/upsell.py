@@ -92,6 +92,7 @@ def attach_follow_ons(
     max_days: int = UPSELL_MAX_DAYS,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     until: str | None = None,
+    anchors: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each sale with every candidate of its owner issued 1-180 days later.
 
@@ -100,8 +101,15 @@ def attach_follow_ons(
     one row with NULL candidate columns.  Dates, not times, are compared.
     ``sale_date`` and ``candidate_date`` must be date columns.  ``until`` names
     a date column of ``sales``: only candidates issued on or before it count.
+
+    ``anchors`` may give the (owner, sale date) pairs, under the same column
+    names as ``sales``, from a cheaper source than ``sales`` itself; any
+    superset of the sales' pairs gives the same result, because the matches
+    join back to the sales on both columns.  Without it they are taken from
+    ``sales``, which then runs twice unless it is a stored table.
     """
-    anchors = sales.select(
+    source = sales if anchors is None else anchors
+    anchors = source.select(
         F.col(owner_col).alias("_s_owner"),
         F.col(sale_date).alias("_s_date"),
         *([F.col(until).alias("_s_until")] if until else []),

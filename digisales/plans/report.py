@@ -99,8 +99,24 @@ def report_upsell_candidates(t: Inputs) -> DataFrame:
     ).select(*REPORT_UPSELL_COLUMNS)
 
 
-def assemble_report(sales: DataFrame, first_issue: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Join sales to the first-buyer flag and their follow-ons; 25 columns."""
+def report_sale_anchors(t: Inputs, as_of=None) -> DataFrame:
+    """(cli_num, pol_iss_dt) of every report sale and active owner, without valuing them."""
+    pol = report_digital_sales(t.policies, as_of, REPORT_YEARS_BACK).select("pol_num", "pol_iss_dt")
+    owned = policy_owners(pol, t.policy_links, active_only=True)
+    return owned.select("cli_num", issue_date(F.col("pol_iss_dt")).alias("pol_iss_dt"))
+
+
+def assemble_report(
+    sales: DataFrame,
+    first_issue: DataFrame,
+    candidates: DataFrame,
+    anchors: DataFrame | None = None,
+) -> DataFrame:
+    """Join sales to the first-buyer flag and their follow-ons; 25 columns.
+
+    ``anchors`` may name the (cli_num, pol_iss_dt) pairs of the sales from a
+    cheaper plan (see ``attach_follow_ons``).
+    """
     s = new_customer_flag(sales.select(*REPORT_SALES_COLUMNS), first_issue)
     cands = candidates.select(
         F.col("cli_num").alias("cc_cli_num"),
@@ -109,7 +125,7 @@ def assemble_report(sales: DataFrame, first_issue: DataFrame, candidates: DataFr
         F.col("ape_upsell").alias("cc_ape_upsell"),
         F.col("nbv_upsell").alias("cc_nbv_upsell"),
     )
-    df = attach_follow_ons(s, cands)
+    df = attach_follow_ons(s, cands, anchors=anchors)
     out = df.select(
         "source",
         "api_import_time",
@@ -143,5 +159,8 @@ def assemble_report(sales: DataFrame, first_issue: DataFrame, candidates: DataFr
 def submission_upsell_report(t: Inputs, as_of=None) -> DataFrame:
     """The 25-column submission report as one lazy plan."""
     return assemble_report(
-        report_sales(t, as_of), owner_first_issue(t.policy_mart), report_upsell_candidates(t)
+        report_sales(t, as_of),
+        owner_first_issue(t.policy_mart),
+        report_upsell_candidates(t),
+        anchors=report_sale_anchors(t, as_of),
     )
