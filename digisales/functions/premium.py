@@ -53,7 +53,7 @@ def upsell_ape(mode_prem: Column, pmt_mode: Column) -> Column:
     return (mode_prem * factor * F.lit(UPSELL_APE_SCALE)).cast(SCALED_MONEY)
 
 
-# Reference SQL (DuckDB) for the per-policy premium queries.
+# The same results stated as SQL (DuckDB) for the per-policy premium queries.
 ANNUAL_PREMIUM_SQL = """
 SELECT pol_num,
        CAST(ROUND(mode_prem * 12 / NULLIF(TRY_CAST(pmt_mode AS INTEGER), 0), 2) AS DECIMAL(18, 2))

@@ -64,7 +64,7 @@ def agent_hierarchy(
     return regional_head(agent_location(df, agents, agent_col), location_map)
 
 
-# Reference SQL (DuckDB) for the agent lookups of each policy.
+# The same results stated as SQL (DuckDB) for the agent lookups of each policy.
 AGENT_TIER_AT_ISSUE_SQL = """
 SELECT p.pol_num, COALESCE(s.agent_tier, 'Unknown') AS agent_tier
 FROM policies p

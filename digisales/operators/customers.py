@@ -94,7 +94,7 @@ def customer_vip(customers: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the customer-side queries and staging tables.
+# The same results stated as SQL (DuckDB) for the customer-side queries and staging tables.
 CUSTOMER_PROFILE_SQL = """
 SELECT cli_num, sex_code AS gender, cur_age AS age_curr, city, cur_age - frst_iss_age AS tenure
 FROM customers

@@ -119,7 +119,7 @@ def product_group(df: DataFrame, plan_map: DataFrame, plan_col: str = "plan_code
 
 _MARGIN_LIST = ", ".join(MARGIN_COLUMNS)
 
-# Reference SQL (DuckDB) for the two margin lookups.
+# The same results stated as SQL (DuckDB) for the two margin lookups.
 LAGGED_QUARTER_MARGINS_SQL = f"""
 WITH p AS (
   SELECT pol_num, plan_code_base, CAST(pol_iss_dt AS DATE) AS d FROM policies

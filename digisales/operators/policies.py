@@ -75,7 +75,7 @@ def follow_on_candidates(policies: DataFrame) -> DataFrame:
     return not_cancelled(other_plans(policies))
 
 
-# Reference SQL (DuckDB, over the input tables) for the owner and window queries.
+# The same results stated as SQL (DuckDB, over the input tables) for the owner and window queries.
 POLICY_OWNERS_SQL = """
 SELECT p.pol_num, l.cli_num
 FROM policies p JOIN policy_links l ON p.pol_num = l.pol_num

@@ -347,7 +347,7 @@ def nbv_by_channel_month(t: Inputs, as_of) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, run date 2026-06-30).  The shared pieces: the report's
+# The same results stated as SQL (DuckDB, run date 2026-06-30).  The shared pieces: the report's
 # digital sales, active owner links, follow-on candidates and the annual premium.
 _SALES = """
 sales AS (

@@ -290,7 +290,7 @@ def stream_sale_valuation(
     return spark.read.parquet(out).distinct()
 
 
-# Reference SQL (DuckDB) of what each stream holds once the whole table has arrived.
+# The same results stated as SQL (DuckDB) of what each stream holds once the whole table has arrived.
 STREAMING_IMPORT_COUNTS_SQL = """
 SELECT source, CAST(api_import_time AS DATE) AS import_date, COUNT(*) AS row_count
 FROM submissions GROUP BY 1, 2
