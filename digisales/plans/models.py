@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -41,6 +41,12 @@ TRAIN_TO = _dt.date(2025, 6, 30)
 CATEGORICAL = ("plan_code_base", "dist_chnl_cd", "pmt_mode", "sex_code", "agent_kind", "agent_tier")
 NUMERIC = ("cur_age", "tenure", "prior_policies", "days_since_prior", "annual_premium", "issue_month")
 
+# Follow-on purchases depend on the buyer more than on the product: the upsell
+# model uses the buyer's profile and purchase history, the premium and the kind
+# of agent, and a forest, which held up better than boosting on few positives.
+UPSELL_CATEGORICAL = ("sex_code", "agent_kind")
+UPSELL_NUMERIC = ("cur_age", "tenure", "prior_policies", "days_since_prior", "annual_premium")
+
 SEGMENT_FEATURES = ("cur_age", "tenure", "held_ape", "purchases", "digital_share", "agency_share", "banca_share")
 
 
@@ -107,23 +113,31 @@ def sale_features(t: Inputs, sales: DataFrame, active_only: bool) -> DataFrame:
     ).dropDuplicates(["pol_num"])
 
 
-def _classifier(seed: int = 7) -> Pipeline:
+def _classifier(
+    categorical=CATEGORICAL, numeric=NUMERIC, model: str = "gbt", seed: int = 7
+) -> Pipeline:
+    """One-hot categories, median-imputed numbers, then boosted trees or a forest."""
     indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
+        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
     ]
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL],
-        outputCols=[f"{c}_oh" for c in CATEGORICAL],
+        inputCols=[f"{c}_ix" for c in categorical],
+        outputCols=[f"{c}_oh" for c in categorical],
         handleInvalid="keep",
     )
-    imputer = Imputer(inputCols=list(NUMERIC), outputCols=[f"{c}_f" for c in NUMERIC], strategy="median")
+    imputer = Imputer(inputCols=list(numeric), outputCols=[f"{c}_f" for c in numeric], strategy="median")
     assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORICAL] + [f"{c}_f" for c in NUMERIC],
+        inputCols=[f"{c}_oh" for c in categorical] + [f"{c}_f" for c in numeric],
         outputCol="features",
         handleInvalid="keep",
     )
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, gbt])
+    if model == "forest":
+        learner = RandomForestClassifier(
+            labelCol="label", featuresCol="features", numTrees=200, maxDepth=5, seed=seed
+        )
+    else:
+        learner = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)
+    return Pipeline(stages=[*indexers, encoder, imputer, assembler, learner])
 
 
 def _score(model, rows: DataFrame) -> DataFrame:
@@ -166,7 +180,7 @@ def upsell_propensity_scores(
         labelled.select("pol_num", "label"), "pol_num"
     )
     train = feats.where(_between("issue_date", TRAIN_FROM, TRAIN_TO))
-    model = _classifier().fit(train)
+    model = _classifier(UPSELL_CATEGORICAL, UPSELL_NUMERIC, model="forest", seed=3).fit(train)
     return _score(model, feats.where(_between("issue_date", score_from, score_to)))
 
 
