@@ -240,12 +240,9 @@ def submission_upsell_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 
 
 def refresh_mart(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Full refresh into a new store: creates the tables, then replaces their rows."""
+    """Full refresh into a new store (tables missing there are created on first write)."""
     audits.require_conforming_inputs(spark, data_dir)
-    t = inputs(spark, data_dir)
-    store = new_store(spark, "mart")
-    refresh.create_mart_tables(t, store, as_of)
-    return refresh.refresh_mart(t, store, as_of)
+    return refresh.refresh_mart(inputs(spark, data_dir), new_store(spark, "mart"), as_of)
 
 
 def create_mart_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

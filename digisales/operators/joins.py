@@ -10,14 +10,27 @@ from pyspark.sql import functions as F
 LOOKUP_BROADCAST_ROWS = 1_000_000
 
 
+# Row counts of lookup tables already checked in this process, by the plan's
+# semantic hash and the files it reads, so each stored table is counted once.
+_checked_rows: dict[tuple, int] = {}
+
+
 def lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast for a lookup table whose row count is checked to be small.
 
-    The count reads only Parquet footers for a stored table.  When the table is
-    larger than ``max_rows`` no hint is given, so Spark falls back to its own
-    estimate and, beyond the broadcast threshold, to a shuffled join.
+    The count reads only Parquet footers for a stored table, and is remembered
+    for the same plan over the same files.  When the table is larger than
+    ``max_rows`` no hint is given, so Spark falls back to its own estimate and,
+    beyond the broadcast threshold, to a shuffled join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.semanticHash(), files) if files else None
+    rows = _checked_rows.get(key) if key else None
+    if rows is None:
+        rows = df.count()
+        if key:
+            _checked_rows[key] = rows
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:

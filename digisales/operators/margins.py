@@ -70,6 +70,7 @@ def margin_by_effective_date(
     plan_map: DataFrame,
     plan_col: str = "plan_code_base",
     ts_col: str = "pol_iss_dt",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``effective_date`` and the seven margins in effect at issue.
 
@@ -80,9 +81,11 @@ def margin_by_effective_date(
     The range test only depends on the plan and the issue date, so it runs on
     the distinct (plan, date) pairs, which are bounded by plans x calendar days
     however large the book grows; the result joins back on an equality key.
+    ``key_source`` may supply those pairs (same column names) from a cheaper
+    plan than ``df``; any superset of ``df``'s pairs gives the same result.
     """
     keys = (
-        df.select(F.col(plan_col).alias("_k_plan"), F.to_date(ts_col).alias("_k_date"))
+        (df if key_source is None else key_source).select(F.col(plan_col).alias("_k_plan"), F.to_date(ts_col).alias("_k_date"))
         .where(F.col("_k_plan").isNotNull() & F.col("_k_date").isNotNull())
         .distinct()
     )

@@ -49,7 +49,7 @@ def report_sales(t: Inputs, as_of=None, with_class: bool = False) -> DataFrame:
     pol = report_digital_sales(t.policies, as_of, REPORT_YEARS_BACK).select(*_POLICY_COLUMNS)
     owned = policy_owners(pol, t.policy_links, active_only=True)
     df = attach_submissions(owned, t.submissions, prefix="mkt_")
-    df = margin_by_effective_date(df, t.margin_history, t.plan_map)
+    df = margin_by_effective_date(df, t.margin_history, t.plan_map, key_source=pol)
     df = agent_tier_at_issue(df, t.agent_scorecard)
     loc = F.col("mkt_agent_location_code")
     cls = channel_class(F.col("dist_chnl_cd"), loc, loc, REPORT_SALE)
@@ -85,7 +85,7 @@ def report_upsell_candidates(t: Inputs) -> DataFrame:
     pol = follow_on_candidates(t.policies).select(*_POLICY_COLUMNS)
     owned = policy_owners(pol, t.policy_links, active_only=True)
     df = agent_location(owned, t.agents)
-    df = margin_by_effective_date(df, t.margin_history, t.plan_map)
+    df = margin_by_effective_date(df, t.margin_history, t.plan_map, key_source=pol)
     loc = F.col("agent_loc_code")
     cls = channel_class(F.col("dist_chnl_cd"), loc, loc, REPORT_UPSELL)
     amount = annual_premium_exact(F.col("mode_prem"), F.col("pmt_mode"))
