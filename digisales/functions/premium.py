@@ -67,3 +67,20 @@ SELECT pol_num,
                                              ELSE 12 END AS DECIMAL(24, 2)) AS ape_upsell
 FROM policies
 """
+
+
+# Policies with the payment months ``m``, the issue date ``d`` and the unrounded
+# annual premium ``a`` as an exact decimal when the months divide a year (SQL).
+POLICY_AMOUNTS_SQL = """
+policy_amounts AS (
+  SELECT *, CAST(pol_iss_dt AS DATE) AS d,
+         CASE WHEN m IS NULL OR m = 0 THEN NULL
+              WHEN 12 % m = 0 THEN CAST(mode_prem AS DECIMAL(20, 2)) * (12 // m)
+              ELSE CAST(mode_prem * 12 / m AS DECIMAL(20, 2)) END AS a
+  FROM (SELECT *, TRY_CAST(pmt_mode AS INTEGER) AS m FROM policies)
+)"""
+
+UPSELL_APE_EXPR_SQL = (
+    "CAST(p.mode_prem * 1000 * CASE p.pmt_mode WHEN '12' THEN 1 WHEN '06' THEN 2 "
+    "WHEN '03' THEN 4 ELSE 12 END AS DECIMAL(24, 2))"
+)

@@ -19,8 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from digisales.functions.calendar import issue_date
-from digisales.functions.premium import annual_premium, annual_premium_exact, upsell_ape
-from digisales.functions.valuation import channel_class, class_margin, new_business_value
+from digisales.functions.premium import (
+    POLICY_AMOUNTS_SQL,
+    UPSELL_APE_EXPR_SQL,
+    annual_premium,
+    annual_premium_exact,
+    upsell_ape,
+)
+from digisales.functions.valuation import (
+    channel_class,
+    class_margin,
+    margin_case_sql,
+    new_business_value,
+)
 from digisales.operators.agents import agent_location, agent_tier_at_issue
 from digisales.operators.customers import new_customer_flag, owner_first_issue
 from digisales.operators.margins import margin_by_effective_date
@@ -164,3 +175,86 @@ def submission_upsell_report(t: Inputs, as_of=None) -> DataFrame:
         report_upsell_candidates(t),
         anchors=report_sale_anchors(t, as_of),
     )
+
+
+_MARGINS_IN_EFFECT_SQL = """
+in_effect AS (
+  SELECT p.pol_num, h.* FROM policy_amounts p JOIN margin_history h ON h.plan_code = p.plan_code_base
+  WHERE (year(p.d) - year(h.effective_date)) * 12 + month(p.d) - month(h.effective_date)
+        - CASE WHEN day(p.d) < day(h.effective_date)
+                    AND NOT (p.d = last_day(p.d) AND h.effective_date = last_day(h.effective_date))
+               THEN 1 ELSE 0 END BETWEEN 0 AND 2
+),
+rates AS (
+  SELECT p.pol_num, """ + ", ".join(
+    f"COALESCE(e.{m}, d.{m}) AS {m}" for m in (
+        "nbv_margin_banca_other_banks", "nbv_margin_other_channel_affinity", "nbv_margin_agency",
+        "nbv_margin_dmtm", "nbv_margin_other_channel", "nbv_margin_banca_tcb", "nbv_margin_banca_scb",
+    )
+) + """
+  FROM policy_amounts p LEFT JOIN in_effect e ON e.pol_num = p.pol_num
+  LEFT JOIN plan_map d ON d.plan_code = p.plan_code_base
+)"""
+
+# The 25-column report stated as SQL (DuckDB, run date 2026-06-30).
+_REPORT_SALES_CTE = f"""ecom AS (
+  SELECT DISTINCT s.source, CAST(s.api_import_time AS DATE) AS api_import_time, l.cli_num, p.pol_num,
+         p.agt_code, COALESCE(sc.agent_tier, 'Unknown') AS agent_tier, s.agent_location_code,
+         s.batch_trxn_dt, CAST(ROUND(p.a, 0) AS DECIMAL(18, 0)) AS batch_trxn_amt, s.shopee_order_id,
+         p.plan_code_base, p.vers_num_base, p.dist_chnl_cd, p.d AS pol_iss_dt, p.pol_eff_dt,
+         p.pol_stat_cd, s.case_status, s.agent_code_level_6, COALESCE(s.case_count, 1) AS case_count,
+         CAST(ROUND(p.a * {margin_case_sql("p.dist_chnl_cd", "s.agent_location_code", "s.agent_location_code", "r.{}", REPORT_SALE)}, 2)
+              AS DECIMAL(18, 2)) AS nbv,
+         s.reporting_date
+  FROM policy_amounts p
+  JOIN policy_links l ON l.pol_num = p.pol_num AND l.link_typ = 'O' AND l.rec_status = 'A'
+  LEFT JOIN submissions s ON s.pol_num = p.pol_num
+  LEFT JOIN rates r ON r.pol_num = p.pol_num
+  LEFT JOIN agent_scorecard sc ON sc.agt_code = p.agt_code AND sc.monthend_dt = last_day(p.d)
+  WHERE p.plan_code_base IN ('FDB01', 'BIC01', 'BIC02', 'BIC03', 'BIC04', 'PN001')
+    AND p.pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X') AND p.d >= DATE '2024-01-01'
+)"""
+
+_REPORT_UPSELL_CTE = f"""noe AS (
+  SELECT l.cli_num, p.pol_num, p.d AS pol_iss_dt, p.agt_code, {UPSELL_APE_EXPR_SQL} AS ape_upsell,
+         CAST(ROUND(p.a * {margin_case_sql("p.dist_chnl_cd", "ag.loc_code", "ag.loc_code", "r.{}", REPORT_UPSELL)}, 2)
+              AS DECIMAL(18, 2)) AS nbv_upsell
+  FROM policy_amounts p
+  JOIN policy_links l ON l.pol_num = p.pol_num AND l.link_typ = 'O' AND l.rec_status = 'A'
+  LEFT JOIN agents ag ON ag.agt_code = p.wa_cd_1
+  LEFT JOIN rates r ON r.pol_num = p.pol_num
+  WHERE p.plan_code_base NOT IN ('FDB01', 'BIC01', 'BIC02', 'BIC03', 'BIC04', 'PN001')
+    AND p.pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X')
+)"""
+
+SUBMISSION_UPSELL_REPORT_SQL = f"""
+WITH {POLICY_AMOUNTS_SQL}, {_MARGINS_IN_EFFECT_SQL},
+{_REPORT_SALES_CTE},
+{_REPORT_UPSELL_CTE},
+org AS (SELECT po_num, MIN(frst_iss_dt) AS frst_iss_dt FROM policy_mart GROUP BY po_num)
+SELECT ecom.source, ecom.api_import_time, ecom.cli_num, ecom.pol_num, ecom.agt_code AS agent_code,
+       ecom.agent_tier, ecom.agent_location_code, ecom.batch_trxn_dt, ecom.batch_trxn_amt,
+       ecom.shopee_order_id, ecom.plan_code_base AS plan_code, ecom.vers_num_base AS vers_num,
+       ecom.pol_iss_dt, ecom.pol_eff_dt AS policy_effective_date, ecom.pol_stat_cd AS policy_status_code,
+       ecom.case_status, ecom.agent_code_level_6, ecom.case_count, ecom.reporting_date,
+       noe.pol_num AS CC_Upsell, noe.pol_iss_dt AS iss_dt_Upsell, COALESCE(noe.ape_upsell, 0) AS APE_Upsell,
+       CASE WHEN org.po_num IS NULL THEN 'Y' ELSE 'N' END AS new_ind, ecom.nbv AS NBV,
+       COALESCE(noe.nbv_upsell, 0) AS NBV_Upsell
+FROM ecom
+LEFT JOIN org ON ecom.cli_num = org.po_num AND ecom.pol_iss_dt > org.frst_iss_dt
+LEFT JOIN noe ON ecom.cli_num = noe.cli_num AND ecom.pol_iss_dt < noe.pol_iss_dt
+             AND noe.pol_iss_dt - ecom.pol_iss_dt <= 180
+"""
+
+# The two report staging sets of valued sales and follow-on candidates, as SQL.
+REPORT_SALES_SQL = f"""
+WITH {POLICY_AMOUNTS_SQL}, {_MARGINS_IN_EFFECT_SQL},
+{_REPORT_SALES_CTE}
+SELECT * FROM ecom
+"""
+
+REPORT_UPSELL_CANDIDATES_SQL = f"""
+WITH {POLICY_AMOUNTS_SQL}, {_MARGINS_IN_EFFECT_SQL},
+{_REPORT_UPSELL_CTE}
+SELECT cli_num, pol_num, pol_iss_dt, agt_code, ape_upsell, nbv_upsell FROM noe
+"""
