@@ -13,6 +13,11 @@ import duckdb
 from digisales.schemas import INPUT_SCHEMAS
 
 
+def data_root() -> str:
+    """The folder holding the sf0.001 and sf0.01 table sets, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for name in INPUT_SCHEMAS:

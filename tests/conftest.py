@@ -11,13 +11,10 @@ import tempfile
 
 import pytest
 
+from compare import data_root
 from digisales.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
