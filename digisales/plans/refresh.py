@@ -42,10 +42,6 @@ MART_TABLE = "digital_sales_mart"
 LOG_FOLDER = "_refresh_log"
 MART_STEP = "mart"
 
-# Tables keyed by owner, policy or person: changes to them touch known owners.
-OWNER_KEYED_TABLES = (
-    "policies", "policy_links", "submissions", "customers", "agent_master", "policy_mart",
-)
 # Lookup tables: a change may move any owner's rows.
 LOOKUP_TABLES = ("margin_history", "plan_map", "location_map", "agents", "agent_scorecard")
 

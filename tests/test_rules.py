@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from fixtures import inputs, margins, money, rate, ts
+from fixtures import inputs, margins, money, ts
 from digisales.plans import mart as mart_plans
 from digisales.plans import report as report_plans
 
