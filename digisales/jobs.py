@@ -386,6 +386,14 @@ def upsell_chains(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return dashboard.upsell_chains(inputs(spark, data_dir), as_of)
 
 
+def agent_follow_on_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return dashboard.agent_follow_on_rate(inputs(spark, data_dir), as_of)
+
+
+def mart_value_by_vip_month(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return dashboard.mart_value_by_vip_month(mart_plans.digital_sales_mart(inputs(spark, data_dir), as_of))
+
+
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.linked_client_groups(inputs(spark, data_dir))
 

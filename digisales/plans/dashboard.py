@@ -30,6 +30,14 @@ from digisales.sources.tables import Inputs
 
 SUM_MONEY = "decimal(28,2)"
 
+# Columns of the mart that describe the sale itself (not the buyer or a follow-on).
+MART_SALE_COLUMNS = (
+    "source", "api_import_time", "cli_num", "pol_num", "agent_code", "agent_tier",
+    "agent_location_code", "batch_trxn_dt", "batch_trxn_amt", "NBV", "shopee_order_id",
+    "plan_code", "vers_num", "pol_iss_dt", "policy_effective_date", "policy_status_code",
+    "case_status", "agent_code_level_6", "agent_name_level_6", "case_count", "reporting_date",
+)
+
 
 def digital_sales(t: Inputs, as_of) -> DataFrame:
     return report_digital_sales(t.policies, as_of, REPORT_YEARS_BACK)
@@ -541,3 +549,67 @@ SELECT cli_num, pol_num, issue_date, prev_pol_num,
        CAST(issue_date - prev_date AS INTEGER) AS days_since_prev
 FROM o
 """
+
+
+def agent_follow_on_rate(t: Inputs, as_of) -> DataFrame:
+    """Per servicing agent: digital sales, those followed by another plan of the
+    same owner within 180 days, and the share.
+
+    Sales are counted once per policy however many owners or follow-ons they
+    have; an agent NULL on the policy is its own row.
+    """
+    sales = digital_sales(t, as_of).select("pol_num", "agt_code")
+    owned = sale_owner_pairs(t, as_of).select("pol_num").distinct()
+    converted = follow_on_pairs(t, as_of).select(F.col("pol_num").alias("_c_pol")).distinct()
+    per_sale = sales.join(owned, "pol_num", "left_semi")
+    flagged = per_sale.join(converted, per_sale["pol_num"] == converted["_c_pol"], "left")
+    agg = flagged.groupBy("agt_code").agg(
+        F.count(F.lit(1)).alias("sales"), F.count("_c_pol").alias("converted")
+    )
+    return agg.withColumn("follow_on_rate", F.col("converted") / F.col("sales"))
+
+
+def mart_value_by_vip_month(mart: DataFrame) -> DataFrame:
+    """Sales, value and follow-on premium per VIP category and issue month of the mart.
+
+    The mart repeats a sale once per follow-on (and once per agent record of
+    the buyer), so sums over its rows double count: value is summed once per
+    distinct sale row (all of its sale columns, as in the staged sales), and
+    follow-on premium once per distinct (owner, follow-on policy).
+    """
+    month = month_start(F.col("pol_iss_dt")).alias("issue_month")
+    sales = mart.select("VIP_cat", *MART_SALE_COLUMNS, month).distinct()
+    per_sales = sales.groupBy("VIP_cat", "issue_month").agg(
+        F.countDistinct("pol_num").alias("sales"),
+        F.sum("NBV").cast(SUM_MONEY).alias("nbv"),
+    )
+    follow = (
+        mart.where(F.col("CC_Upsell").isNotNull())
+        .select("VIP_cat", month, "cli_num", "CC_Upsell", "APE_Upsell", "NBV_Upsell")
+        .dropDuplicates(["VIP_cat", "issue_month", "cli_num", "CC_Upsell"])
+    )
+    per_follow = follow.groupBy("VIP_cat", "issue_month").agg(
+        F.count(F.lit(1)).alias("follow_ons"),
+        F.sum("APE_Upsell").cast("decimal(34,2)").alias("ape_upsell"),
+        F.sum("NBV_Upsell").cast(SUM_MONEY).alias("nbv_upsell"),
+    )
+    out = per_sales.join(per_follow, ["VIP_cat", "issue_month"], "left")
+    return out.select(
+        F.col("VIP_cat").alias("vip_cat"),
+        "issue_month",
+        "sales",
+        "nbv",
+        F.coalesce(F.col("follow_ons"), F.lit(0)).cast("long").alias("follow_ons"),
+        F.coalesce(F.col("ape_upsell"), F.lit(0)).cast("decimal(34,2)").alias("ape_upsell"),
+        F.coalesce(F.col("nbv_upsell"), F.lit(0)).cast(SUM_MONEY).alias("nbv_upsell"),
+    )
+
+
+AGENT_FOLLOW_ON_RATE_SQL = f"""
+WITH {_SALES},
+s AS (SELECT DISTINCT s.pol_num, s.agt_code FROM sales s JOIN owners o ON o.pol_num = s.pol_num)
+SELECT agt_code, COUNT(*) AS sales,
+       COUNT(*) FILTER (WHERE pol_num IN (SELECT pol_num FROM pairs)) AS converted,
+       COUNT(*) FILTER (WHERE pol_num IN (SELECT pol_num FROM pairs)) / COUNT(*) AS follow_on_rate
+FROM s GROUP BY agt_code
+"""

@@ -108,3 +108,29 @@ def test_linked_client_groups_match_union_find(spark, sf0001):
                 expected[m] = (min(members), len(members))
     got = {r["cli_num"]: (r["group_id"], r["group_size"]) for r in jobs.linked_client_groups(spark, sf0001).collect()}
     assert got == expected
+
+
+def test_mart_value_by_vip_month_counts_each_sale_and_follow_on_once(spark, sf001):
+    from digisales.plans import dashboard
+    from digisales.plans import mart as mart_plans
+
+    mart = mart_plans.digital_sales_mart(Inputs(spark, sf001), "2026-06-30").cache()
+    rows = mart.collect()
+    sales, follows = {}, {}
+    for r in rows:
+        month = r["pol_iss_dt"].replace(day=1)
+        group = (r["VIP_cat"], month)
+        sale = tuple(r[c] for c in dashboard.MART_SALE_COLUMNS)
+        sales.setdefault(group, {})[sale] = r["NBV"]
+        if r["CC_Upsell"] is not None:
+            follows.setdefault(group, {})[(r["cli_num"], r["CC_Upsell"])] = r["APE_Upsell"]
+    got = {(r["vip_cat"], r["issue_month"]): r for r in dashboard.mart_value_by_vip_month(mart).collect()}
+    assert set(got) == set(sales)
+    for group, keyed in sales.items():
+        r = got[group]
+        assert r["sales"] == len({k[3] for k in keyed})
+        values = [v for v in keyed.values() if v is not None]
+        assert r["nbv"] == (sum(values) if values else None)
+        ape = follows.get(group, {})
+        assert r["follow_ons"] == len(ape)
+        assert r["ape_upsell"] == sum(ape.values())
