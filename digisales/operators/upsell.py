@@ -46,6 +46,7 @@ def forward_window_matches(
     max_days: int = UPSELL_MAX_DAYS,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     until: str | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Inner range join: candidates dated ``min_days``-``max_days`` after an anchor.
 
@@ -53,12 +54,14 @@ def forward_window_matches(
     ``candidates`` holds ``key``, ``candidate_date`` (both dates) and any
     payload columns, whose names must not clash with the anchor's.  With
     ``until``, an anchor date column bounding the candidates from above, it
-    is carried through as ``_w_until``.
+    is carried through as ``_w_until``; ``carry`` names further anchor columns
+    to keep.
     """
     a = anchors.select(
         F.col(key).alias("_w_key"),
         F.col(anchor_date).alias("_w_anchor"),
         *([F.col(until).alias("_w_until")] if until else []),
+        *carry,
     ).where(F.col("_w_key").isNotNull() & F.col("_w_anchor").isNotNull())
     day = _day_number(F.col("_w_anchor"))
     first_bucket = F.floor((day + min_days) / bucket_days)
@@ -142,24 +145,27 @@ def upsell_pairs(
     """Distinct (owner, sale, follow-on) with the gap in days.
 
     ``sales`` and ``candidates`` carry ``cli_num``, ``pol_num`` and a date column
-    ``issue_date``.
+    ``issue_date``.  Each sale is its own anchor, carrying its policy number,
+    so no join back to the sales is needed.
     """
     cands = candidates.select(
         F.col("cli_num").alias("cc_cli_num"),
         F.col("pol_num").alias("cc_upsell"),
         F.col("issue_date").alias("cc_issue_date"),
     )
-    paired = attach_follow_ons(
-        sales.select("cli_num", "pol_num", "issue_date"),
+    anchors = sales.select(F.col("cli_num").alias("cc_cli_num"), "pol_num", "issue_date").distinct()
+    paired = forward_window_matches(
+        anchors,
         cands,
-        sale_date="issue_date",
+        key="cc_cli_num",
+        anchor_date="issue_date",
         candidate_date="cc_issue_date",
-        how="inner",
         bucket_days=bucket_days,
+        carry=("pol_num",),
     )
     return paired.select(
-        "cli_num",
+        F.col("cc_cli_num").alias("cli_num"),
         "pol_num",
         "cc_upsell",
-        F.datediff("cc_issue_date", "issue_date").alias("gap_days"),
+        F.datediff("cc_issue_date", "_w_anchor").cast("int").alias("gap_days"),
     ).distinct()
