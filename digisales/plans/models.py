@@ -133,7 +133,7 @@ def _classifier(
     )
     if model == "forest":
         learner = RandomForestClassifier(
-            labelCol="label", featuresCol="features", numTrees=200, maxDepth=5, seed=seed
+            labelCol="label", featuresCol="features", numTrees=100, maxDepth=5, seed=seed
         )
     else:
         learner = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)
