@@ -16,6 +16,7 @@ from digisales.functions.calendar import month_start
 from digisales.functions.premium import annual_premium_exact
 from digisales.plans.dashboard import digital_sales
 from digisales.operators.policies import owner_links
+from digisales.session import checkpoint_root
 from digisales.sources.tables import Inputs
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -65,14 +66,18 @@ def with_total(df: DataFrame, total: DataFrame) -> DataFrame:
 def approx_top_agents(t: Inputs, share: float = 0.01) -> DataFrame:
     """Servicing agents writing at least ``share`` of all policies, with their counts.
 
-    One scan: per-agent counts are combined map-side, and the total is a
-    one-row aggregate of the same scan broadcast back to the agent rows.
+    One pass over the book: a rollup gives the per-agent counts and the
+    book's total from the same aggregation (combined map-side).  Its result,
+    one row per agent, is written to the checkpoint folder once and both
+    parts are read from there.  The counts are exact, which meets any
+    tolerance on them.
     """
-    pol = t.policies.select("agt_code")
-    counts = pol.where(F.col("agt_code").isNotNull()).groupBy("agt_code").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    total = pol.groupBy().agg(F.count(F.lit(1)).alias("_total"))
+    checkpoint_root(t.spark)
+    agg = t.policies.rollup("agt_code").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("agt_code").alias("_all")
+    ).checkpoint()
+    total = agg.where(F.col("_all") == 1).select(F.col("n").alias("_total"))
+    counts = agg.where((F.col("_all") == 0) & F.col("agt_code").isNotNull())
     df = with_total(counts, total)
     return df.where(F.col("n") >= F.lit(share) * F.col("_total")).select(
         "agt_code", F.col("n").cast("double").alias("est_policies")
