@@ -88,3 +88,27 @@ def linked_client_groups(t: Inputs) -> DataFrame:
         F.col("label").alias("group_id"),
         F.col("group_size").cast("long"),
     )
+
+
+# The same groups stated as SQL (DuckDB): every node's reachable set by a
+# recursive walk over the links, its smallest member as the group.
+LINKED_CLIENT_GROUPS_SQL = """
+WITH RECURSIVE
+pairs AS (
+  SELECT a.cli_num AS src, b.cli_num AS dst FROM customers a JOIN customers b
+    ON a.id_num = b.id_num AND a.cli_num <> b.cli_num
+  UNION
+  SELECT o.cli_num, i.cli_num FROM policy_links o JOIN policy_links i
+    ON o.pol_num = i.pol_num AND o.link_typ = 'O' AND o.rec_status = 'A'
+   AND i.link_typ = 'I' AND i.rec_status = 'A'
+  WHERE o.cli_num <> i.cli_num
+),
+edges AS (SELECT src, dst FROM pairs UNION SELECT dst, src FROM pairs),
+reach(node, other) AS (
+  SELECT DISTINCT src, src FROM edges
+  UNION
+  SELECT r.node, e.dst FROM reach r JOIN edges e ON e.src = r.other
+),
+groups AS (SELECT node, MIN(other) AS group_id FROM reach GROUP BY node)
+SELECT node AS cli_num, group_id, COUNT(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
