@@ -613,3 +613,30 @@ SELECT agt_code, COUNT(*) AS sales,
        COUNT(*) FILTER (WHERE pol_num IN (SELECT pol_num FROM pairs)) / COUNT(*) AS follow_on_rate
 FROM s GROUP BY agt_code
 """
+
+
+# Chains stated as SQL (DuckDB): a recursive walk from each sale over the
+# owner's later purchase dates, keeping the most steps and the latest date.
+UPSELL_CHAINS_SQL = """
+WITH RECURSIVE
+owned AS (
+  SELECT DISTINCT l.cli_num, CAST(p.pol_iss_dt AS DATE) AS d
+  FROM policies p JOIN policy_links l ON l.pol_num = p.pol_num AND l.link_typ = 'O' AND l.rec_status = 'A'
+  WHERE p.pol_stat_cd IS NOT NULL AND p.pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X') AND p.pol_iss_dt IS NOT NULL
+),
+sales AS (
+  SELECT DISTINCT l.cli_num, p.pol_num, CAST(p.pol_iss_dt AS DATE) AS d
+  FROM policies p JOIN policy_links l ON l.pol_num = p.pol_num AND l.link_typ = 'O' AND l.rec_status = 'A'
+  WHERE p.plan_code_base IN ('FDB01', 'BIC01', 'BIC02', 'BIC03', 'BIC04', 'PN001')
+    AND p.pol_stat_cd IS NOT NULL AND p.pol_stat_cd NOT IN ('8', 'A', 'N', 'R', 'X')
+    AND CAST(p.pol_iss_dt AS DATE) >= DATE '2024-01-01'
+),
+walk(cli_num, pol_num, d, steps) AS (
+  SELECT cli_num, pol_num, d, 0 FROM sales
+  UNION
+  SELECT w.cli_num, w.pol_num, o.d, w.steps + 1
+  FROM walk w JOIN owned o ON o.cli_num = w.cli_num AND o.d - w.d BETWEEN 1 AND 180
+)
+SELECT cli_num, pol_num, CAST(MAX(steps) AS INTEGER) AS chain_length, MAX(d) AS reach_date
+FROM walk GROUP BY cli_num, pol_num
+"""
