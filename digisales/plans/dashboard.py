@@ -24,6 +24,7 @@ from digisales.operators.policies import (
     report_digital_sales,
 )
 from digisales.operators.upsell import forward_window_matches, upsell_pairs
+from digisales.plans.mart import DIGITAL_SALES_MART_SQL
 from digisales.plans.report import report_sales
 from digisales.rules import HELD_STATUSES, REPORT_YEARS_BACK
 from digisales.sources.tables import Inputs
@@ -574,8 +575,11 @@ def mart_value_by_vip_month(mart: DataFrame) -> DataFrame:
 
     The mart repeats a sale once per follow-on (and once per agent record of
     the buyer), so sums over its rows double count: value is summed once per
-    distinct sale row (all of its sale columns, as in the staged sales), and
-    follow-on premium once per distinct (owner, follow-on policy).
+    distinct sale row (all of its sale columns, as in the staged sales),
+    follow-on premium once per distinct (owner, follow-on policy), and
+    follow-on value once per distinct valuation of it (a follow-on valued with
+    two rate rows of its quarter counts both, as the candidate table lists
+    both).
     """
     month = month_start(F.col("pol_iss_dt")).alias("issue_month")
     sales = mart.select("VIP_cat", *MART_SALE_COLUMNS, month).distinct()
@@ -583,15 +587,18 @@ def mart_value_by_vip_month(mart: DataFrame) -> DataFrame:
         F.countDistinct("pol_num").alias("sales"),
         F.sum("NBV").cast(SUM_MONEY).alias("nbv"),
     )
-    follow = (
+    valued = (
         mart.where(F.col("CC_Upsell").isNotNull())
         .select("VIP_cat", month, "cli_num", "CC_Upsell", "APE_Upsell", "NBV_Upsell")
-        .dropDuplicates(["VIP_cat", "issue_month", "cli_num", "CC_Upsell"])
+        .distinct()
+    )
+    follow = valued.groupBy("VIP_cat", "issue_month", "cli_num", "CC_Upsell").agg(
+        F.max("APE_Upsell").alias("ape"), F.sum("NBV_Upsell").alias("nbv")
     )
     per_follow = follow.groupBy("VIP_cat", "issue_month").agg(
         F.count(F.lit(1)).alias("follow_ons"),
-        F.sum("APE_Upsell").cast("decimal(34,2)").alias("ape_upsell"),
-        F.sum("NBV_Upsell").cast(SUM_MONEY).alias("nbv_upsell"),
+        F.sum("ape").cast("decimal(34,2)").alias("ape_upsell"),
+        F.sum("nbv").cast(SUM_MONEY).alias("nbv_upsell"),
     )
     out = per_sales.join(per_follow, ["VIP_cat", "issue_month"], "left")
     return out.select(
@@ -640,3 +647,35 @@ walk(cli_num, pol_num, d, steps) AS (
 SELECT cli_num, pol_num, CAST(MAX(steps) AS INTEGER) AS chain_length, MAX(d) AS reach_date
 FROM walk GROUP BY cli_num, pol_num
 """
+
+
+MART_VALUE_BY_VIP_MONTH_SQL = f"""
+WITH m AS ({DIGITAL_SALES_MART_SQL}),
+s AS (
+  SELECT DISTINCT VIP_cat, {", ".join(MART_SALE_COLUMNS)},
+         CAST(date_trunc('month', pol_iss_dt) AS DATE) AS issue_month
+  FROM m
+),
+ps AS (
+  SELECT VIP_cat, issue_month, COUNT(DISTINCT pol_num) AS sales, CAST(SUM(NBV) AS DECIMAL(28, 2)) AS nbv
+  FROM s GROUP BY 1, 2
+),
+v AS (
+  SELECT DISTINCT VIP_cat, CAST(date_trunc('month', pol_iss_dt) AS DATE) AS issue_month, cli_num,
+         CC_Upsell, APE_Upsell, NBV_Upsell
+  FROM m WHERE CC_Upsell IS NOT NULL
+),
+f AS (
+  SELECT VIP_cat, issue_month, cli_num, CC_Upsell, MAX(APE_Upsell) AS ape, SUM(NBV_Upsell) AS nbv
+  FROM v GROUP BY 1, 2, 3, 4
+),
+pf AS (
+  SELECT VIP_cat, issue_month, COUNT(*) AS follow_ons, SUM(ape) AS ape_upsell, SUM(nbv) AS nbv_upsell
+  FROM f GROUP BY 1, 2
+)
+SELECT ps.VIP_cat AS vip_cat, ps.issue_month, ps.sales, ps.nbv,
+       COALESCE(pf.follow_ons, 0) AS follow_ons,
+       CAST(COALESCE(pf.ape_upsell, 0) AS DECIMAL(34, 2)) AS ape_upsell,
+       CAST(COALESCE(pf.nbv_upsell, 0) AS DECIMAL(28, 2)) AS nbv_upsell
+FROM ps LEFT JOIN pf ON pf.VIP_cat = ps.VIP_cat AND pf.issue_month = ps.issue_month
+"""

@@ -267,3 +267,22 @@ def submission_upsert(batch: DataFrame, store: TableStore) -> DataFrame:
         incoming = store.read(CURATED_SUBMISSIONS).select(*SUBMISSION_COLUMNS).unionByName(incoming)
     store.publish(latest_per_order(incoming), CURATED_SUBMISSIONS)
     return store.read(CURATED_SUBMISSIONS)
+
+
+# The curated table stated as SQL (DuckDB), with the same choice among rows
+# sharing the latest import time: the largest row in column order.
+SUBMISSION_UPSERT_SQL = """
+SELECT pol_num, source, api_import_time, batch_trxn_dt, batch_trxn_amt, shopee_order_id,
+       case_status, case_count, agent_location_code, agent_code_level_6, reporting_date
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY shopee_order_id
+    ORDER BY api_import_time DESC NULLS LAST, pol_num DESC NULLS LAST, source DESC NULLS LAST,
+             batch_trxn_dt DESC NULLS LAST, batch_trxn_amt DESC NULLS LAST,
+             shopee_order_id DESC NULLS LAST, case_status DESC NULLS LAST,
+             case_count DESC NULLS LAST, agent_location_code DESC NULLS LAST,
+             agent_code_level_6 DESC NULLS LAST, reporting_date DESC NULLS LAST
+  ) AS rn
+  FROM submissions WHERE shopee_order_id IS NOT NULL
+) WHERE rn = 1
+"""

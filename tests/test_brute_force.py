@@ -116,7 +116,7 @@ def test_mart_value_by_vip_month_counts_each_sale_and_follow_on_once(spark, sf00
 
     mart = mart_plans.digital_sales_mart(Inputs(spark, sf001), "2026-06-30").cache()
     rows = mart.collect()
-    sales, follows = {}, {}
+    sales, follows, follow_values = {}, {}, {}
     for r in rows:
         month = r["pol_iss_dt"].replace(day=1)
         group = (r["VIP_cat"], month)
@@ -124,6 +124,8 @@ def test_mart_value_by_vip_month_counts_each_sale_and_follow_on_once(spark, sf00
         sales.setdefault(group, {})[sale] = r["NBV"]
         if r["CC_Upsell"] is not None:
             follows.setdefault(group, {})[(r["cli_num"], r["CC_Upsell"])] = r["APE_Upsell"]
+            values_of = follow_values.setdefault(group, {}).setdefault((r["cli_num"], r["CC_Upsell"]), set())
+            values_of.add(r["NBV_Upsell"])
     got = {(r["vip_cat"], r["issue_month"]): r for r in dashboard.mart_value_by_vip_month(mart).collect()}
     assert set(got) == set(sales)
     for group, keyed in sales.items():
@@ -134,3 +136,5 @@ def test_mart_value_by_vip_month_counts_each_sale_and_follow_on_once(spark, sf00
         ape = follows.get(group, {})
         assert r["follow_ons"] == len(ape)
         assert r["ape_upsell"] == sum(ape.values())
+        nbv = sum(sum(vals) for vals in follow_values.get(group, {}).values())
+        assert r["nbv_upsell"] == nbv
