@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from digisales.functions.calendar import issue_date, month_start
-from digisales.functions.premium import annual_premium, upsell_ape
+from digisales.functions.premium import POLICY_AMOUNTS_SQL, annual_premium, upsell_ape
 from digisales.functions.segments import vip_tier
 from digisales.operators.agents import agent_hierarchy, agent_tier_at_issue
 from digisales.operators.customers import owner_first_issue
@@ -25,7 +25,7 @@ from digisales.operators.policies import (
 )
 from digisales.operators.upsell import forward_window_matches, upsell_pairs
 from digisales.plans.mart import DIGITAL_SALES_MART_SQL
-from digisales.plans.report import report_sales
+from digisales.plans.report import MARGINS_IN_EFFECT_SQL, REPORT_SALES_CTE_SQL, report_sales
 from digisales.rules import HELD_STATUSES, REPORT_YEARS_BACK
 from digisales.sources.tables import Inputs
 
@@ -679,3 +679,13 @@ SELECT ps.VIP_cat AS vip_cat, ps.issue_month, ps.sales, ps.nbv,
        CAST(COALESCE(pf.nbv_upsell, 0) AS DECIMAL(28, 2)) AS nbv_upsell
 FROM ps LEFT JOIN pf ON pf.VIP_cat = ps.VIP_cat AND pf.issue_month = ps.issue_month
 """
+
+
+NBV_BY_CHANNEL_MONTH_SQL = f"""
+WITH {POLICY_AMOUNTS_SQL}, {MARGINS_IN_EFFECT_SQL},
+{REPORT_SALES_CTE_SQL}
+SELECT CAST(date_trunc('month', reporting_date) AS DATE) AS reporting_month, channel_class,
+       COUNT(*) AS sale_rows, COUNT(DISTINCT pol_num) AS policies,
+       CAST(SUM(nbv) AS DECIMAL(28, 2)) AS nbv
+FROM ecom GROUP BY 1, 2
+"""

@@ -28,6 +28,7 @@ from digisales.functions.premium import (
 )
 from digisales.functions.valuation import (
     channel_class,
+    class_case_sql,
     class_margin,
     margin_case_sql,
     new_business_value,
@@ -177,7 +178,7 @@ def submission_upsell_report(t: Inputs, as_of=None) -> DataFrame:
     )
 
 
-_MARGINS_IN_EFFECT_SQL = """
+MARGINS_IN_EFFECT_SQL = """
 in_effect AS (
   SELECT p.pol_num, h.* FROM policy_amounts p JOIN margin_history h ON h.plan_code = p.plan_code_base
   WHERE (year(p.d) - year(h.effective_date)) * 12 + month(p.d) - month(h.effective_date)
@@ -197,7 +198,7 @@ rates AS (
 )"""
 
 # The 25-column report stated as SQL (DuckDB, run date 2026-06-30).
-_REPORT_SALES_CTE = f"""ecom AS (
+REPORT_SALES_CTE_SQL = f"""ecom AS (
   SELECT DISTINCT s.source, CAST(s.api_import_time AS DATE) AS api_import_time, l.cli_num, p.pol_num,
          p.agt_code, COALESCE(sc.agent_tier, 'Unknown') AS agent_tier, s.agent_location_code,
          s.batch_trxn_dt, CAST(ROUND(p.a, 0) AS DECIMAL(18, 0)) AS batch_trxn_amt, s.shopee_order_id,
@@ -205,7 +206,9 @@ _REPORT_SALES_CTE = f"""ecom AS (
          p.pol_stat_cd, s.case_status, s.agent_code_level_6, COALESCE(s.case_count, 1) AS case_count,
          CAST(ROUND(p.a * {margin_case_sql("p.dist_chnl_cd", "s.agent_location_code", "s.agent_location_code", "r.{}", REPORT_SALE)}, 2)
               AS DECIMAL(18, 2)) AS nbv,
-         s.reporting_date
+         s.reporting_date,
+         {class_case_sql("p.dist_chnl_cd", "s.agent_location_code", "s.agent_location_code", REPORT_SALE)}
+             AS channel_class
   FROM policy_amounts p
   JOIN policy_links l ON l.pol_num = p.pol_num AND l.link_typ = 'O' AND l.rec_status = 'A'
   LEFT JOIN submissions s ON s.pol_num = p.pol_num
@@ -228,8 +231,8 @@ _REPORT_UPSELL_CTE = f"""noe AS (
 )"""
 
 SUBMISSION_UPSELL_REPORT_SQL = f"""
-WITH {POLICY_AMOUNTS_SQL}, {_MARGINS_IN_EFFECT_SQL},
-{_REPORT_SALES_CTE},
+WITH {POLICY_AMOUNTS_SQL}, {MARGINS_IN_EFFECT_SQL},
+{REPORT_SALES_CTE_SQL},
 {_REPORT_UPSELL_CTE},
 org AS (SELECT po_num, MIN(frst_iss_dt) AS frst_iss_dt FROM policy_mart GROUP BY po_num)
 SELECT ecom.source, ecom.api_import_time, ecom.cli_num, ecom.pol_num, ecom.agt_code AS agent_code,
@@ -248,13 +251,13 @@ LEFT JOIN noe ON ecom.cli_num = noe.cli_num AND ecom.pol_iss_dt < noe.pol_iss_dt
 
 # The two report staging sets of valued sales and follow-on candidates, as SQL.
 REPORT_SALES_SQL = f"""
-WITH {POLICY_AMOUNTS_SQL}, {_MARGINS_IN_EFFECT_SQL},
-{_REPORT_SALES_CTE}
-SELECT * FROM ecom
+WITH {POLICY_AMOUNTS_SQL}, {MARGINS_IN_EFFECT_SQL},
+{REPORT_SALES_CTE_SQL}
+SELECT * EXCLUDE (channel_class) FROM ecom
 """
 
 REPORT_UPSELL_CANDIDATES_SQL = f"""
-WITH {POLICY_AMOUNTS_SQL}, {_MARGINS_IN_EFFECT_SQL},
+WITH {POLICY_AMOUNTS_SQL}, {MARGINS_IN_EFFECT_SQL},
 {_REPORT_UPSELL_CTE}
 SELECT cli_num, pol_num, pol_iss_dt, agt_code, ape_upsell, nbv_upsell FROM noe
 """
