@@ -13,9 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digisales.functions.calendar import issue_date
-from digisales.functions.premium import annual_premium, annual_premium_exact
+from digisales.functions.premium import POLICY_AMOUNTS_SQL, annual_premium, annual_premium_exact
 from digisales.functions.premium import upsell_ape as upsell_ape_expr
-from digisales.functions.valuation import channel_class, class_margin, new_business_value
+from digisales.functions.valuation import (
+    channel_class,
+    class_case_sql,
+    class_margin,
+    margin_case_sql,
+    new_business_value,
+)
 from digisales.operators import agents as agent_ops
 from digisales.operators import customers as customer_ops
 from digisales.operators import margins as margin_ops
@@ -26,6 +32,7 @@ from digisales.plans import mart as mart_plans
 from digisales.plans import refresh
 from digisales.plans import report as report_plans
 from digisales.plans.backfill import mart_history
+from digisales.plans.report import MARGINS_IN_EFFECT_SQL
 from digisales.rules import DEFAULT_AS_OF, MART_UPSELL, REPORT_UPSELL
 from digisales.session import fresh_location
 from digisales.sources.store import TableStore
@@ -151,6 +158,20 @@ def report_candidate_nbv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Each policy's value per rate row in effect under the report's follow-on rule, as SQL (DuckDB).
+REPORT_CANDIDATE_NBV_SQL = f"""
+WITH {POLICY_AMOUNTS_SQL}, {MARGINS_IN_EFFECT_SQL}
+SELECT p.pol_num, e.effective_date,
+       {class_case_sql("p.dist_chnl_cd", "ag.loc_code", "ag.loc_code", REPORT_UPSELL)} AS channel_class,
+       CAST(ROUND(p.a * {margin_case_sql("p.dist_chnl_cd", "ag.loc_code", "ag.loc_code", "COALESCE(e.{0}, d.{0})", REPORT_UPSELL)}, 2)
+            AS DECIMAL(18, 2)) AS nbv
+FROM policy_amounts p
+LEFT JOIN agents ag ON ag.agt_code = p.wa_cd_1
+LEFT JOIN in_effect e ON e.pol_num = p.pol_num
+LEFT JOIN plan_map d ON d.plan_code = p.plan_code_base
+"""
+
+
 def policy_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct submission details of issued policies."""
     t = inputs(spark, data_dir)
