@@ -41,6 +41,7 @@ from digisales.streaming import feeds
 
 
 def inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The eleven input tables of ``data_dir``, read lazily."""
     return Inputs(spark, data_dir)
 
 
@@ -234,26 +235,32 @@ def owner_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_sales(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Valued digital sales of the mart (staging rows, repeats removed)."""
     return mart_plans.mart_sales(inputs(spark, data_dir), as_of)
 
 
 def mart_upsell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valued follow-on candidates of the mart: non-digital, non-cancelled owned policies."""
     return mart_plans.mart_upsell_candidates(inputs(spark, data_dir))
 
 
 def digital_sales_mart(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 36-column dashboard mart as one plan, without staging writes."""
     return mart_plans.digital_sales_mart(inputs(spark, data_dir), as_of)
 
 
 def report_sales(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Valued digital sales of the report: active owners, margins in effect with plan defaults."""
     return report_plans.report_sales(inputs(spark, data_dir), as_of)
 
 
 def report_upsell_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valued follow-on candidates of the report, one row per rate row in effect."""
     return report_plans.report_upsell_candidates(inputs(spark, data_dir))
 
 
 def submission_upsell_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 25-column submission report of the last three calendar years."""
     return report_plans.submission_upsell_report(inputs(spark, data_dir), as_of)
 
 
@@ -290,6 +297,7 @@ def submission_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input table: row count and whether every declared column has its declared type."""
     return audits.input_schema_check(spark, data_dir)
 
 
@@ -302,34 +310,42 @@ def policy_validation_quarantine(spark: SparkSession, data_dir: str, as_of=DEFAU
 
 
 def submission_reimport_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Marketplace orders imported more than once, with counts and first/last import."""
     return audits.submission_reimport_audit(inputs(spark, data_dir))
 
 
 def owner_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies without exactly one active owner link."""
     return audits.owner_link_audit(inputs(spark, data_dir))
 
 
 def margin_coverage_audit(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mart sales per plan and lagged quarter that have no rate row."""
     return audits.margin_coverage_audit(inputs(spark, data_dir), as_of)
 
 
 def scorecard_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent-months with policies but no scorecard row at that month end."""
     return audits.scorecard_gap_audit(inputs(spark, data_dir))
 
 
 def missing_customer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policy owners absent from the customer master."""
     return audits.missing_customer_audit(inputs(spark, data_dir))
 
 
 def location_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agent locations mapped to no regional head or to several."""
     return audits.location_mapping_audit(inputs(spark, data_dir))
 
 
 def order_policy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source: distinct orders, and how many reached an issued policy."""
     return audits.order_policy_reconciliation(inputs(spark, data_dir))
 
 
 def mart_report_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sales valued by both jobs whose value or premium differ, with the cause."""
     t = inputs(spark, data_dir)
     return audits.mart_report_reconciliation(
         mart_plans.mart_sales(t, as_of), report_plans.report_sales(t, as_of)
@@ -340,82 +356,102 @@ def mart_report_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT
 
 
 def monthly_digital_sales(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Digital sales and annual premium per issue month and plan."""
     return dashboard.monthly_digital_sales(inputs(spark, data_dir), as_of)
 
 
 def nbv_by_channel_month(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Report value of digital sales per channel class and reporting month."""
     return dashboard.nbv_by_channel_month(inputs(spark, data_dir), as_of)
 
 
 def agent_tier_sales_mix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Digital sales per issue month and the servicing agent's tier that month."""
     return dashboard.agent_tier_sales_mix(inputs(spark, data_dir), as_of)
 
 
 def top_regions_by_sales(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The ten regional heads with the most annual premium from digital sales."""
     return dashboard.top_regions_by_sales(inputs(spark, data_dir), as_of)
 
 
 def top_agents_by_digital_sales(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The twenty servicing agents with the most digital sales."""
     return dashboard.top_agents_by_digital_sales(inputs(spark, data_dir), as_of)
 
 
 def city_buyer_counts(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct digital buyers per customer city value."""
     return dashboard.city_buyer_counts(inputs(spark, data_dir), as_of)
 
 
 def age_band_gender_mix(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct digital buyers per ten-year age band and gender."""
     return dashboard.age_band_gender_mix(inputs(spark, data_dir), as_of)
 
 
 def plan_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies and annual premium per issue year and plan, whole book."""
     return dashboard.plan_sales_by_year(inputs(spark, data_dir))
 
 
 def vip_mix_of_buyers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Distinct digital buyers per VIP category."""
     return dashboard.vip_mix_of_buyers(inputs(spark, data_dir), as_of)
 
 
 def new_buyer_share_by_month(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of digital sale-owner pairs per month made to first-time buyers."""
     return dashboard.new_buyer_share_by_month(inputs(spark, data_dir), as_of)
 
 
 def upsell_pairs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each digital sale with every other-plan policy its owner bought 1-180 days later."""
     return dashboard.follow_on_pairs(inputs(spark, data_dir), as_of)
 
 
 def upsell_conversion_by_month(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of digital sales per month followed by another-plan purchase."""
     return dashboard.upsell_conversion_by_month(inputs(spark, data_dir), as_of)
 
 
 def upsell_ape_by_product_group(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Follow-on policies and their scaled premium per product group, each counted once."""
     return dashboard.upsell_ape_by_product_group(inputs(spark, data_dir), as_of)
 
 
 def days_to_upsell_histogram(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sale-to-follow-on gaps in six 30-day buckets."""
     return dashboard.days_to_upsell_histogram(inputs(spark, data_dir), as_of)
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per first-sale month: share of buyers buying again within 30 to 180 days."""
     return dashboard.buyer_cohort_retention(inputs(spark, data_dir), as_of)
 
 
 def owner_policy_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's policies in issue order with the previous one and the gap."""
     return dashboard.owner_policy_timeline(inputs(spark, data_dir))
 
 
 def upsell_chains(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Longest chain of follow-on purchases (each within 180 days) from each sale."""
     return dashboard.upsell_chains(inputs(spark, data_dir), as_of)
 
 
 def agent_follow_on_rate(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per servicing agent: digital sales followed by another plan within 180 days."""
     return dashboard.agent_follow_on_rate(inputs(spark, data_dir), as_of)
 
 
 def mart_value_by_vip_month(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mart sales, value and follow-on premium per VIP category and month, without double counting."""
     return dashboard.mart_value_by_vip_month(mart_plans.digital_sales_mart(inputs(spark, data_dir), as_of))
 
 
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client numbers grouped through shared personal ids and owner-insured links."""
     return households.linked_client_groups(inputs(spark, data_dir))
 
 
@@ -423,18 +459,22 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Estimated distinct digital buyers per issue month (HyperLogLog++)."""
     return estimates.approx_distinct_buyers_by_month(inputs(spark, data_dir), as_of)
 
 
 def approx_premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of annual premium per plan."""
     return estimates.approx_premium_quantiles(inputs(spark, data_dir))
 
 
 def approx_top_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Servicing agents writing at least 1% of all policies, in one pass."""
     return estimates.approx_top_agents(inputs(spark, data_dir))
 
 
 def sampled_premium_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total annual premium estimated from a sample sized for 1% error."""
     return estimates.sampled_premium_total(inputs(spark, data_dir))
 
 
@@ -442,14 +482,17 @@ def sampled_premium_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsell_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of recent digital sales by their chance of a follow-on within 180 days."""
     return models.upsell_propensity_scores(inputs(spark, data_dir))
 
 
 def cancellation_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of later digital sales by their chance of ending cancelled."""
     return models.cancellation_risk_scores(inputs(spark, data_dir))
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segments of digital buyers for campaign targeting."""
     return models.buyer_segments(inputs(spark, data_dir))
 
 
@@ -457,21 +500,26 @@ def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_import_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Imported rows per source and import date, from the feed read as a stream."""
     return feeds.stream_import_counts(spark, data_dir, new_store(spark, "stream"))
 
 
 def streaming_late_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows imported over seven days after their transaction, per month, streamed."""
     return feeds.stream_late_imports(spark, data_dir, new_store(spark, "stream"))
 
 
 def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders per transaction date and source, streamed."""
     return feeds.stream_daily_orders(spark, data_dir, new_store(spark, "stream"))
 
 
 def streaming_upsell_pairs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sale and follow-on pairs from policies and links read as streams."""
     return feeds.stream_upsell_pairs(spark, data_dir, new_store(spark, "stream"), as_of)
 
 
 def streaming_sale_valuation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mart sale rows valued as their submissions arrive on the feed."""
     return feeds.stream_sale_valuation(spark, data_dir, new_store(spark, "stream"), as_of)
 
