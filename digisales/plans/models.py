@@ -141,10 +141,10 @@ def _classifier(
 
 
 def _score(model, rows: DataFrame) -> DataFrame:
+    """pol_num and the probability of label 1 (0 when training saw only label 0)."""
     scored = model.transform(rows)
-    return scored.select(
-        "pol_num", vector_to_array(F.col("probability"))[1].cast("double").alias("score")
-    )
+    positive = F.try_element_at(vector_to_array(F.col("probability")), F.lit(2))
+    return scored.select("pol_num", F.coalesce(positive, F.lit(0.0)).cast("double").alias("score"))
 
 
 def upsell_labels(t: Inputs) -> DataFrame:
