@@ -344,6 +344,11 @@ def order_policy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.order_policy_reconciliation(inputs(spark, data_dir))
 
 
+def order_import_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per source by days from transaction to first import."""
+    return audits.order_import_latency(inputs(spark, data_dir))
+
+
 def mart_report_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Sales valued by both jobs whose value or premium differ, with the cause."""
     t = inputs(spark, data_dir)
