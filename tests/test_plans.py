@@ -51,3 +51,12 @@ def test_report_scan_reads_only_used_columns(spark, sf0001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     for unused in ("wa_cd_1", "vers_num_base", "pol_eff_dt"):
         assert unused not in scan.split("ReadSchema")[-1]
+
+
+def test_follow_on_join_is_keyed_on_owner_and_day_bucket(spark, sf0001):
+    import re
+
+    for name in ("digital_sales_mart", "submission_upsell_report", "upsell_pairs"):
+        plan = _executed_plan(getattr(jobs, name)(spark, sf0001))
+        keyed = re.findall(r"Join \[cc_cli_num#\d+, _w_bucket#\d+L?\]", plan)
+        assert keyed, f"{name}: follow-on join not keyed on (owner, bucket)"
