@@ -32,7 +32,7 @@ COUNTS = (
 # Each rule: a share, from which value it votes "bad", and up to which "good"; it abstains between.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.10, 0.02),
-    "few letters": ("n_marks", "word_chars", 0.10, 0.06),
+    "odd marks": ("n_marks", "word_chars", 0.10, 0.06),
     "repeated words": ("n_repeat_words", "n_words", 0.30, 0.10),
     "repeated lines": ("n_dup_lines", "n_lines", 0.30, 0.05),
     "long words": ("word_chars", "n_words", 12.0, 8.0),
@@ -52,8 +52,8 @@ def _bytes(chars: bytes) -> np.ndarray:
 IS_SYMBOL, IS_CALL, IS_DIGIT = _bytes(SYMBOLS), _bytes(b"!?"), _bytes(b"0123456789")
 IS_CAPITAL = _bytes(bytes(range(65, 91)))
 IS_LETTER = IS_CAPITAL | _bytes(bytes(range(97, 123)))
-# ASCII that is neither letter nor white space.
-IS_MARK = (np.arange(256) < 128) & ~(IS_LETTER | ta.IS_SPACE)
+# ASCII other than letters, digits, white space, and the marks that every sentence has.
+IS_MARK = (np.arange(256) < 128) & ~(IS_LETTER | IS_DIGIT | ta.IS_SPACE | _bytes(b".,'-"))
 # In UTF-8, a byte that does not begin a character.
 IS_FURTHER = (np.arange(256) & 0xC0) == 0x80
 
