@@ -22,12 +22,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from digisales.llm import text_arrays as ta
+
 # How the rank files' tokenizers cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 NO_PAIR = np.int32(2**31 - 1)
 LONGEST_ROW = 512
-BLOCK_CHARS = 4 << 20
+BLOCK_BYTES = 4 << 20
 # Encoded words are kept between blocks up to this number.
 KEPT_WORDS = 800_000
 EMPTY = np.uint64(2**64 - 1)
@@ -241,21 +243,14 @@ def _packed(arrays: list[np.ndarray]) -> pa.Array:
 
 def _encoded(batches: Iterator[pa.RecordBatch], path: str, at: int) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(vocabulary(path))
-    for batch in batches:
-        sizes = np.cumsum(batch.column(at).cast(pa.binary()).fill_null(b"").to_pandas().str.len().to_numpy(np.int64))
-        i = 0
-        while i < len(batch):
-            before = int(sizes[i - 1]) if i else 0
-            j = max(i + 1, int(np.searchsorted(sizes, before + BLOCK_CHARS)))
-            part = batch.slice(i, j - i)
-            tokens = _packed(encoder.encode(part.column(at).to_pylist()))
-            yield pa.RecordBatch.from_arrays([*part.columns, tokens], [*batch.schema.names, "tokens"])
-            i = j
+    for part in ta.portions(batches, at, BLOCK_BYTES):
+        tokens = _packed(encoder.encode(part.column(at).to_pylist()))
+        yield pa.RecordBatch.from_arrays([*part.columns, tokens], [*part.schema.names, "tokens"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], path: str, at: int) -> Iterator[pa.RecordBatch]:
     vocab = vocabulary(path)
-    for batch in batches:
+    for batch in ta.portions(batches, at):
         texts = []
         for tokens in batch.column(at):
             ids = np.frombuffer(tokens.as_py() or b"", np.uint32)

@@ -124,7 +124,7 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
 
 
 def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in ta.portions(batches, 1):
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         keys, docs, sizes, copies = [], [], np.zeros(len(ids), np.int64), []
         seen: dict[tuple[int, int], int] = {}
@@ -146,8 +146,6 @@ def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> I
             k, of = segment_keys(tokens[np.repeat(fresh, n)], np.where(fresh, n, 0), percent)
             keys.append(k)
             docs.append(ids[texts.first + of])
-        if not len(ids):
-            continue
         key, doc = np.concatenate(keys), np.concatenate(docs)
         bucket = (key % np.uint64(buckets)).astype(np.int64)
         key = (key >> np.uint64(32)).astype(np.uint32)

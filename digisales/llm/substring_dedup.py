@@ -58,7 +58,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -> It
     cover = np.zeros(period, bool)
     cover[list(COVERS[period])] = True
     width = window - period + 1
-    for batch in batches:
+    for batch in ta.portions(batches, 1):
         parts = []
         for ids, found, hashes in _batch_words(batch):
             starts, text = ta.windows(found.of, width)
@@ -108,7 +108,7 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
 def _windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -> Iterator[pa.RecordBatch]:
     """Windows around shared anchors; of equal ones in this batch only those of the smallest document go on."""
     period = period_for(window)
-    for batch in batches:
+    for batch in ta.portions(batches, 1):
         parts = []
         row = 0
         marks = batch.column(2)

@@ -16,6 +16,8 @@ import pyarrow as pa
 
 # Texts are handled in blocks of about this many bytes, to bound memory.
 BLOCK_BYTES = 4 << 20
+# Tasks gather results for about this many bytes of text before they send them on.
+PORTION_BYTES = 16 << 20
 
 # The characters that separate words: space, and tab to carriage return.
 IS_SPACE = np.zeros(256, bool)
@@ -41,8 +43,8 @@ class Texts:
 
 
 def column_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes and offsets of a string column; a null is an empty text."""
-    column = column.fill_null("").cast(pa.large_string())
+    """UTF-8 bytes and offsets of a string or binary column; a null is an empty text."""
+    column = column.fill_null(b"" if pa.types.is_binary(column.type) else "").cast(pa.large_binary())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
@@ -59,6 +61,17 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
         i = j
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in parts of about ``size`` bytes of text."""
+    for batch in batches:
+        _, offsets = column_texts(batch.column(column))
+        i = 0
+        while i < len(batch):
+            j = min(len(batch), max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1))
+            yield batch.slice(i, j - i)
+            i = j
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a fixed bijection)."""
     x = x ^ (x >> np.uint64(30))
