@@ -24,9 +24,12 @@ DISTINCT_RSD = 0.005
 
 
 def approx_distinct_buyers_by_month(t: Inputs, as_of, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buyers per issue month (HyperLogLog++; no exact distinct shuffle)."""
+    """Estimated distinct buyers per issue month (HyperLogLog++; no exact distinct shuffle).
+
+    A month whose sales have no active owner has 0 buyers.
+    """
     sales = digital_sales(t, as_of).select("pol_num", month_start(F.col("pol_iss_dt")).alias("month"))
-    pairs = sales.join(owner_links(t.policy_links, active_only=True), "pol_num", "inner")
+    pairs = sales.join(owner_links(t.policy_links, active_only=True), "pol_num", "left")
     return pairs.groupBy("month").agg(
         F.approx_count_distinct("cli_num", rsd).cast("double").alias("buyers_estimate")
     )

@@ -4,9 +4,7 @@ owner and insured of one policy.
 Edges are built without pairing the members of a group: each member of an id
 group, and each participant of a policy that has both an active owner and an
 active insured, is linked to the smallest client number of that group or
-policy (a star).  Groups are then found by propagating the smallest label over
-the edges until nothing changes, with each round's labels checkpointed so the
-lineage stays short and a lost executor recomputes one round at most.
+policy (a star).  Groups are the connected components of these edges.
 """
 
 from __future__ import annotations
@@ -14,16 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from digisales.session import checkpoint_root
+from digisales.operators.components import connected_components
+from digisales.session import written
 from digisales.sources.tables import Inputs
 
-# Rounds after which propagation is taken to be broken rather than slow: with
-# pointer jumping the rounds grow with the logarithm of a group's diameter.
-MAX_ROUNDS = 200
-
-
 def client_edges(t: Inputs) -> DataFrame:
-    """Undirected star edges (src, dst) between client numbers, deduplicated."""
+    """Star edges (src, dst) between client numbers, deduplicated."""
     cus = t.customers.where(F.col("id_num").isNotNull()).select("id_num", "cli_num")
     id_hub = cus.groupBy("id_num").agg(F.min("cli_num").alias("hub"))
     id_edges = cus.join(id_hub, "id_num").select(F.col("cli_num").alias("src"), F.col("hub").alias("dst"))
@@ -39,53 +33,16 @@ def client_edges(t: Inputs) -> DataFrame:
     pol_edges = links.join(per_policy.select("pol_num", "hub"), "pol_num").select(
         F.col("cli_num").alias("src"), F.col("hub").alias("dst")
     )
-    edges = id_edges.unionByName(pol_edges).where(F.col("src") != F.col("dst"))
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
-
-
-def connected_labels(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, label) with label the smallest node of its connected component.
-
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), which halves
-    long paths.  Runs until no label changes; a run that does not settle within
-    ``max_rounds`` raises instead of returning partial groups.
-    """
-    checkpoint_root(edges.sparkSession)
-    labels = edges.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")
-    )
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        nbr = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        step = labels.unionByName(nbr).groupBy("node").agg(F.min("label").alias("label"))
-        parent = step.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, step["label"] == parent["_p"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        )
-        jumped = jumped.checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"client groups did not settle within {max_rounds} rounds")
+    return id_edges.unionByName(pol_edges).where(F.col("src") != F.col("dst")).distinct()
 
 
 def linked_client_groups(t: Inputs) -> DataFrame:
     """cli_num, group_id (smallest cli_num of the group), group_size; groups of two or more."""
-    labels = connected_labels(client_edges(t))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").where(F.col("group_size") >= 2).select(
+    groups = written(connected_components(client_edges(t), "src", "dst"), "client-groups")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").where(F.col("group_size") >= 2).select(
         F.col("node").alias("cli_num"),
-        F.col("label").alias("group_id"),
+        F.col("component").alias("group_id"),
         F.col("group_size").cast("long"),
     )
 

@@ -8,7 +8,7 @@
 Features use only what is known when the sale is issued: the owner's profile
 (gender, age, tenure, how many policies they held before and how long since the
 last one), the plan, channel, payment mode and annual premium, and the
-servicing agent (house agent or not, location prefix, tier that month).
+servicing agent (house agent or not, location prefix).
 Training and scoring run as distributed Spark ML pipelines; nothing is
 collected to the driver.
 """
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 
 from digisales.functions.calendar import issue_date
 from digisales.functions.premium import annual_premium_exact
-from digisales.operators.agents import agent_location, agent_tier_at_issue
+from digisales.operators.agents import agent_location
 from digisales.operators.policies import not_cancelled, other_plans, owner_links
 from digisales.operators.upsell import forward_window_matches
-from digisales.rules import DIGITAL_PLANS, EXCLUDED_STATUSES, HELD_STATUSES
+from digisales.rules import BANCA_24, DIGITAL_PLANS, EXCLUDED_STATUSES, HELD_STATUSES
+from digisales.session import written
 from digisales.sources.tables import Inputs
 
 HOUSE_AGENTS = ("DG000001", "TS000001")
@@ -38,7 +39,7 @@ HOUSE_AGENTS = ("DG000001", "TS000001")
 TRAIN_FROM = _dt.date(2024, 1, 1)
 TRAIN_TO = _dt.date(2025, 6, 30)
 
-CATEGORICAL = ("plan_code_base", "dist_chnl_cd", "pmt_mode", "sex_code", "agent_kind", "agent_tier")
+CATEGORICAL = ("plan_code_base", "dist_chnl_cd", "pmt_mode", "sex_code", "agent_kind")
 NUMERIC = ("cur_age", "tenure", "prior_policies", "days_since_prior", "annual_premium", "issue_month")
 
 # Follow-on purchases depend on the buyer more than on the product: the upsell
@@ -92,7 +93,6 @@ def sale_features(t: Inputs, sales: DataFrame, active_only: bool) -> DataFrame:
         prior_holdings(t, active_only), ["cli_num", "issue_date"], "left"
     )
     df = agent_location(df, t.agents, agent_col="agt_code", out_col="_agent_loc")
-    df = agent_tier_at_issue(df, t.agent_scorecard)
     kind = (
         F.when(F.col("agt_code").isin(*HOUSE_AGENTS), F.col("agt_code"))
         .when(F.col("_agent_loc").isNull(), F.lit("unlocated"))
@@ -103,7 +103,6 @@ def sale_features(t: Inputs, sales: DataFrame, active_only: bool) -> DataFrame:
         "issue_date",
         *[F.coalesce(F.col(c), F.lit("NULL")).alias(c) for c in ("plan_code_base", "dist_chnl_cd", "pmt_mode", "sex_code")],
         F.coalesce(kind, F.lit("NULL")).alias("agent_kind"),
-        F.lower(F.col("agent_tier")).alias("agent_tier"),
         F.col("cur_age").cast("double").alias("cur_age"),
         F.col("tenure").cast("double").alias("tenure"),
         F.coalesce(F.col("prior_policies"), F.lit(0)).cast("double").alias("prior_policies"),
@@ -117,9 +116,9 @@ def _classifier(
     categorical=CATEGORICAL, numeric=NUMERIC, model: str = "gbt", seed: int = 7
 ) -> Pipeline:
     """One-hot categories, median-imputed numbers, then boosted trees or a forest."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in categorical
-    ]
+    indexer = StringIndexer(
+        inputCols=list(categorical), outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_ix" for c in categorical],
         outputCols=[f"{c}_oh" for c in categorical],
@@ -137,7 +136,7 @@ def _classifier(
         )
     else:
         learner = GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=seed)
-    return Pipeline(stages=[*indexers, encoder, imputer, assembler, learner])
+    return Pipeline(stages=[indexer, encoder, imputer, assembler, learner])
 
 
 def _score(model, rows: DataFrame) -> DataFrame:
@@ -148,7 +147,10 @@ def _score(model, rows: DataFrame) -> DataFrame:
 
 
 def upsell_labels(t: Inputs) -> DataFrame:
-    """Digital sales with label 1 when an owner bought another plan 1-180 days later."""
+    """Digital sales with label 1 when an owner bought another plan 1-180 days later.
+
+    A sale without an active owner has label 0.
+    """
     pol = not_cancelled(t.policies)
     sales = pol.where(F.col("plan_code_base").isin(*DIGITAL_PLANS))
     links = owner_links(t.policy_links, active_only=True)
@@ -166,7 +168,7 @@ def upsell_labels(t: Inputs) -> DataFrame:
     per_sale = labelled.groupBy("pol_num").agg(
         F.max(F.coalesce(F.col("_hit"), F.lit(0))).cast("double").alias("label")
     )
-    return sales.join(per_sale, "pol_num")
+    return sales.join(per_sale, "pol_num", "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
 
 
 def upsell_propensity_scores(
@@ -179,6 +181,7 @@ def upsell_propensity_scores(
     feats = sale_features(t, labelled.drop("label"), active_only=True).join(
         labelled.select("pol_num", "label"), "pol_num"
     )
+    feats = written(feats, "sale-features")
     train = feats.where(_between("issue_date", TRAIN_FROM, TRAIN_TO))
     model = _classifier(UPSELL_CATEGORICAL, UPSELL_NUMERIC, model="forest", seed=3).fit(train)
     return _score(model, feats.where(_between("issue_date", score_from, score_to)))
@@ -196,6 +199,7 @@ def cancellation_risk_scores(
     label = F.col("pol_stat_cd").isin(*EXCLUDED_STATUSES).cast("double").alias("label")
     labels = sales.select("pol_num", label)
     feats = sale_features(t, sales, active_only=False).join(labels, "pol_num")
+    feats = written(feats, "sale-features")
     train = feats.where(_between("issue_date", TRAIN_FROM, TRAIN_TO))
     model = _classifier().fit(train)
     return _score(model, feats.where(_between("issue_date", score_from, score_to)))
@@ -208,9 +212,7 @@ def buyer_profiles(t: Inputs) -> DataFrame:
     owned = links.join(pol, "pol_num")
     is_digital = F.col("plan_code_base").isin(*DIGITAL_PLANS)
     agency = F.col("dist_chnl_cd").isin("01", "02", "08", "50", "*")
-    banca = F.col("dist_chnl_cd").between("03", "53") & ~agency & ~F.col("dist_chnl_cd").isin(
-        "05", "06", "07", "09", "34", "36", "48"
-    )
+    banca = F.col("dist_chnl_cd").isin(*BANCA_24)
     per_owner = owned.groupBy("cli_num").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.avg(is_digital.cast("double")).alias("digital_share"),
@@ -246,6 +248,7 @@ def buyer_segments(t: Inputs, k: int = 6, seed: int = 11) -> DataFrame:
     """cli_num, segment and the features it was clustered on (standardised k-means)."""
     profiles = buyer_profiles(t)
     held_log = profiles.withColumn("held_ape_log", F.log1p(F.greatest(F.col("held_ape"), F.lit(0.0))))
+    held_log = written(held_log, "buyer-profiles")
     feats = [c if c != "held_ape" else "held_ape_log" for c in SEGMENT_FEATURES]
     imputer = Imputer(inputCols=feats, outputCols=[f"{c}_f" for c in feats], strategy="median")
     assembler = VectorAssembler(inputCols=[f"{c}_f" for c in feats], outputCol="_raw")

@@ -20,6 +20,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -64,11 +65,30 @@ class TableStore:
         """Registered in the catalog, or left on storage by an earlier session."""
         if self.spark.catalog.tableExists(self.qualified(name)):
             return True
-        if committed(self.spark, self.path(name)):
-            self.attach(name, self.path(name))
+        path = self.current_path(name)
+        if committed(self.spark, path):
+            self.attach(name, path)
             return True
         return False
 
+    def current_path(self, name: str) -> str:
+        """The folder that holds the table: its newest published version, or its own folder."""
+        pointers = f"{self.location}/_current/{_check_name(name)}"
+        if not path_exists(self.spark, pointers):
+            return self.path(name)
+        newest = self.spark.read.schema("number long, version string").json(pointers).orderBy(F.desc("number")).first()
+        return f"{self.location}/{newest.version}" if newest and newest.version else self.path(name)
+
+    def _point_to(self, name: str, version: str | None) -> None:
+        """Record which version folder is the table from now on; none means its own folder."""
+        pointers = f"{self.location}/_current/{_check_name(name)}"
+        if version is None and not path_exists(self.spark, pointers):
+            return
+        schema = "number long, version string"
+        last = self.spark.read.schema(schema).json(pointers).count() if path_exists(self.spark, pointers) else 0
+        row = self.spark.createDataFrame([(last + 1, version)], schema)
+        row.coalesce(1).write.mode("append").json(pointers)
+
     def attach(self, name: str, path: str) -> None:
         """Register (or re-register) a table over an existing Parquet folder."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
@@ -83,6 +103,7 @@ class TableStore:
             .option("path", self.path(name))
             .saveAsTable(self.qualified(name))
         )
+        self._point_to(name, None)
 
     def insert_overwrite(self, df: DataFrame, name: str) -> None:
         """Replace every row of an existing table; columns match by position."""
@@ -101,10 +122,13 @@ class TableStore:
         """Write ``df`` to a new version folder, then point the table at it.
 
         Readers of the table see the old rows until the new version is fully
-        written, then all of the new ones.  Returns the version folder.
+        written, then all of the new ones.  A pointer stored beside the tables
+        names the version, so a later session finds it.  Returns its folder.
         """
-        version = f"{self.location}/_versions/{_check_name(name)}/{uuid.uuid4().hex[:12]}"
+        folder = f"_versions/{_check_name(name)}/{uuid.uuid4().hex[:12]}"
+        version = f"{self.location}/{folder}"
         df.write.mode("errorifexists").parquet(version)
+        self._point_to(name, folder)
         self.attach(name, version)
         return version
 

@@ -41,7 +41,6 @@ from digisales.rules import (
     UPSELL_MAX_DAYS,
     UPSELL_MIN_DAYS,
 )
-from digisales.plans.mart import MART_SALES_SQL
 from digisales.schemas import INPUT_SCHEMAS, MART_SALES_COLUMNS
 from digisales.sources.store import TableStore
 from digisales.sources.tables import Inputs, table_path
@@ -310,8 +309,3 @@ STREAMING_DAILY_ORDERS_SQL = """
 SELECT batch_trxn_dt, source, COUNT(DISTINCT shopee_order_id) AS orders
 FROM submissions WHERE shopee_order_id IS NOT NULL GROUP BY 1, 2
 """
-
-# Once the whole feed has arrived: the mart's valued sales that have a submission.
-STREAMING_SALE_VALUATION_SQL = f"""
-SELECT * FROM ({MART_SALES_SQL}) WHERE source IS NOT NULL
-"""
