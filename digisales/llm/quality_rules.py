@@ -41,7 +41,7 @@ RULES = {
     "digits": ("n_digits", "word_chars", 0.25, 0.10),
 }
 # Expected before any vote is seen: share of bad documents, and chances of a "bad" vote for bad and for good ones.
-PRIOR_BAD, PRIOR_CAUGHT, PRIOR_WRONGED = 0.1, 0.5, 0.02
+PRIOR_BAD, PRIOR_CAUGHT, PRIOR_WRONGED = 0.1, 0.3, 0.01
 ROUNDS = 50
 
 
@@ -116,8 +116,8 @@ def learned_weights(patterns: list[tuple[list[int | None], int]]) -> tuple[float
     """Share of bad documents, and each rule's chances of a "bad" vote for bad and for good ones.
 
     ``patterns`` holds each combination of votes with its number of documents.
-    The expected values above count as ten documents, so rules that never
-    vote keep them.
+    The expected values above count as one document, so rules that never vote
+    keep them.
     """
     votes = np.array([[-1 if v is None else v for v in p] for p, _ in patterns], float).reshape(len(patterns), len(RULES))
     n = np.array([k for _, k in patterns], float)
@@ -125,11 +125,11 @@ def learned_weights(patterns: list[tuple[list[int | None], int]]) -> tuple[float
     for _ in range(ROUNDS):
         sure = _log_odds(votes, bad, chances)
         is_bad = n / (1 + np.exp(-sure))
-        bad = (is_bad.sum() + 10 * PRIOR_BAD) / (n.sum() + 10)
+        bad = (is_bad.sum() + PRIOR_BAD) / (n.sum() + 1)
         for i in range(len(RULES)):
             for k, weight, prior in ((0, is_bad, PRIOR_CAUGHT), (1, n - is_bad, PRIOR_WRONGED)):
                 cast = weight[votes[:, i] >= 0].sum()
-                chances[i, k] = (weight[votes[:, i] == 1].sum() + 10 * prior) / (cast + 10)
+                chances[i, k] = (weight[votes[:, i] == 1].sum() + prior) / (cast + 1)
         # A "bad" vote never speaks for a document.
         chances[:, 0] = np.maximum(chances[:, 0], chances[:, 1])
     return float(bad), [(float(a), float(b)) for a, b in chances]

@@ -38,9 +38,15 @@ def rebalanced(slots: dict[int, int], sizes: dict[int, int], shards: int) -> dic
     """The map edited for new sizes or another number of shards.
 
     A shard gives slots away only while it holds more than an equal share, or
-    if it is no longer there.  Ties go to the lower shard and slot number.
+    if it is no longer there.  A slot larger than that has a shard to itself
+    and doesn't count for the others' share.  Ties go to the lower shard and slot number.
     """
-    share = sum(sizes.values()) / shards
+    rest, among = sum(sizes.values()), shards
+    for size in sorted(sizes.values(), reverse=True):
+        if among == 1 or size <= rest / among:
+            break
+        rest, among = rest - size, among - 1
+    share = rest / among
     load, new, free = [0] * shards, {}, []
     for slot in sorted(range(VIRTUAL_SLOTS), key=lambda s: (-sizes.get(s, 0), s)):
         shard = slots.get(slot, shards)
