@@ -16,12 +16,17 @@ Steps:
    are first reduced to one, so a group of copies cannot flood a bucket.
 2. Documents that share a segment are compared with the group's first
    document, exactly, on their texts; links give components.
-3. Segments whose documents are in several components after that are searched
-   for pairs across components, pre-filtered by the Hamming distance of short
-   parity sketches, and the rest is compared exactly.
-
-No pair within a component needs a comparison, so the work grows with the
-documents and not with the square of a group of copies.
+3. In segments whose documents are in several components after that, each
+   document is compared with a random neighbour of another component.  A group
+   of near copies that are not all close to its first document grows together
+   here, with work that is linear in its size.
+4. What is still apart is searched for pairs across components, pre-filtered by
+   the Hamming distance of short parity sketches, and the rest is compared exactly.
+
+Linked sets agree in several segments, so each document can do without its most
+common ones in steps 3 and 4: a passage that many documents share does not make
+them meet.  No pair within a component needs a comparison, so the work grows
+with the documents and not with the square of a group of copies.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from digisales.llm import exchange
@@ -44,9 +49,10 @@ THRESHOLD_PERCENT = 80
 # Documents compared with one copy of a group's first document in one task.
 COMPARED_AT_ONCE = 2_000
 SKETCH_WORDS = 16
+SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 LOW_BITS = np.uint64(48)
 
-PACKED = "keys docs m_keys m_firsts m_docs ids sizes copy_of copies"
+PACKED = "keys docs m_keys m_firsts m_docs ids sizes spares copy_of copies"
 FOUND = "kind int, key long, a long, b long"
 SIZE, COPY, MEMBER = 0, 1, 2
 
@@ -82,19 +88,24 @@ def most_different(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
     return (a + b) * (100 - percent) // (100 + percent)
 
 
-def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(key, set)`` for the segments by which each set can be found.
+def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(key, set)`` for the segments by which each set can be found, and each set's spare ones.
 
     A set is entered in its own size band and in the next one, where it can be
     the smaller partner.  Segments with fewer than two shingles are common
     among unrelated sets.  They are left out where the others suffice: linked
     sets agree in at least ``segments - difference`` segments, so a set with
     fewer such light segments than that always agrees in another one too.
+
+    The spare number says how many more of its segments a set can do without.
+    When every set leaves out its most common ones, by one order for all, the
+    rarest segment in which two linked sets agree is still there for both.
     """
     bands = size_bands(int(sizes.max(initial=1)), percent)
     own = np.searchsorted(bands, sizes, "right") - 1
     spread = ta.mixed(tokens + np.uint64(1))
     keys, sets = [], []
+    spare = np.full(len(sizes), np.iinfo(np.int64).max)
     for ahead in (0, 1):
         band = own + ahead
         top = bands[np.minimum(band + 1, len(bands) - 1)] - 1
@@ -114,19 +125,21 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
         light = held < 2
         lights = np.bincount(of[light], minlength=len(sizes))
         partner = np.minimum(top, sizes * 100 // percent)
-        enough = lights < segments - most_different(sizes, partner, percent)
-        kept = ~light | ~enough[of]
+        over = segments - most_different(sizes, partner, percent) - lights - 1
+        spare = np.where(used, np.minimum(spare, np.maximum(over, 0)), spare)
+        kept = ~light | (over < 0)[of]
         number = np.arange(total) - np.repeat(first, segments)
         name = (band[of].astype(np.uint64) << np.uint64(40)) | number.astype(np.uint64)
         keys.append(ta.mixed(parity ^ ta.mixed(name + np.uint64(1)))[kept])
         sets.append(of[kept])
-    return np.concatenate(keys), np.concatenate(sets)
+    return np.concatenate(keys), np.concatenate(sets), np.where(sizes > 0, spare, 0)
 
 
 def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in ta.portions(batches, 1):
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        keys, docs, sizes, copies = [], [], np.zeros(len(ids), np.int64), []
+        keys, docs, copies = [], [], []
+        sizes, spares = np.zeros((2, len(ids)), np.int64)
         seen: dict[tuple[int, int], int] = {}
         for texts in ta.blocks(batch.column(1)):
             tokens, n = shingle_sets(texts)
@@ -143,7 +156,8 @@ def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> I
                     fresh[i] = True
                 else:
                     copies.append((ids[known], ids[at]))
-            k, of = segment_keys(tokens[np.repeat(fresh, n)], np.where(fresh, n, 0), percent)
+            k, of, spare = segment_keys(tokens[np.repeat(fresh, n)], np.where(fresh, n, 0), percent)
+            spares[texts.first : texts.first + len(texts)] = spare
             keys.append(k)
             docs.append(ids[texts.first + of])
         key, doc = np.concatenate(keys), np.concatenate(docs)
@@ -158,7 +172,7 @@ def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> I
             PACKED,
             exchange.dealt(bucket[alone], buckets, key[alone], doc[alone])
             + exchange.dealt(bucket[members], buckets, key[members], doc[firsts], doc[members])
-            + exchange.dealt(evenly(len(ids)), buckets, ids, sizes)
+            + exchange.dealt(evenly(len(ids)), buckets, ids, sizes, spares)
             + exchange.dealt(evenly(len(pairs)), buckets, pairs[:, 0], pairs[:, 1]),
         )
 
@@ -173,8 +187,8 @@ def _shared(table: pa.Table) -> pa.Table:
     members |= np.int64(table.column("bucket")[0].as_py()) << np.int64(32)
     a = np.concatenate([doc[first[shared]], got("m_firsts")])
     b = np.concatenate([doc[order[shared]], got("m_docs")])
-    ids, sizes, copies, of = got("ids"), got("sizes"), got("copies"), got("copy_of")
-    parts = [(SIZE, 0 * ids, ids, sizes), (COPY, 0 * of, of, copies), (MEMBER, members, a, b)]
+    ids, sizes, spares, copies, of = got("ids"), got("sizes"), got("spares"), got("copies"), got("copy_of")
+    parts = [(SIZE, spares, ids, sizes), (COPY, 0 * of, of, copies), (MEMBER, members, a, b)]
     return pa.table(
         {
             "kind": np.concatenate([np.full(len(x), kind, np.int32) for kind, x, _, _ in parts]),
@@ -226,7 +240,7 @@ def linked_pairs(texts: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PE
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(doc_id, n, s0, s1, ...)``: each shingle flips one bit of the sketch."""
     bits = SKETCH_WORDS * 64
-    names = ["doc_id", "n", *[f"s{i}" for i in range(SKETCH_WORDS)]]
+    names = ["doc_id", "n", *SKETCH]
     for batch in batches:
         for texts in ta.blocks(batch.column(1)):
             tokens, sizes = shingle_sets(texts)
@@ -237,33 +251,73 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), *map(pa.array, sketch.T.copy())], names)
 
 
-def across_components(texts: DataFrame, members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` that share a segment, lie in different components and may still link.
+def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return rows.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def open_segments(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` of segments with several components, with ``component`` and the ``parts`` to split a segment in."""
+    labelled = with_component(members, labels)
+    keys = labelled.groupBy("key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("held")
+    )
+    keys = keys.filter("x != y").select("key", "held", F.ceil(F.col("held") / COMPARED_AT_ONCE).cast("int").alias("parts"))
+    return labelled.join(keys, "key")
+
+
+def rarest_segments(members: DataFrame, labels: DataFrame, spares: DataFrame) -> DataFrame:
+    """``(key, doc_id)`` of open segments without each document's most common ones, as many as it can spare."""
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("held"), "key")
+    ranked = open_segments(members, labels).join(spares, "doc_id").withColumn("place", F.row_number().over(common_first))
+    return ranked.filter("place > spare").select("key", "doc_id")
+
+
+def may_link(percent: int) -> Column:
+    """Whether sizes and sketches of a row's two documents, of different components, allow a link."""
+    apart = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"other_{s}"))) for s in SKETCH), F.lit(0))
+    alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+    close = apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+    return (F.col("component") != F.col("other_component")) & alike & close
+
+
+def distinct_pairs(rows: DataFrame) -> DataFrame:
+    a, b = F.least("doc_id", "other_doc_id"), F.greatest("doc_id", "other_doc_id")
+    return rows.select(a.alias("a"), b.alias("b")).distinct()
+
+
+def neighbours(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that may link, of documents next to each other in a random order of each segment."""
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    shuffled = Window.partitionBy("key", part).orderBy(F.xxhash64("key", "doc_id"), "doc_id")
+    names = ["doc_id", "component"]
+    pairs = rows.select(*names, *[F.lag(c).over(shuffled).alias(f"other_{c}") for c in names])
+    pairs = pairs.filter("component != other_component").distinct()
+    others = sketches.select(*[F.col(c).alias(f"other_{c}") for c in sketches.columns])
+    return distinct_pairs(pairs.join(sketches, "doc_id").join(others, "other_doc_id").filter(may_link(percent)))
+
+
+def across_components(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``(a, b)`` that share a segment, lie in different components and may link.
 
     In each segment the documents outside its largest component are held
-    against all; sizes and sketches rule out nearly all pairs inside the join.
+    against all, in parts where they are many.
     """
-    labelled = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_keys = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    labelled = written(labelled.join(open_keys.select("key"), "key", "left_semi"), "open-segments")
     largest = (
-        labelled.groupBy("key", "component").agg(F.count("*").alias("n"))
+        rows.groupBy("key", "component").agg(F.count("*").alias("n"))
         .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     )
-    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-    sketches = texts.join(labelled.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-    sketches = sketches.mapInArrow(_sketched, ", ".join(["doc_id long", "n long", *[f"{s} long" for s in sketch]]))
-    rows = labelled.join(written(sketches, "sketches"), "doc_id")
-    few = rows.join(largest, "key").filter("component != largest").drop("largest")
-    few = few.select("key", *[F.col(c).alias(f"few_{c}") for c in few.columns if c != "key"])
-    apart = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"few_{s}"))) for s in sketch), F.lit(0))
-    sure = (F.col("component") != F.col("few_component")) & (F.least("n", "few_n") * 100 >= F.greatest("n", "few_n") * percent)
-    close = apart * (100 + percent) <= (F.col("n") + F.col("few_n")) * (100 - percent)
-    return (
-        few.join(rows, "key").filter(sure & close)
-        .select(F.least("doc_id", "few_doc_id").alias("a"), F.greatest("doc_id", "few_doc_id").alias("b"))
-        .distinct()
-    )
+    rows = rows.join(sketches, "doc_id").drop("held")
+    few = rows.join(largest, "key").filter("component != largest")
+    few = few.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    few = few.select("key", "part", *[F.col(c).alias(f"other_{c}") for c in ["doc_id", "component", "n", *SKETCH]])
+    rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return distinct_pairs(few.join(rows, ["key", "part"]).filter(may_link(percent)))
+
+
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels after more links between documents."""
+    edges = labels.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionByName(links)
+    return connected_components(edges).withColumnRenamed("node", "doc_id")
 
 
 def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -292,9 +346,15 @@ def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
     texts = written(texts.join(involved, "doc_id", "left_semi"), "shared-texts")
     links = written(linked_pairs(texts, first, percent).unionByName(copies), "links")
     labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "components")
-    late = written(across_components(texts, members.select("key", F.col("b").alias("doc_id")).distinct(), labels, percent), "late-pairs")
-    links = links.unionByName(linked_pairs(texts, late, percent))
-    labels = connected_components(links).withColumnRenamed("node", "doc_id")
+    spares = found.filter(F.col("kind") == SIZE).groupBy(F.col("a").alias("doc_id")).agg(F.min("key").alias("spare"))
+    members = members.select("key", F.col("b").alias("doc_id")).distinct()
+    members = written(rarest_segments(members, labels, spares), "open-segments")
+    sketches = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    sketches = sketches.mapInArrow(_sketched, ", ".join(f"{name} long" for name in ["doc_id", "n", *SKETCH]))
+    sketches = written(sketches, "sketches")
+    for candidates, name in [(neighbours, "neighbours"), (across_components, "late-pairs")]:
+        pairs = written(candidates(open_segments(members, labels), sketches, percent), name)
+        labels = written(joined(labels, linked_pairs(texts, pairs, percent)), "components")
     sizes = found.filter(F.col("kind") == SIZE).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
     return sizes.join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")

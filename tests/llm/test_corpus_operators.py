@@ -8,6 +8,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import tiktoken
 from corpus_rows import documents, no_documents, words
@@ -51,6 +52,28 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert ngram_join.near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_linked_sets_meet_without_their_most_common_segments():
+    """Pairs right at the threshold, in a crowd of sets that share half of their shingles."""
+    r = np.random.default_rng(3)
+    common = r.integers(1, 2**48, 60, dtype=np.uint64)
+    sets = []
+    for i in range(600):
+        own = r.integers(1, 2**48, 3 * int(r.integers(9, 60)), dtype=np.uint64)
+        base = np.concatenate([common[: len(own)], own])
+        apart = len(base) // 9
+        sets += [np.r_[base[apart:], r.integers(1, 2**48, apart, dtype=np.uint64)], base]
+    sizes = np.array([len(s) for s in sets])
+    keys, of, spare = ngram_join.segment_keys(np.concatenate([np.sort(s) for s in sets]), sizes, 80)
+    held = Counter(keys.tolist())
+    left = defaultdict(list)
+    for key, i in zip(keys.tolist(), of.tolist(), strict=True):
+        left[i].append(key)
+    left = {i: set(sorted(k, key=lambda x: (-held[x], x))[spare[i] :]) for i, k in left.items()}
+    linked = [i for i in range(0, len(sets), 2) if len(np.intersect1d(sets[i], sets[i + 1])) * 180 >= 80 * 2 * sizes[i]]
+    assert len(linked) > 500 and spare.max() > 1
+    assert all(left[i] & left[i + 1] for i in linked)
+
+
 def test_repeated_passages_match_every_window(spark, docs, texts):
     first = {}
     for d in sorted(texts):
