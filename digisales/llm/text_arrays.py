@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in blocks of about this many bytes, to bound memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 # Tasks gather results for about this many bytes of text before they send them on.
-PORTION_BYTES = 16 << 20
+PORTION_BYTES = 8 << 20
 
 # The characters that separate words: space, and tab to carriage return.
 IS_SPACE = np.zeros(256, bool)
