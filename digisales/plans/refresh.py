@@ -2,8 +2,9 @@
 
 A full refresh writes five staging tables (valued sales, agent flag, first
 issue dates, holdings, follow-on candidates) and then the 36-column mart from
-what was written.  Every finished step is recorded in a refresh log kept beside
-the tables, with the run date and a fingerprint of the input files, so that:
+what was written.  Each run's start and every finished step are recorded in a
+refresh log kept beside the tables, with the run date and a fingerprint of the
+input files, so that:
 
 * a rerun after an interrupted refresh leaves the same rows (every write
   replaces all rows of its table);
@@ -14,7 +15,8 @@ the tables, with the run date and a fingerprint of the input files, so that:
   and merges them into the existing mart.  Every mart row belongs to one owner
   and depends only on that owner's policies, links, submissions, customer row
   and datamart rows (plus the lookup tables), so the merge equals a full
-  refresh; a change to a lookup table falls back to a full refresh.
+  refresh; a change to a lookup table, or a run date in another year than the
+  stored mart's, falls back to a full refresh.
 """
 
 from __future__ import annotations
@@ -35,12 +37,14 @@ from digisales.plans.mart import (
 )
 from digisales.schemas import INPUT_SCHEMAS, MART_COLUMNS
 from digisales.session import checkpoint_root
-from digisales.sources.store import TableStore, committed
+from digisales.sources.store import TableStore, committed, file_version
 from digisales.sources.tables import Inputs
 
 MART_TABLE = "digital_sales_mart"
 LOG_FOLDER = "_refresh_log"
 MART_STEP = "mart"
+# Logged before a run's first write: from then on no earlier run's staging tables can be trusted.
+START_STEP = "started"
 
 # Lookup tables: a change may move any owner's rows.
 LOOKUP_TABLES = ("margin_history", "plan_map", "location_map", "agents", "agent_scorecard")
@@ -49,12 +53,12 @@ _LOG_SCHEMA = "run_id string, as_of date, fingerprint string, step string, finis
 
 
 def input_fingerprint(t: Inputs) -> str:
-    """A digest of the files behind every input (names only; no data is read)."""
+    """A digest of the files behind every input: names, lengths and times of change; no data is read."""
     h = hashlib.sha256()
     for name in INPUT_SCHEMAS:
         h.update(name.encode())
         for f in sorted(t.table(name).inputFiles()):
-            h.update(f.encode())
+            h.update(f"{f} {file_version(t.spark, f)}".encode())
     return h.hexdigest()[:16]
 
 
@@ -93,6 +97,8 @@ def _run_steps(
     create: bool,
 ) -> DataFrame:
     frames = mart_stage_frames(t, as_of)
+    if START_STEP not in done:
+        _log_step(store, run_id, as_of, fingerprint, START_STEP)
     for name, df in frames.items():
         if name in done:
             continue
@@ -136,6 +142,12 @@ def unfinished_run(store: TableStore) -> tuple[str, _dt.date, str, set[str]] | N
     return r["run_id"], r["as_of"], r["fingerprint"], set(r["steps"])
 
 
+def stored_mart_date(store: TableStore) -> _dt.date | None:
+    """The run date of the stored mart, or None when no finished run is logged."""
+    finished = refresh_log(store).where(F.col("step") == MART_STEP)
+    return finished.agg(F.max_by("as_of", "finished_at")).first()[0]
+
+
 def resume_mart_refresh(t: Inputs, store: TableStore, as_of=None) -> DataFrame:
     """Finish an interrupted refresh, or run a full one when none is pending.
 
@@ -224,10 +236,13 @@ def incremental_mart_refresh(
     Only owners touched by a changed policy, link, submission, customer, agent
     record or datamart row are recomputed; their old rows are replaced by the
     new ones and all other rows are kept.  The merged table is written as a new
-    version and swapped in.  A changed lookup table triggers a full refresh.
+    version and swapped in.  A changed lookup table triggers a full refresh, and
+    so does a run date in another year, because sales of every owner then enter
+    or leave the mart's window of years.
     """
     as_of = as_date(as_of)
-    if not store.exists(MART_TABLE) or lookups_changed(old, new):
+    stored = stored_mart_date(store) if store.exists(MART_TABLE) else None
+    if stored is None or stored.year != as_of.year or lookups_changed(old, new):
         return refresh_mart(new, store, as_of)
     checkpoint_root(new.spark)
     owners = affected_owners(old, new).checkpoint()
@@ -236,6 +251,7 @@ def incremental_mart_refresh(
     kept = current.join(owners, "cli_num", "left_anti").select(*MART_COLUMNS)
     merged = kept.unionByName(fresh.select(*MART_COLUMNS))
     store.publish(merged, MART_TABLE)
+    _log_step(store, uuid.uuid4().hex[:12], as_of, input_fingerprint(new), MART_STEP)
     return store.read(MART_TABLE)
 
 

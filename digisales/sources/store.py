@@ -39,6 +39,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and time of last change of a file, which differ once it is overwritten in place."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return f"{status.getLen()} {status.getModificationTime()}"
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet folder holds a finished write (its ``_SUCCESS`` marker)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as _dt
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from digisales import jobs
@@ -47,6 +49,53 @@ def test_incremental_refresh_equals_full_refresh(spark, sf0001):
     assert _same(merged, mart_plans.digital_sales_mart(new, AS_OF))
 
 
+def test_incremental_refresh_after_new_year_drops_the_oldest_year(spark, sf0001):
+    t = Inputs(spark, sf0001)
+    store = jobs.new_store(spark, "test_new_year")
+    before = refresh.create_mart_tables(t, store, _dt.date(2025, 12, 31)).count()
+    merged = refresh.incremental_mart_refresh(t, t, store, _dt.date(2026, 1, 1))
+    assert merged.count() != before
+    assert merged.where(F.year("pol_iss_dt") < 2026 - mart_plans.MART_YEARS_BACK).isEmpty()
+    assert refresh.stored_mart_date(store) == _dt.date(2026, 1, 1)
+
+
+def test_resume_trusts_no_run_before_the_last_one_that_started(spark, sf0001, monkeypatch):
+    """Run A stops after two steps, run B during its first write: resuming rewrites every step."""
+    t = Inputs(spark, sf0001)
+    store = jobs.new_store(spark, "test_two_stops")
+    write, writes = refresh._write, []
+
+    def stop_after(n):
+        def writer(store, df, name, create):
+            if len(writes) == n:
+                raise RuntimeError("stopped")
+            writes.append(name)
+            write(store, df, name, create)
+
+        writes.clear()
+        monkeypatch.setattr(refresh, "_write", writer)
+
+    for finished in (2, 0):
+        stop_after(finished)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh.refresh_mart(t, store, AS_OF)
+    assert refresh.unfinished_run(store)[3] == {refresh.START_STEP}
+    stop_after(None)
+    resumed = refresh.resume_mart_refresh(t, store, AS_OF)
+    assert writes == [*mart_plans.MART_STAGES, refresh.MART_TABLE]
+    assert _same(resumed, mart_plans.digital_sales_mart(t, AS_OF))
+
+
+def test_fingerprint_sees_an_input_overwritten_in_place(spark, sf0001, tmp_path):
+    t = Inputs(spark, sf0001)
+    file = tmp_path / "plan_map.parquet"
+    pq.write_table(t.plan_map.toArrow(), file)
+    first = refresh.input_fingerprint(t.replace(plan_map=spark.read.parquet(str(file))))
+    assert first == refresh.input_fingerprint(t.replace(plan_map=spark.read.parquet(str(file))))
+    pq.write_table(t.plan_map.limit(3).toArrow(), file)
+    assert first != refresh.input_fingerprint(t.replace(plan_map=spark.read.parquet(str(file))))
+
+
 def test_submission_upsert_is_order_free_and_idempotent(spark, sf0001):
     subs = Inputs(spark, sf0001).submissions
     whole = jobs.new_store(spark, "test_upsert_whole")
