@@ -3,12 +3,14 @@
 The mix is a row of slots.  Slot t belongs to the source in whose share of the
 weights the t-th golden-ratio point falls, so at any length the sources appear
 in close to their target proportions.  Each source's documents are shuffled and
-cut into blocks of equal numbers of words; its r-th slot takes its r-th block,
-starting again when the blocks run out.
+cut into equal blocks; its r-th slot takes its r-th block, starting again when
+the blocks run out.  Every source has blocks of its own size, so that its target
+spans many slots however small its share of the corpus is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -21,8 +23,8 @@ from digisales.session import written
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
-# Slots of a mix; blocks have as many words as that asks for.
-MOST_SLOTS = 1 << 20
+# Slots that each source's target spans at least, and less than twice as many.
+SOURCE_SLOTS = 1 << 16
 SLOTS_COUNTED_AT_ONCE = 4096
 # Parts in which a source's shuffled documents are numbered.
 CELLS = 4096
@@ -49,6 +51,16 @@ def targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIGHTS, mo
         full |= above
 
 
+def block_units(target: float) -> tuple[int, int]:
+    """Units that a word of a source is cut into, and units in each of its blocks.
+
+    A large source has blocks of whole words; in a small one a word spans several blocks.
+    """
+    if target >= SOURCE_SLOTS:
+        return 1, int(target // SOURCE_SLOTS)
+    return (math.ceil(SOURCE_SLOTS / target) if target else 1), 1
+
+
 def _sources_of(batches: Iterator[pd.DataFrame], shares: list[float]) -> Iterator[pd.DataFrame]:
     edges = np.cumsum(shares)
     for batch in batches:
@@ -93,14 +105,17 @@ def mixed_words(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most:
     total = sum(sizes.values())
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
     wanted = targets(sizes, weights, most)
-    block = max(1, -(-total // MOST_SLOTS))
-    rows = [(i, s, sizes[s], wanted[s]) for i, s in enumerate(names)]
-    sources = spark.createDataFrame(rows, "source_no int, source string, source_size long, target double")
+    units = [block_units(wanted[s]) for s in names]
+    rows = [(i, s, sizes[s], wanted[s], *units[i]) for i, s in enumerate(names)]
+    sources = spark.createDataFrame(
+        rows, "source_no int, source string, source_size long, target double, word_units long, block_units long"
+    )
     sized = sized.join(sources, sized["source"].eqNullSafe(sources["source"])).drop("source")
     if not total:
         return sized.select("doc_id", "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
-    blocks = [max(1, -(-sizes[s] // block)) for s in names]
-    times = schedule(spark, [wanted[s] for s in names], blocks, -(-total // block), most)
+    blocks = [max(1, -(-sizes[s] * word // block)) for s, (word, block) in zip(names, units, strict=True)]
+    shares = [wanted[s] * word / block for s, (word, block) in zip(names, units, strict=True)]
+    times = schedule(spark, shares, blocks, math.ceil(sum(shares)), most)
     times = times.groupBy("source_no", "block").agg(F.count("*").alias("times"))
 
     order = F.xxhash64("doc_id", F.lit("mix"))
@@ -114,14 +129,15 @@ def mixed_words(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most:
         sized.filter("size > 0").withColumn("end", F.sum("size").over(inside)).join(cells, ["source_no", "cell"])
         .withColumn("end", F.col("before") + F.col("end")).withColumn("start", F.col("end") - F.col("size"))
     )
-    spread = placed.withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block)))
-    )
-    part = F.least(F.col("end"), (F.col("block") + 1) * block) - F.greatest(F.col("start"), F.col("block") * block)
+    word, block = F.col("word_units"), F.col("block_units")
+    placed = placed.withColumn("from", F.col("start") * word).withColumn("to", F.col("end") * word)
+    spread = placed.withColumn("block", F.explode(F.sequence(F.floor(F.col("from") / block), F.floor((F.col("to") - 1) / block))))
+    part = F.least(F.col("to"), (F.col("block") + 1) * block) - F.greatest(F.col("from"), F.col("block") * block)
     row = ["doc_id", "size", "source_size", "target"]
     taken = (
         spread.withColumn("part", part).join(times, ["source_no", "block"], "left")
-        .groupBy(*row, "source_no", "start").agg(F.sum(F.col("part") * F.coalesce("times", F.lit(0))).alias("taken"))
+        .groupBy(*row, "source_no", "start", "word_units").agg(F.sum(F.col("part") * F.coalesce("times", F.lit(0))).alias("taken"))
+        .withColumn("taken", F.round(F.col("taken") / word).cast("long"))
     )
     return taken.select(*row, "taken").unionByName(sized.filter("size = 0").select(*row, F.lit(0).cast("long").alias("taken")))
 

@@ -264,6 +264,15 @@ def test_mix_comes_near_its_targets(spark, docs, texts):
     assert mixing.mixed_words(no_documents(spark)).count() == 0
 
 
+def test_small_sources_reach_their_targets_in_a_large_corpus(spark):
+    # Made-up corpus: 40 million words in one source beside sources of a few words.
+    sizes = {"b": 1, "c": 7, "d": 60, "e": 300}
+    large = spark.range(40).selectExpr("id doc_id", "'a' source", "repeat('x ', 1000000) text")
+    small = spark.createDataFrame([(100 + i, s, "x " * n) for i, (s, n) in enumerate(sizes.items())], "doc_id long, source string, text string")
+    rows = mixing.mixed_words(large.union(small)).filter("doc_id >= 100").collect()
+    assert {r.size: r.taken for r in rows} == {n: 3 * n for n in sizes.values()}
+
+
 def test_targets_share_what_small_sources_cannot_give():
     # "a" can give 30 at most; then "b" and the null source share 970 by 2 to 1, of which the latter can give 300.
     assert mixing.targets({"a": 10, "b": 890, None: 100}) == {"a": 30.0, "b": 670.0, None: 300.0}
