@@ -16,8 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from digisales.llm import text_arrays as ta
+
 # Bytes of text whose entries meet in one bucket, which one task holds in memory.
 BUCKET_TEXT_BYTES = 4 << 20
+# Neighbouring entries that go to one bucket where any bucket will do.
+SPREAD_TOGETHER = 256
 
 
 def bucket_count(texts: DataFrame, column: str = "text") -> int:
@@ -42,6 +46,15 @@ def dealt(where: np.ndarray, buckets: int, *columns: np.ndarray) -> list[list[by
     return [[_packed(x[at[b] : at[b + 1]]) for b in range(buckets)] for x in (c[order] for c in columns)]
 
 
+def anywhere(docs: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets for entries that need no comparison: evenly over all, so that what many documents share floods none.
+
+    Each batch starts at a bucket that depends on its first document.
+    """
+    start = int(ta.mixed(docs[:1].astype(np.uint64))[0] % np.uint64(buckets)) if len(docs) else 0
+    return (start + np.arange(len(docs)) // SPREAD_TOGETHER) % buckets
+
+
 def rows(names: str, columns: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
     """One row for each bucket that has entries."""
     filled = [(b, *row) for b, row in enumerate(zip(*columns, strict=True)) if any(row)]

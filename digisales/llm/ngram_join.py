@@ -166,12 +166,13 @@ def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> I
         order, first, _, size = exchange.grouped(key | (bucket.astype(np.uint64) << np.uint64(32)), doc)
         alone = np.sort(order[order == first])
         members, firsts = order[size > 1], first[size > 1]
+        full = key[members].astype(np.int64) | (bucket[members] << np.int64(32))
         pairs = np.array(copies, np.int64).reshape(-1, 2)
         evenly = lambda n: np.arange(n) * buckets // max(n, 1)
         yield from exchange.rows(
             PACKED,
             exchange.dealt(bucket[alone], buckets, key[alone], doc[alone])
-            + exchange.dealt(bucket[members], buckets, key[members], doc[firsts], doc[members])
+            + exchange.dealt(exchange.anywhere(doc[members], buckets), buckets, full, doc[firsts], doc[members])
             + exchange.dealt(evenly(len(ids)), buckets, ids, sizes, spares)
             + exchange.dealt(evenly(len(pairs)), buckets, pairs[:, 0], pairs[:, 1]),
         )
@@ -183,8 +184,8 @@ def _shared(table: pa.Table) -> pa.Table:
     key, doc = got("keys", np.uint32), got("docs")
     order, first, _, size = exchange.grouped(key, doc)
     shared = size > 1
-    members = np.concatenate([key[order[shared]], got("m_keys", np.uint32)]).astype(np.int64)
-    members |= np.int64(table.column("bucket")[0].as_py()) << np.int64(32)
+    members = key[order[shared]].astype(np.int64) | (np.int64(table.column("bucket")[0].as_py()) << np.int64(32))
+    members = np.concatenate([members, got("m_keys")])
     a = np.concatenate([doc[first[shared]], got("m_firsts")])
     b = np.concatenate([doc[order[shared]], got("m_docs")])
     ids, sizes, spares, copies, of = got("ids"), got("sizes"), got("spares"), got("copies"), got("copy_of")

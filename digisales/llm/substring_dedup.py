@@ -77,7 +77,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -> It
         yield from exchange.rows(
             ANCHORS,
             exchange.dealt(bucket[on], buckets, key[on], doc[on], place[on])
-            + exchange.dealt(bucket[known], buckets, doc[known], place[known]),
+            + exchange.dealt(exchange.anywhere(doc[known], buckets), buckets, doc[known], place[known]),
         )
 
 
@@ -140,7 +140,7 @@ def _windows(batches: Iterator[pa.RecordBatch], buckets: int, window: int) -> It
         yield from exchange.rows(
             WINDOWS,
             exchange.dealt(bucket[on], buckets, key[on], doc[on], place[on])
-            + exchange.dealt(bucket[known], buckets, doc[known], place[known]),
+            + exchange.dealt(exchange.anywhere(doc[known], buckets), buckets, doc[known], place[known]),
         )
 
 

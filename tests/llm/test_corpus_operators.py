@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from corpus_rows import documents, no_documents, words
@@ -93,6 +94,23 @@ def test_repeated_passages_match_every_window(spark, docs, texts):
     assert substring_dedup.without_repeats(no_documents(spark)).count() == 0
 
 
+@pytest.mark.parametrize("entries", ["anchors", "windows", "segments"])
+def test_a_passage_of_many_documents_floods_no_bucket(entries):
+    """Entries of a made-up passage that 3,000 documents hold are spread over the buckets."""
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [f"{passage} own{i}" for i in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3000)), pa.array(texts), pa.array([[0, 1, 2, 20, 21, 30]] * 3000)], ["doc_id", "text", "places"])
+    if entries == "segments":
+        found = ngram_join._entries(iter([batch]), 64, 80)
+    else:
+        found = getattr(substring_dedup, f"_{entries}")(iter([batch]), 64, 50)
+    held = Counter()
+    for row in (r for part in found for r in part.to_pylist()):
+        held[row["bucket"]] += len(row["m_docs" if entries == "segments" else "known_docs"]) // 8
+    assert sum(held.values()) > 3000 * 5
+    assert max(held.values()) <= 2 * sum(held.values()) / 64 + 256
+
+
 @pytest.mark.parametrize("period", [p for p in substring_dedup.COVERS if p > 1])
 def test_cover_holds_every_distance(period):
     cover = substring_dedup.COVERS[period]
