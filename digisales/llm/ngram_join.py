@@ -76,11 +76,15 @@ def shingle_sets(texts: ta.Texts, width: int = SHINGLE_WORDS) -> tuple[np.ndarra
 
 
 def size_bands(largest: int, percent: int) -> np.ndarray:
-    """First size of each band: linked sets are in the same band or in neighbouring ones."""
+    """First size of each band: linked sets are in the same band or in neighbouring ones.
+
+    A band has the same edges whatever the largest size is, as linked sets may be entered by different tasks.
+    """
+    following = lambda first: max(first + 1, first * 100 // percent)
     firsts = [1]
     while firsts[-1] <= largest:
-        firsts.append(max(firsts[-1] + 1, firsts[-1] * 100 // percent))
-    return np.array([*firsts, firsts[-1] * 100 // percent + 1])
+        firsts.append(following(firsts[-1]))
+    return np.array([*firsts, following(firsts[-1])])
 
 
 def most_different(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:

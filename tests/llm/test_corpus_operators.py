@@ -75,6 +75,18 @@ def test_linked_sets_meet_without_their_most_common_segments():
     assert all(left[i] & left[i + 1] for i in linked)
 
 
+@pytest.mark.parametrize(("small", "large"), [(14, 16), (20, 24), (30, 36), (38, 44), (46, 52), (60, 70)])
+def test_linked_sets_meet_when_entered_apart(small, large):
+    """Pairs at the threshold on either side of a band's edge, each set in a block of its own."""
+    r = np.random.default_rng(small)
+    both = -(-80 * (small + large) // 180)
+    for _ in range(300):
+        tokens = r.integers(1, 2**48, small + large - both, dtype=np.uint64)
+        sets = np.sort(tokens[:small]), np.sort(tokens[small - both :])
+        a, b = (set(ngram_join.segment_keys(s, np.array([len(s)]), 80)[0].tolist()) for s in sets)
+        assert a & b
+
+
 def test_repeated_passages_match_every_window(spark, docs, texts):
     first = {}
     for d in sorted(texts):
