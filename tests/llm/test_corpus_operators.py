@@ -241,6 +241,14 @@ def test_main_text_of_held_out_layouts(spark):
     assert found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize(
+    "tag", ["<svg/>", '<svg class="a > b" />', "<svg-icon name=x></svg-icon>", "<button-group>", "<title-bar></title-bar>", "<svg><path/></svg>", "<svg a='/'>gone</svg>"]
+)
+def test_text_after_icons_and_custom_elements_stays(tag):
+    found = html_extraction.blocks(f"<p>Before.</p>{tag}<p>After.</p><svg>hidden</svg><p>Last.</p>")
+    assert [b.text for b in found] == ["Before.", "After.", "Last."]
+
+
 def test_fingerprints_estimate_likeness(spark, docs, texts):
     found = {r.doc_id: r for r in fingerprints.edited_fingerprints(docs).collect()}
     assert found.keys() == texts.keys()
