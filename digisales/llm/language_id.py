@@ -2,7 +2,7 @@
 
 Each language has a Bloom filter of the byte n-grams typical of it.  The
 filters lie across each other: slot s of the table holds bit s of every
-language's filter as one number, so two look-ups tell all languages that an
+language's filter, 64 languages to a number, so two look-ups tell all languages that an
 n-gram belongs to.  The language with the most n-grams of a text wins, after
 taking off the hits that its filter's fill would give by chance.
 """
@@ -64,37 +64,36 @@ class LanguageFilters:
 
     @classmethod
     def learned(cls, texts: dict[str, list[str]]) -> LanguageFilters:
-        """Filters for up to 64 languages from example texts of each."""
+        """Filters from example texts of each language."""
         languages = sorted(texts, key=lambda name: (-len(texts[name]), name))
-        if len(languages) > 64:
-            raise ValueError(f"{len(languages)} languages; the table has room for 64")
         seen = []
         for name in languages:
             parts = [grams(block)[0] for block in ta.blocks(pa.array(texts[name], pa.string()))]
             values, counts = np.unique(np.concatenate(parts), return_counts=True)
             seen.append((values, np.where(counts > 1, counts, 0) / max(counts.sum(), 1)))
         every = np.unique(np.concatenate([v for v, _ in seen])) if seen else np.zeros(0, np.uint32)
-        share = np.zeros((len(languages), len(every)))
+        most = np.zeros(len(every))
+        for values, part in seen:
+            at = np.searchsorted(every, values)
+            most[at] = np.maximum(most[at], part)
+        table = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), np.uint64)
         for i, (values, part) in enumerate(seen):
-            share[i, np.searchsorted(every, values)] = part
-        typical = (share > 0) & (share >= TYPICAL_SHARE * share.max(0, initial=0))
-        table = np.zeros(1 << SLOT_BITS, np.uint64)
-        for i in range(len(languages)):
-            for at in slots(every[typical[i]]):
-                table[at] |= np.uint64(1 << i)
-        fill = np.array([((table >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(languages))])
+            typical = (part > 0) & (part >= TYPICAL_SHARE * most[np.searchsorted(every, values)])
+            for at in slots(values[typical]):
+                table[i // 64, at] |= np.uint64(1 << i % 64)
+        fill = np.array([((table[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(languages))])
         return cls(languages, table, fill ** len(SPREADS))
 
     def predict(self, texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Best language's number and its share of the text's n-grams, for each text."""
         values, at = grams(texts)
         first, second = slots(values)
-        hits = self.table[first] & self.table[second]
+        hits = [numbers[first] & numbers[second] for numbers in self.table]
         edges = np.searchsorted(at, texts.offsets)
         total = np.maximum(np.diff(edges), 1)
         found = np.zeros((len(self.languages), len(texts)))
         for i, chance in enumerate(self.by_chance):
-            sums = np.r_[0, np.cumsum((hits >> np.uint64(i)) & np.uint64(1)).astype(np.int64)]
+            sums = np.r_[0, np.cumsum((hits[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).astype(np.int64)]
             found[i] = np.maximum((np.diff(sums[edges]) / total - chance) / (1 - chance), 0)
         return found.argmax(0), found.max(0)
 

@@ -207,6 +207,17 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.with_language(no_documents(spark), filters).count() == 0
 
 
+def test_more_languages_than_bits_of_a_number(spark):
+    # Made-up languages: each has its own syllables.
+    r = random.Random(6)
+    syllables = {f"l{i}": ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(3)] for i in range(130)}
+    text = lambda lang: " ".join("".join(r.choices(syllables[lang], k=3)) for _ in range(60))
+    table = spark.createDataFrame([(i, text(lang), lang) for i, lang in enumerate([*syllables] * 4)], "doc_id long, text string, lang string")
+    filters = language_id.learn_filters(table.filter("doc_id < 390"))
+    found = language_id.with_language(table, filters).filter("doc_id >= 390").collect()
+    assert {x.doc_id: x.lang_pred for x in found} == {390 + i: lang for i, lang in enumerate(syllables)}
+
+
 def test_quality_scores_of_held_out_texts(spark, docs):
     # Made-up labels: shouting is poor.
     r = random.Random(4)
