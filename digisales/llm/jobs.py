@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from digisales.llm import byte_bpe, fingerprints, html_extraction, language_id, mixing, ngram_join, quality_classifier
-from digisales.llm import quality_rules, sharding, substring_dedup
+from digisales.llm import quality_rules, sharding, substring_dedup, vector_join
 from digisales.session import fresh_location
 
 SHARDS = 24
@@ -100,3 +100,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality_classifier.with_score(documents, model)
     held_out = is_held_out(F.col("doc_id")).alias("held_out")
     return scored.select("doc_id", held_out, "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many near copies each embedding has among those of its label, and the group that they form."""
+    return vector_join.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
