@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from digisales.session import written
+from digisales.session import discard, written
 
 
 def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> Da
     connected and leaves a star around the smallest node of each after a
     number of rounds that grows with the logarithm of the component's size.
     Edges may repeat, run in either direction or join a node to itself; rows
-    with a null end are ignored.  Rounds are written to the checkpoint folder.
+    with a null end are ignored.  Rounds are written to the checkpoint folder, each in place of the last.
     """
     spark = edges.sparkSession
     own = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).na.drop()
@@ -33,7 +33,9 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> Da
         smaller = larger.join(smallest, "u").select(
             F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")
         )
-        pairs = written(smaller.select("e.*").filter("u != v").distinct(), "edges")
+        turned = written(smaller.select("e.*").filter("u != v").distinct(), "edges")
+        discard(pairs)
+        pairs = turned
         now = tuple(
             pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         )
