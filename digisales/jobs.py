@@ -1,10 +1,14 @@
 """Runnable jobs: one function per query, each taking ``(spark, data_dir)``.
 
-``data_dir`` is a folder holding the eleven input tables as Parquet
-(``<data_dir>/<table>.parquet``).  Every job returns a DataFrame; jobs that
-write tables (refreshes, staging tables, curated feeds, streams) write them
-under a new folder of the session's checkpoint directory and return what they
-wrote, read back.  The run date defaults to ``rules.DEFAULT_AS_OF``.
+``data_dir`` is a folder holding the input tables as Parquet
+(``<data_dir>/<table>.parquet``), or an ``Inputs`` object, for example one that
+names catalog tables.  A table that does not conform to its declared schema stops
+every job that reads it.  Every job returns a DataFrame.
+
+Jobs that write tables (refreshes, staging tables, curated feeds, streams) take a
+``store``, the database that they write to and that later runs go on with.  Without
+one they write to a new database in the session's checkpoint directory.  They
+return what they wrote, read back.  The run date defaults to ``rules.DEFAULT_AS_OF``.
 """
 
 from __future__ import annotations
@@ -23,19 +27,23 @@ from digisales.operators import policies as policy_ops
 from digisales.operators import submissions as submission_ops
 from digisales.plans import audits, dashboard, estimates, households, models
 from digisales.plans import mart as mart_plans
-from digisales.plans import refresh
+from digisales.plans import publish, refresh
 from digisales.plans import report as report_plans
 from digisales.plans.backfill import mart_history
 from digisales.rules import DEFAULT_AS_OF, MART_UPSELL, REPORT_UPSELL
-from digisales.session import fresh_location
+from digisales.session import checkpoint_root, fresh_location
 from digisales.sources.store import TableStore
-from digisales.sources.tables import Inputs
+from digisales.sources.tables import Inputs, register_inputs
 from digisales.streaming import feeds
 
+# Catalog databases of the scheduled dashboard run, where no others are given.
+INPUT_DATABASE = "sales_inputs"
+DASHBOARD_DATABASE = "digital_dashboard"
 
-def inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """The eleven input tables of ``data_dir``, read lazily."""
-    return Inputs(spark, data_dir)
+
+def inputs(spark: SparkSession, data_dir: str | Inputs) -> Inputs:
+    """The input tables of ``data_dir``, read lazily."""
+    return data_dir if isinstance(data_dir, Inputs) else Inputs(spark, data_dir)
 
 
 def new_store(spark: SparkSession, name: str) -> TableStore:
@@ -186,28 +194,25 @@ def new_customer_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("pol_num", "cli_num", "new_ind")
 
 
-def _staged(spark: SparkSession, data_dir: str, name: str, df_of) -> DataFrame:
-    store = new_store(spark, "staging")
-    store.replace(df_of(inputs(spark, data_dir)).select(*mart_plans.MART_STAGES[name]), name)
+def _staged(t: Inputs, store: TableStore | None, name: str) -> DataFrame:
+    store = store or new_store(t.spark, "staging")
+    store.replace(mart_plans.STAGE_PLANS[name](t).select(*mart_plans.MART_STAGES[name]), name)
     return store.read(name)
 
 
-def customer_agent_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart's agent-flag staging table, written and read back."""
-    return _staged(
-        spark, data_dir, "customer_agent_flag",
-        lambda t: customer_ops.customer_agent_flag(t.customers, t.agent_master),
-    )
+def customer_agent_flag(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The mart's agent-flag staging table, replaced and read back."""
+    return _staged(inputs(spark, data_dir), store, "customer_agent_flag")
 
 
-def owner_first_issue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first-issue staging table, written and read back."""
-    return _staged(spark, data_dir, "owner_first_issue", lambda t: customer_ops.owner_first_issue(t.policy_mart))
+def owner_first_issue(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The first-issue staging table, replaced and read back."""
+    return _staged(inputs(spark, data_dir), store, "owner_first_issue")
 
 
-def owner_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdings staging table, written and read back."""
-    return _staged(spark, data_dir, "owner_holdings", lambda t: customer_ops.owner_holdings(t.policy_mart))
+def owner_holdings(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The holdings staging table, replaced and read back."""
+    return _staged(inputs(spark, data_dir), store, "owner_holdings")
 
 
 # The two pipelines and their staging tables
@@ -246,30 +251,52 @@ def submission_upsell_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
 # Writing the mart
 
 
-def refresh_mart(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Full refresh into a new store (tables missing there are created on first write)."""
-    audits.require_conforming_inputs(spark, data_dir)
-    return refresh.refresh_mart(inputs(spark, data_dir), new_store(spark, "mart"), as_of)
+def refresh_mart(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Full refresh (tables missing in the store are created on their first write)."""
+    return refresh.refresh_mart(inputs(spark, data_dir), store or new_store(spark, "mart"), as_of)
+
+
+def create_mart_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    """First run or schema change: recreate the staging tables and the mart."""
+    return refresh.create_mart_tables(inputs(spark, data_dir), store or new_store(spark, "mart"), as_of)
+
+
+def resume_mart_refresh(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Go on with the store's interrupted refresh, or run a full one."""
+    return refresh.resume_mart_refresh(inputs(spark, data_dir), store or new_store(spark, "mart"), as_of)
 
 
-def create_mart_tables(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """First run: drop and recreate the staging tables and the mart."""
-    audits.require_conforming_inputs(spark, data_dir)
-    return refresh.create_mart_tables(inputs(spark, data_dir), new_store(spark, "mart"), as_of)
+def incremental_mart_refresh(
+    spark: SparkSession, data_dir: str, earlier: str | Inputs, store: TableStore, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Merge what changed since the ``earlier`` inputs into the store's mart."""
+    return refresh.incremental_mart_refresh(inputs(spark, earlier), inputs(spark, data_dir), store, as_of)
 
 
-def mart_history_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def publish_dashboard_tables(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
+    """Replace the mart and the submission report under fixed names; one summary row for each.
+
+    A folder of inputs is first named in the catalog and then read by those names.
+    """
+    t = data_dir if isinstance(data_dir, Inputs) else Inputs(spark, catalog=register_inputs(spark, data_dir, INPUT_DATABASE))
+    store = store or TableStore(spark, DASHBOARD_DATABASE, f"{checkpoint_root(spark)}/{DASHBOARD_DATABASE}")
+    return publish.publish_dashboard_tables(t, store, as_of)
+
+
+def mart_history_backfill(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
     """The mart as of every month end of the years before the run year."""
-    t = inputs(spark, data_dir)
-    store = new_store(spark, "history")
-    store.replace(mart_history(t, as_of), "mart_history")
+    store = store or new_store(spark, "history")
+    store.replace(mart_history(inputs(spark, data_dir), as_of), "mart_history")
     return store.read("mart_history")
 
 
-def submission_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_upsert(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The curated table of latest imports per order, after merging the feed."""
-    t = inputs(spark, data_dir)
-    return refresh.submission_upsert(t.submissions, new_store(spark, "curated"))
+    return refresh.submission_upsert(inputs(spark, data_dir).submissions, store or new_store(spark, "curated"))
 
 
 # Audits
@@ -277,12 +304,14 @@ def submission_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def input_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input table: row count and whether every declared column has its declared type."""
-    return audits.input_schema_check(spark, data_dir)
+    return audits.input_schema_check(inputs(spark, data_dir))
 
 
-def policy_validation_quarantine(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def policy_validation_quarantine(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
     """Writes clean and quarantined policies apart; returns the quarantined ones."""
-    store = new_store(spark, "validated")
+    store = store or new_store(spark, "validated")
     clean, quarantine = f"{store.location}/policies_clean", f"{store.location}/policies_quarantine"
     audits.write_validated_policies(inputs(spark, data_dir), as_of, clean, quarantine)
     return spark.read.parquet(quarantine).select("pol_num", "reasons")
@@ -480,29 +509,33 @@ def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.buyer_segments(inputs(spark, data_dir))
 
 
-# Streams
+# Streams: a store keeps their progress, so another run goes on where the last one stopped
 
 
-def streaming_import_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_import_counts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Imported rows per source and import date, from the feed read as a stream."""
-    return feeds.stream_import_counts(spark, data_dir, new_store(spark, "stream"))
+    return feeds.stream_import_counts(inputs(spark, data_dir), store or new_store(spark, "stream"))
 
 
-def streaming_late_imports(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_late_imports(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Rows imported over seven days after their transaction, per month, streamed."""
-    return feeds.stream_late_imports(spark, data_dir, new_store(spark, "stream"))
+    return feeds.stream_late_imports(inputs(spark, data_dir), store or new_store(spark, "stream"))
 
 
-def streaming_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_daily_orders(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Distinct orders per transaction date and source, streamed."""
-    return feeds.stream_daily_orders(spark, data_dir, new_store(spark, "stream"))
+    return feeds.stream_daily_orders(inputs(spark, data_dir), store or new_store(spark, "stream"))
 
 
-def streaming_upsell_pairs(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def streaming_upsell_pairs(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
     """Sale and follow-on pairs from policies and links read as streams."""
-    return feeds.stream_upsell_pairs(spark, data_dir, new_store(spark, "stream"), as_of)
+    return feeds.stream_upsell_pairs(inputs(spark, data_dir), store or new_store(spark, "stream"), as_of)
 
 
-def streaming_sale_valuation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def streaming_sale_valuation(
+    spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, store: TableStore | None = None
+) -> DataFrame:
     """Mart sale rows valued as their submissions arrive on the feed."""
-    return feeds.stream_sale_valuation(spark, data_dir, new_store(spark, "stream"), as_of)
+    return feeds.stream_sale_valuation(inputs(spark, data_dir), store or new_store(spark, "stream"), as_of)

@@ -1,29 +1,32 @@
 """Writing the mart: full refresh, first-run creation, resume and incremental merge.
 
-A full refresh writes five staging tables (valued sales, agent flag, first
-issue dates, holdings, follow-on candidates) and then the 36-column mart from
-what was written.  Each run's start and every finished step are recorded in a
-refresh log kept beside the tables, with the run date and a fingerprint of the
-input files, so that:
-
-* a rerun after an interrupted refresh leaves the same rows (every write
-  replaces all rows of its table);
-* ``resume_mart_refresh`` finishes an interrupted run: it rewrites only the
-  staging tables that run had not finished, and builds the mart only from
-  staging tables written by that run, never from an older run's leftovers;
+A full refresh writes five staging tables (valued sales, agent flag, first issue
+dates, holdings, follow-on candidates) and then the 36-column mart from what was
+written, each to a new version folder.  One commit makes all six current together,
+so a run that stops anywhere leaves the old mart readable beside its own staging
+tables.  Finished steps are recorded in a log kept beside the tables, with the run
+date and a fingerprint of the input files:
+
+* ``resume_mart_refresh`` goes on with an interrupted run: it keeps the staging
+  versions that this run had finished and writes the others, so no staging rows of
+  two runs are mixed;
 * ``incremental_mart_refresh`` recomputes only the owners whose rows changed
   and merges them into the existing mart.  Every mart row belongs to one owner
   and depends only on that owner's policies, links, submissions, customer row
   and datamart rows (plus the lookup tables), so the merge equals a full
-  refresh; a change to a lookup table, or a run date in another year than the
-  stored mart's, falls back to a full refresh.
+  refresh.  It falls back to a full refresh where the stored mart was not built
+  from the earlier inputs, a lookup table changed, or the run date is in another year.
+
+Staging tables are bucketed by owner, so the last joins read them without a shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +45,11 @@ from digisales.sources.tables import Inputs
 
 MART_TABLE = "digital_sales_mart"
 LOG_FOLDER = "_refresh_log"
-MART_STEP = "mart"
-# Logged before a run's first write: from then on no earlier run's staging tables can be trusted.
-START_STEP = "started"
 
 # Lookup tables: a change may move any owner's rows.
 LOOKUP_TABLES = ("margin_history", "plan_map", "location_map", "agents", "agent_scorecard")
 
-_LOG_SCHEMA = "run_id string, as_of date, fingerprint string, step string, finished_at timestamp"
+_LOG_SCHEMA = "run_id string, as_of date, fingerprint string, step string, version string, finished_at timestamp"
 
 
 def input_fingerprint(t: Inputs) -> str:
@@ -66,143 +66,111 @@ def _log_path(store: TableStore) -> str:
     return f"{store.location}/{LOG_FOLDER}"
 
 
-def _log_step(store: TableStore, run_id: str, as_of: _dt.date, fingerprint: str, step: str) -> None:
-    row = [(run_id, as_of, fingerprint, step, _dt.datetime.now())]
-    store.spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _log_path(store)
-    )
-
-
 def refresh_log(store: TableStore) -> DataFrame:
-    """Every finished step of every refresh run in this store."""
+    """Every finished step of every refresh run in this store, with the version that it wrote."""
     if not committed(store.spark, _log_path(store)):
         return store.spark.createDataFrame([], _LOG_SCHEMA)
     return store.spark.read.schema(_LOG_SCHEMA).parquet(_log_path(store))
 
 
-def _write(store: TableStore, df: DataFrame, name: str, create: bool) -> None:
-    if create or not store.exists(name):
-        store.create_table_as(df, name)
-    else:
-        store.insert_overwrite(df, name)
-
-
-def _run_steps(
-    t: Inputs,
-    store: TableStore,
-    as_of: _dt.date,
-    run_id: str,
-    fingerprint: str,
-    done: set[str],
-    create: bool,
-) -> DataFrame:
-    frames = mart_stage_frames(t, as_of)
-    if START_STEP not in done:
-        _log_step(store, run_id, as_of, fingerprint, START_STEP)
-    for name, df in frames.items():
-        if name in done:
-            continue
-        _write(store, df, name, create)
-        _log_step(store, run_id, as_of, fingerprint, name)
-    stages = {name: store.read(name) for name in MART_STAGES}
-    mart = assemble_from_stages(stages, t.customers)
-    _write(store, mart, MART_TABLE, create)
-    _log_step(store, run_id, as_of, fingerprint, MART_STEP)
-    return store.read(MART_TABLE)
+def _staged(store: TableStore, df: DataFrame, name: str, create: bool) -> dict:
+    """Write one staging table or the mart to a new version; it keeps its columns unless created anew."""
+    rows = df if create or not store.exists(name) else store.conformed(df, name)
+    owner = next((c for c in MART_STAGES.get(name, ()) if c in ("cli_num", "po_num")), None)
+    return store.stage(rows, name, bucket_by=owner)
 
 
-def refresh_mart(t: Inputs, store: TableStore, as_of=None, create: bool = False) -> DataFrame:
-    """Replace the five staging tables, then the mart built from them.
+def staged_mart(
+    t: Inputs, store: TableStore, as_of=None, create: bool = False, run_id: str | None = None, done: dict[str, dict] | None = None
+) -> tuple[dict[str, dict], dict[str, str]]:
+    """New versions of the staging tables and the mart, none current yet, and the facts to commit them with.
 
-    With ``create`` every table is dropped and recreated from its query (first
-    run or schema change); otherwise existing tables keep their definition and
-    get all rows replaced.  Returns the mart table.
+    ``done`` holds versions that the run ``run_id`` has already written.
     """
     as_of = as_date(as_of)
-    run_id = uuid.uuid4().hex[:12]
-    return _run_steps(t, store, as_of, run_id, input_fingerprint(t), set(), create)
+    facts = {"run_id": run_id or uuid.uuid4().hex[:12], "as_of": as_of.isoformat(), "fingerprint": input_fingerprint(t)}
+    versions = dict(done or {})
+    for name, df in mart_stage_frames(t, as_of).items():
+        if name not in versions:
+            versions[name] = _staged(store, df, name, create)
+            step = (facts["run_id"], as_of, facts["fingerprint"], name, json.dumps(versions[name]), _dt.datetime.now())
+            store.spark.createDataFrame([step], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(store))
+    stages = {name: store.read_version(name, versions[name]) for name in MART_STAGES}
+    versions[MART_TABLE] = _staged(store, assemble_from_stages(stages, t.customers), MART_TABLE, create)
+    return versions, facts
+
+
+def refresh_mart(t: Inputs, store: TableStore, as_of=None, create: bool = False) -> DataFrame:
+    """Replace the five staging tables and the mart built from them, all at once.
+
+    With ``create`` every table takes the columns of its query (first run or schema
+    change); otherwise existing tables keep their definition and get all rows
+    replaced.  Returns the mart table.
+    """
+    versions, facts = staged_mart(t, store, as_of, create)
+    store.commit(versions, **facts)
+    return store.read(MART_TABLE)
 
 
 def create_mart_tables(t: Inputs, store: TableStore, as_of=None) -> DataFrame:
-    """Drop and recreate the staging tables and the mart from the same queries."""
+    """Recreate the staging tables and the mart from the same queries."""
     return refresh_mart(t, store, as_of, create=True)
 
 
-def unfinished_run(store: TableStore) -> tuple[str, _dt.date, str, set[str]] | None:
-    """The latest run without a finished mart step: (run_id, as_of, fingerprint, done steps)."""
+def unfinished_run(store: TableStore) -> tuple[str, _dt.date, str, dict[str, dict]] | None:
+    """The latest run if its mart was never committed: (run_id, as_of, fingerprint, finished versions)."""
     log = refresh_log(store)
-    runs = log.groupBy("run_id", "as_of", "fingerprint").agg(
-        F.max("finished_at").alias("last"),
-        F.collect_set("step").alias("steps"),
-    )
-    latest = runs.orderBy(F.col("last").desc()).limit(1).collect()
-    if not latest or MART_STEP in latest[0]["steps"]:
+    latest = log.orderBy(F.desc("finished_at")).first()
+    if latest is None or latest.run_id == store.facts(MART_TABLE).get("run_id"):
         return None
-    r = latest[0]
-    return r["run_id"], r["as_of"], r["fingerprint"], set(r["steps"])
-
-
-def stored_mart_date(store: TableStore) -> _dt.date | None:
-    """The run date of the stored mart, or None when no finished run is logged."""
-    finished = refresh_log(store).where(F.col("step") == MART_STEP)
-    return finished.agg(F.max_by("as_of", "finished_at")).first()[0]
+    steps = log.where(F.col("run_id") == latest.run_id).collect()
+    return latest.run_id, latest.as_of, latest.fingerprint, {r.step: json.loads(r.version) for r in steps}
 
 
 def resume_mart_refresh(t: Inputs, store: TableStore, as_of=None) -> DataFrame:
     """Finish an interrupted refresh, or run a full one when none is pending.
 
-    Staging tables the interrupted run finished are kept; the others (which may
-    still hold an older run's rows) are rewritten before the mart is built.  If
-    the run date or the input files differ from the interrupted run's, its
-    staging tables are not reused and a fresh full refresh runs instead.
+    Staging versions that the interrupted run finished are kept and the others written
+    before the mart is built.  If the run date or the input files differ from the
+    interrupted run's, nothing of it is reused and a full refresh runs instead.
     """
-    as_of = as_date(as_of)
-    fingerprint = input_fingerprint(t)
     pending = unfinished_run(store)
-    if pending is None:
+    if pending is None or pending[1:3] != (as_date(as_of), input_fingerprint(t)):
         return refresh_mart(t, store, as_of)
-    run_id, run_as_of, run_fingerprint, done = pending
-    if run_as_of != as_of or run_fingerprint != fingerprint:
-        return refresh_mart(t, store, as_of)
-    return _run_steps(t, store, as_of, run_id, fingerprint, done, create=False)
+    versions, facts = staged_mart(t, store, as_of, run_id=pending[0], done=pending[3])
+    store.commit(versions, **facts)
+    return store.read(MART_TABLE)
+
+
+def changed_rows(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
+    """Distinct ``keys`` of rows that one version of a table has more often than the other.
+
+    Columns are matched by name.  Only the keys and a hash of each row are shuffled, once.
+    """
+    names = [F.col(c) for c in sorted(new.columns)]
 
+    def counted(df: DataFrame, n: int) -> DataFrame:
+        row = F.xxhash64(*names, *[c.isNull() for c in names])
+        return df.select(*keys, row.alias("_row"), F.lit(n).alias("_n"))
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows present in one version of a table but not the other (repeats counted)."""
-    return new.exceptAll(old).unionByName(old.exceptAll(new))
+    both = counted(new, 1).unionByName(counted(old, -1))
+    changed = both.groupBy(*keys, "_row").agg(F.sum("_n").alias("_n")).where("_n != 0")
+    return changed.select(*keys).distinct()
 
 
 def affected_owners(old: Inputs, new: Inputs) -> DataFrame:
     """Distinct ``cli_num`` of owners whose mart rows may differ between the versions."""
-    pols = [
-        changed_rows(old.policies, new.policies).select("pol_num"),
-        changed_rows(old.submissions, new.submissions).select("pol_num"),
-    ]
-    link_changes = changed_rows(old.policy_links, new.policy_links)
-    pols.append(link_changes.select("pol_num"))
-    changed_pols = pols[0].unionByName(pols[1]).unionByName(pols[2]).where(
-        F.col("pol_num").isNotNull()
-    ).distinct()
+    changed = lambda name, *keys: changed_rows(old.table(name), new.table(name), *keys)
+    links = changed("policy_links", "pol_num", "cli_num")
+    policies = reduce(DataFrame.unionByName, [changed("policies", "pol_num"), changed("submissions", "pol_num"), links.select("pol_num")])
     all_links = old.policy_links.unionByName(new.policy_links).select("pol_num", "cli_num")
-    via_policy = all_links.join(changed_pols, "pol_num", "left_semi").select("cli_num")
-
-    ids = changed_rows(old.agent_master, new.agent_master).select("id_num").where(
-        F.col("id_num").isNotNull()
-    )
+    via_policy = all_links.join(policies.where("pol_num is not null").distinct(), "pol_num", "left_semi").select("cli_num")
+    ids = changed("agent_master", "id_num").where("id_num is not null")
     all_customers = old.customers.unionByName(new.customers).select("cli_num", "id_num")
     via_agent = all_customers.join(ids, "id_num", "left_semi").select("cli_num")
-
-    owners = (
-        via_policy.unionByName(link_changes.select("cli_num"))
-        .unionByName(changed_rows(old.customers, new.customers).select("cli_num"))
-        .unionByName(
-            changed_rows(old.policy_mart, new.policy_mart).select(F.col("po_num").alias("cli_num"))
-        )
-        .unionByName(via_agent)
-        .where(F.col("cli_num").isNotNull())
-        .distinct()
-    )
-    return owners
+    via_datamart = changed("policy_mart", "po_num").withColumnRenamed("po_num", "cli_num")
+    owners = [via_policy, via_agent, via_datamart, links.select("cli_num"), changed("customers", "cli_num")]
+    return reduce(DataFrame.unionByName, owners).where("cli_num is not null").distinct()
 
 
 def restrict_to_owners(t: Inputs, owners: DataFrame) -> Inputs:
@@ -221,42 +189,40 @@ def restrict_to_owners(t: Inputs, owners: DataFrame) -> Inputs:
 
 
 def lookups_changed(old: Inputs, new: Inputs) -> bool:
-    """Whether any lookup table differs between the versions (small tables, exact)."""
-    for name in LOOKUP_TABLES:
-        if not changed_rows(old.table(name), new.table(name)).isEmpty():
-            return True
-    return False
+    """Whether any lookup table differs between the versions."""
+    key = {"margin_history": "plan_code", "plan_map": "plan_code", "location_map": "loc_cd"}
+    return any(not changed_rows(old.table(n), new.table(n), key.get(n, "agt_code")).isEmpty() for n in LOOKUP_TABLES)
 
 
-def incremental_mart_refresh(
-    old: Inputs, new: Inputs, store: TableStore, as_of=None
-) -> DataFrame:
+def incremental_mart_refresh(old: Inputs, new: Inputs, store: TableStore, as_of=None) -> DataFrame:
     """Bring the stored mart (built from ``old``) up to date with ``new``.
 
     Only owners touched by a changed policy, link, submission, customer, agent
     record or datamart row are recomputed; their old rows are replaced by the
-    new ones and all other rows are kept.  The merged table is written as a new
-    version and swapped in.  A changed lookup table triggers a full refresh, and
-    so does a run date in another year, because sales of every owner then enter
-    or leave the mart's window of years.
+    new ones and all other rows are kept.  The merged mart becomes current at once; the
+    staging tables stay as the last full refresh left them.  A full refresh runs where
+    the stored mart does not come from ``old``, where a lookup table changed, and for a
+    run date in another year, because sales of every owner then enter or leave the
+    mart's window of years.
     """
     as_of = as_date(as_of)
-    stored = stored_mart_date(store) if store.exists(MART_TABLE) else None
-    if stored is None or stored.year != as_of.year or lookups_changed(old, new):
+    facts = store.facts(MART_TABLE)
+    built = facts.get("fingerprint") == input_fingerprint(old) and facts["as_of"][:4] == str(as_of.year)
+    if not built or lookups_changed(old, new):
         return refresh_mart(new, store, as_of)
     checkpoint_root(new.spark)
     owners = affected_owners(old, new).checkpoint()
     fresh = digital_sales_mart(restrict_to_owners(new, owners), as_of)
-    current = store.read(MART_TABLE)
-    kept = current.join(owners, "cli_num", "left_anti").select(*MART_COLUMNS)
-    merged = kept.unionByName(fresh.select(*MART_COLUMNS))
-    store.publish(merged, MART_TABLE)
-    _log_step(store, uuid.uuid4().hex[:12], as_of, input_fingerprint(new), MART_STEP)
+    kept = store.read(MART_TABLE).join(owners, "cli_num", "left_anti")
+    merged = kept.select(*MART_COLUMNS).unionByName(fresh.select(*MART_COLUMNS))
+    store.publish(merged, MART_TABLE, run_id=uuid.uuid4().hex[:12], as_of=as_of.isoformat(), fingerprint=input_fingerprint(new))
     return store.read(MART_TABLE)
 
 
 SUBMISSION_COLUMNS = tuple(f.name for f in INPUT_SCHEMAS["submissions"].fields)
 CURATED_SUBMISSIONS = "submissions_curated"
+# The curated table's parts by order id; a batch rewrites those that its orders fall in.
+ORDER_PART, ORDER_PARTS = "order_part", 64
 
 
 def latest_per_order(rows: DataFrame) -> DataFrame:
@@ -277,12 +243,20 @@ def latest_per_order(rows: DataFrame) -> DataFrame:
 
 
 def submission_upsert(batch: DataFrame, store: TableStore) -> DataFrame:
-    """Merge a feed batch into the curated table of latest imports per order."""
-    incoming = batch.select(*SUBMISSION_COLUMNS)
+    """Merge a feed batch into the curated table of latest imports per order.
+
+    Orders are spread over ``ORDER_PARTS`` partitions by a hash of their id.  Only the
+    partitions of the batch's orders are read and rewritten.
+    """
+    part = F.pmod(F.xxhash64("shopee_order_id"), F.lit(ORDER_PARTS)).cast("int")
+    incoming = batch.select(*SUBMISSION_COLUMNS).where("shopee_order_id is not null")
     if store.exists(CURATED_SUBMISSIONS):
-        incoming = store.read(CURATED_SUBMISSIONS).select(*SUBMISSION_COLUMNS).unionByName(incoming)
-    store.publish(latest_per_order(incoming), CURATED_SUBMISSIONS)
-    return store.read(CURATED_SUBMISSIONS)
+        touched = [r[0] for r in incoming.select(part).distinct().collect()]
+        stored = store.read(CURATED_SUBMISSIONS).where(F.col(ORDER_PART).isin(touched))
+        incoming = stored.select(*SUBMISSION_COLUMNS).unionByName(incoming)
+    latest = latest_per_order(incoming).withColumn(ORDER_PART, part)
+    store.overwrite_partitions(latest.repartition(ORDER_PART), CURATED_SUBMISSIONS, ORDER_PART)
+    return store.read(CURATED_SUBMISSIONS).select(*SUBMISSION_COLUMNS)
 
 
 # The curated table stated as SQL (DuckDB), with the same choice among rows

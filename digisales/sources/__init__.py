@@ -1,5 +1,5 @@
 """Reading the inputs and writing staged tables."""
 
-from digisales.sources.tables import Inputs, read_table
+from digisales.sources.tables import Inputs
 
-__all__ = ["Inputs", "read_table"]
+__all__ = ["Inputs"]

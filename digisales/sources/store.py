@@ -1,26 +1,34 @@
 """Named tables kept as Parquet folders under one shared location.
 
-A ``TableStore`` is a database whose tables are external Parquet tables at
-``<location>/<table>``: the files outlive the session's catalog, and a new
-session re-registers them from the same folders.  Two write paths mirror how a
-warehouse job treats its tables:
-
-* ``create_table_as`` drops and recreates a table from a query (first run or a
-  schema change), so the stored columns are whatever the query produces;
-* ``insert_overwrite`` replaces all rows of an existing table, matching the
-  query's columns to the table's by position, as ``INSERT OVERWRITE`` does.
-
-A table can also be pointed at a new folder (``publish``), which swaps a whole
-new version in at once so readers never see a half-replaced table.
+A ``TableStore`` is a database whose tables live in version folders.  A write
+goes to a new folder that nobody reads yet (``stage``); ``commit`` then makes any
+number of staged versions current together, by one small manifest file beside the
+tables.  A run that stops before its commit changes nothing, however many tables
+it had written, and a later session finds the current versions in the newest
+manifest.  The catalog entries ``<database>.<table>`` follow each commit, so SQL
+and dashboards read the tables under fixed names.
+
+Two write paths mirror how a warehouse job treats its tables:
+
+* ``create_table_as`` takes the columns of the query (first run or a schema change);
+* ``insert_overwrite`` replaces all rows of an existing table, matching the query's
+  columns to the table's by position, as ``INSERT OVERWRITE`` does.
+
+Tables can be bucketed by a column, which lets later joins on it read them without
+a shuffle.  ``overwrite_partitions`` is for large tables that change in few places:
+it rewrites only the partitions that have new rows.  Old version folders stay for
+whoever still reads them; remove them by the storage's own retention rules.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -31,11 +39,15 @@ def _check_name(name: str) -> str:
     return name
 
 
+def _file(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path for it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file(spark, path)
     return bool(fs.exists(p))
 
 
@@ -59,65 +71,90 @@ class TableStore:
         self.spark = spark
         self.database = _check_name(database)
         self.location = location.rstrip("/")
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}/_db'"
-        )
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}/_db'")
 
     def qualified(self, name: str) -> str:
         return f"{self.database}.{_check_name(name)}"
 
-    def path(self, name: str) -> str:
-        return f"{self.location}/{_check_name(name)}"
+    # The manifest: which version of each table is current, and what is known about it.
+
+    def _manifests(self) -> list[str]:
+        fs, folder = _file(self.spark, f"{self.location}/_manifests")
+        if not fs.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted((n for n in names if n.endswith(".json")), reverse=True)
+
+    def manifest(self) -> dict[str, dict]:
+        """Each table's current version: ``folder``, ``schema``, ``buckets`` and ``facts``."""
+        for name in self._manifests():
+            fs, path = _file(self.spark, f"{self.location}/_manifests/{name}")
+            stream = fs.open(path)
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            try:
+                return json.loads(text)
+            except json.JSONDecodeError:
+                # Its writer stopped midway, so it never took effect.
+                continue
+        return {}
+
+    def commit(self, versions: dict[str, dict], **facts) -> None:
+        """Make staged versions current, all together; ``facts`` (plain JSON values) are kept with each of them.
+
+        Two commits at the same time cannot both take the next number: the later one fails.
+        """
+        tables = self.manifest() | {_check_name(n): v | {"facts": facts} for n, v in versions.items()}
+        last = self._manifests()[:1]
+        number = int(last[0].removesuffix(".json")) + 1 if last else 1
+        fs, path = _file(self.spark, f"{self.location}/_manifests/{number:010d}.json")
+        stream = fs.create(path, False)
+        stream.write(bytearray(json.dumps(tables).encode()))
+        stream.close()
+        for name, version in versions.items():
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._staged_name(name, version)}")
+            self._attach(name, tables[name])
+
+    def facts(self, name: str) -> dict:
+        """What the commit of a table's current version recorded."""
+        return self.manifest().get(name, {}).get("facts", {})
+
+    # Writing
+
+    def stage(self, df: DataFrame, name: str, bucket_by: str | None = None) -> dict:
+        """Write ``df`` to a new version folder of ``name``, which ``commit`` can make current.
+
+        With ``bucket_by``, rows go to one bucket for each shuffle partition by that column.
+        """
+        version = {"folder": f"_versions/{_check_name(name)}/{uuid.uuid4().hex[:12]}", "buckets": None, "schema": df.schema.json()}
+        path = f"{self.location}/{version['folder']}"
+        if not bucket_by:
+            df.write.parquet(path)
+            return version
+        count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        version["buckets"] = [bucket_by, count]
+        # Rebalancing splits a bucket that one busy value fills, where a plain repartition would not.
+        rows = df.hint("rebalance", count, bucket_by)
+        table = self._staged_name(name, version)
+        rows.write.bucketBy(count, bucket_by).sortBy(bucket_by).option("path", path).format("parquet").saveAsTable(table)
+        self.spark.sql(f"DROP TABLE {table}")
+        return version
 
-    def exists(self, name: str) -> bool:
-        """Registered in the catalog, or left on storage by an earlier session."""
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            return True
-        path = self.current_path(name)
-        if committed(self.spark, path):
-            self.attach(name, path)
-            return True
-        return False
-
-    def current_path(self, name: str) -> str:
-        """The folder that holds the table: its newest published version, or its own folder."""
-        pointers = f"{self.location}/_current/{_check_name(name)}"
-        if not path_exists(self.spark, pointers):
-            return self.path(name)
-        newest = self.spark.read.schema("number long, version string").json(pointers).orderBy(F.desc("number")).first()
-        return f"{self.location}/{newest.version}" if newest and newest.version else self.path(name)
-
-    def _point_to(self, name: str, version: str | None) -> None:
-        """Record which version folder is the table from now on; none means its own folder."""
-        pointers = f"{self.location}/_current/{_check_name(name)}"
-        if version is None and not path_exists(self.spark, pointers):
-            return
-        schema = "number long, version string"
-        last = self.spark.read.schema(schema).json(pointers).count() if path_exists(self.spark, pointers) else 0
-        row = self.spark.createDataFrame([(last + 1, version)], schema)
-        row.coalesce(1).write.mode("append").json(pointers)
-
-    def attach(self, name: str, path: str) -> None:
-        """Register (or re-register) a table over an existing Parquet folder."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{path}'")
+    def conformed(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` with the names and types of the stored table's columns, matched by position."""
+        stored = self._schema(self._current(name))
+        if len(stored) != len(df.columns):
+            raise ValueError(f"{self.qualified(name)} has {len(stored)} columns, the new rows have {len(df.columns)}")
+        renamed = df.toDF(*[f"_{i}" for i in range(len(stored))])
+        return renamed.select(*[F.col(f"_{i}").cast(f.dataType).alias(f.name) for i, f in enumerate(stored)])
 
     def create_table_as(self, df: DataFrame, name: str) -> None:
-        """Drop the table and recreate it from ``df`` (columns and types as produced)."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        (
-            df.write.mode("overwrite")
-            .format("parquet")
-            .option("path", self.path(name))
-            .saveAsTable(self.qualified(name))
-        )
-        self._point_to(name, None)
+        """Create or recreate the table from ``df`` (columns and types as produced)."""
+        self.publish(df, name)
 
     def insert_overwrite(self, df: DataFrame, name: str) -> None:
         """Replace every row of an existing table; columns match by position."""
-        if not self.exists(name):
-            raise LookupError(f"table {self.qualified(name)} does not exist; create it first")
-        df.write.insertInto(self.qualified(name), overwrite=True)
+        self.publish(self.conformed(df, name), name)
 
     def replace(self, df: DataFrame, name: str) -> None:
         """Replace the rows of ``name``, creating the table on its first write."""
@@ -126,22 +163,63 @@ class TableStore:
         else:
             self.create_table_as(df, name)
 
-    def publish(self, df: DataFrame, name: str) -> str:
-        """Write ``df`` to a new version folder, then point the table at it.
+    def publish(self, df: DataFrame, name: str, **facts) -> None:
+        """Write ``df`` as a new version of one table and make it current."""
+        self.commit({name: self.stage(df, name)}, **facts)
 
-        Readers of the table see the old rows until the new version is fully
-        written, then all of the new ones.  A pointer stored beside the tables
-        names the version, so a later session finds it.  Returns its folder.
+    def overwrite_partitions(self, df: DataFrame, name: str, by: str) -> None:
+        """Replace only the partitions of ``by`` that ``df`` has rows for.
+
+        The table keeps one folder, so ``df`` may be computed from it.  Each partition is
+        swapped once all new rows are written.
         """
-        folder = f"_versions/{_check_name(name)}/{uuid.uuid4().hex[:12]}"
-        version = f"{self.location}/{folder}"
-        df.write.mode("errorifexists").parquet(version)
-        self._point_to(name, folder)
-        self.attach(name, version)
+        path = f"{self.location}/partitioned/{_check_name(name)}"
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+        version = {"folder": f"partitioned/{name}", "buckets": None, "schema": df.schema.json(), "by": by}
+        if self.exists(name):
+            self._attach(name, version)
+        else:
+            self.commit({name: version})
+
+    # Reading
+
+    def exists(self, name: str) -> bool:
+        return name in self.manifest()
+
+    def _current(self, name: str) -> dict:
+        version = self.manifest().get(name)
+        if version is None:
+            raise LookupError(f"table {self.qualified(name)} does not exist")
         return version
 
+    def _schema(self, version: dict) -> StructType:
+        return StructType.fromJson(json.loads(version["schema"]))
+
+    def _staged_name(self, name: str, version: dict) -> str:
+        return self.qualified(f"{name}__{version['folder'].rpartition('/')[2]}")
+
+    def _attach(self, name: str, version: dict, table: str | None = None) -> str:
+        """Point a catalog entry at a version's folder."""
+        table, path = table or self.qualified(name), f"{self.location}/{version['folder']}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self._schema(version))
+        column, count = version["buckets"] or (None, 0)
+        layout = f"CLUSTERED BY ({column}) SORTED BY ({column}) INTO {count} BUCKETS" if column else ""
+        layout = f"PARTITIONED BY ({version['by']})" if version.get("by") else layout
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION '{path}'")
+        if version.get("by"):
+            self.spark.sql(f"MSCK REPAIR TABLE {table}")
+        return table
+
+    def read_version(self, name: str, version: dict) -> DataFrame:
+        """The rows of a staged version, current or not."""
+        if version["buckets"]:
+            return self.spark.table(self._attach(name, version, self._staged_name(name, version)))
+        return self.spark.read.schema(self._schema(version)).parquet(f"{self.location}/{version['folder']}")
+
     def read(self, name: str) -> DataFrame:
-        if not self.exists(name):
-            raise LookupError(f"table {self.qualified(name)} does not exist")
-        self.spark.catalog.refreshTable(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+        """The table's current rows; a later commit does not change what this DataFrame reads."""
+        version = self._current(name)
+        if version["buckets"]:
+            return self.spark.table(self._attach(name, version))
+        return self.read_version(name, version)

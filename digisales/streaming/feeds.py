@@ -32,6 +32,7 @@ from digisales.operators.policies import (
     owner_links,
     policy_owners,
 )
+from digisales.operators.upsell import DEFAULT_BUCKET_DAYS
 from digisales.rules import (
     DIGITAL_PLANS,
     EXCLUDED_STATUSES,
@@ -55,17 +56,20 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+def read_stream(t: Inputs, name: str, max_files: int | None = None) -> DataFrame:
     """An input table read as a stream of the files that land in it.
 
     A table stored as a folder is watched as that folder; a table stored as a
     single file is watched through its parent folder, filtered to that name.
     """
-    path = table_path(data_dir, name)
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    reader = t.spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if _is_dir(spark, path):
+    if name in t.catalog:
+        return reader.table(t.catalog[name]).select(*INPUT_SCHEMAS[name].fieldNames())
+    path = table_path(t.data_dir, name)
+    reader = reader.schema(INPUT_SCHEMAS[name])
+    if _is_dir(t.spark, path):
         return reader.parquet(path)
     parent, base = os.path.split(path)
     return reader.option("pathGlobFilter", base).parquet(parent)
@@ -143,63 +147,71 @@ def daily_orders(submissions: DataFrame) -> DataFrame:
     )
 
 
-def stream_import_counts(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    subs = read_stream(spark, data_dir, "submissions")
+def stream_import_counts(t: Inputs, store: TableStore) -> DataFrame:
+    subs = read_stream(t, "submissions")
     run_available(
         _complete_to_table(import_counts(subs), store, "import_counts", f"{store.location}/_ck/import_counts")
     )
     return store.read("import_counts")
 
 
-def stream_late_imports(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    subs = read_stream(spark, data_dir, "submissions")
+def stream_late_imports(t: Inputs, store: TableStore) -> DataFrame:
+    subs = read_stream(t, "submissions")
     run_available(
         _complete_to_table(late_imports(subs), store, "late_imports", f"{store.location}/_ck/late_imports")
     )
     return store.read("late_imports")
 
 
-def stream_daily_orders(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    subs = read_stream(spark, data_dir, "submissions")
+def stream_daily_orders(t: Inputs, store: TableStore) -> DataFrame:
+    subs = read_stream(t, "submissions")
     run_available(
         _complete_to_table(daily_orders(subs), store, "daily_orders", f"{store.location}/_ck/daily_orders")
     )
     return store.read("daily_orders")
 
 
-def _owned_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _owned_stream(t: Inputs) -> DataFrame:
     """Policies joined to their active owner links, both arriving as streams."""
-    pol = read_stream(spark, data_dir, "policies").where(
+    pol = read_stream(t, "policies").where(
         F.col("pol_stat_cd").isNotNull() & ~F.col("pol_stat_cd").isin(*EXCLUDED_STATUSES)
     )
-    links = owner_links(read_stream(spark, data_dir, "policy_links"), active_only=True)
+    links = owner_links(read_stream(t, "policy_links"), active_only=True)
     return pol.join(links, "pol_num", "inner").select(
         "cli_num", "pol_num", "plan_code_base", issue_date(F.col("pol_iss_dt")).alias("issue_date")
     )
 
 
-def upsell_pair_stream(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
+def upsell_pair_stream(t: Inputs, as_of) -> DataFrame:
     """Sale and follow-on pairs from streams of policies and links.
 
     Both sides are stream-stream joins with state kept for every key, so a
     follow-on that arrives before or long after its sale still meets it; the
-    final de-duplication emits each pair once.
+    final de-duplication emits each pair once.  Follow-ons are keyed on owner and
+    ``DEFAULT_BUCKET_DAYS`` of issue dates, and a sale waits in each of these that its
+    window reaches, so the state of a busy owner is spread over many keys.
     """
     start = year_start(as_of, REPORT_YEARS_BACK)
-    sales = _owned_stream(spark, data_dir).where(
+    bucket = lambda date, days: F.floor((F.unix_date(date) + days) / DEFAULT_BUCKET_DAYS)
+    sales = _owned_stream(t).where(
         F.col("plan_code_base").isin(*DIGITAL_PLANS) & (F.col("issue_date") >= F.lit(start))
     )
-    cands = _owned_stream(spark, data_dir).where(
+    reached = F.sequence(bucket("issue_date", UPSELL_MIN_DAYS), bucket("issue_date", UPSELL_MAX_DAYS))
+    sales = sales.withColumn("_bucket", F.explode(reached))
+    cands = _owned_stream(t).where(
         F.col("plan_code_base").isNotNull() & ~F.col("plan_code_base").isin(*DIGITAL_PLANS)
     ).select(
         F.col("cli_num").alias("_c_cli"),
         F.col("pol_num").alias("cc_upsell"),
         F.col("issue_date").alias("_c_date"),
+        bucket("issue_date", 0).alias("_c_bucket"),
     )
     gap = F.datediff(F.col("_c_date"), F.col("issue_date"))
     pairs = sales.join(
         cands,
-        (F.col("cli_num") == F.col("_c_cli")) & gap.between(UPSELL_MIN_DAYS, UPSELL_MAX_DAYS),
+        (F.col("cli_num") == F.col("_c_cli"))
+        & (F.col("_bucket") == F.col("_c_bucket"))
+        & gap.between(UPSELL_MIN_DAYS, UPSELL_MAX_DAYS),
         "inner",
     )
     return pairs.select(
@@ -207,14 +219,14 @@ def upsell_pair_stream(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
     ).dropDuplicates(["cli_num", "pol_num", "cc_upsell"])
 
 
-def stream_upsell_pairs(spark: SparkSession, data_dir: str, store: TableStore, as_of) -> DataFrame:
+def stream_upsell_pairs(t: Inputs, store: TableStore, as_of) -> DataFrame:
     out = f"{store.location}/upsell_pairs"
     run_available(
         _append_to_folder(
-            upsell_pair_stream(spark, data_dir, as_of), out, f"{store.location}/_ck/upsell_pairs", "upsell_pairs"
+            upsell_pair_stream(t, as_of), out, f"{store.location}/_ck/upsell_pairs", "upsell_pairs"
         )
     )
-    return spark.read.parquet(out)
+    return t.spark.read.parquet(out)
 
 
 def valued_sale_basis(t: Inputs, as_of) -> DataFrame:
@@ -273,21 +285,42 @@ def value_submissions(submissions: DataFrame, basis: DataFrame) -> DataFrame:
     ).select(*MART_SALES_COLUMNS)
 
 
-def stream_sale_valuation(
-    spark: SparkSession, data_dir: str, store: TableStore, as_of, t: Inputs | None = None
-) -> DataFrame:
+def still_waiting(submissions: DataFrame, basis: DataFrame, t: Inputs, as_of) -> DataFrame:
+    """Submissions whose policy or owner is not known yet, so that they cannot be valued.
+
+    A known policy that is no sale of the mart (another plan, or issued too early) never will be one.
+    """
+    sales = digital_prefix_plans(issued_since(t.policies, as_of, MART_YEARS_BACK)).select("pol_num")
+    others = t.policies.select("pol_num").join(sales, "pol_num", "left_anti")
+    unmatched = submissions.where("pol_num is not null").join(basis.select("pol_num"), "pol_num", "left_anti")
+    return unmatched.join(others, "pol_num", "left_anti").select(*submissions.columns)
+
+
+def stream_sale_valuation(t: Inputs, store: TableStore, as_of) -> DataFrame:
     """Value submissions as they arrive; returns the distinct valued sale rows.
 
     The policy side is written once as a table before the stream starts, so
-    each micro-batch joins against stored rows instead of recomputing it.
+    each micro-batch joins against stored rows instead of recomputing it.  A submission
+    that comes before its policy waits in a table and is tried again with each later
+    batch and at the end of each run.  A batch that is repeated after a stop adds rows
+    that are already there, which the result shows once.
     """
-    t = t or Inputs(spark, data_dir)
     store.replace(valued_sale_basis(t, as_of), "sale_basis")
     basis = store.read("sale_basis")
     out = f"{store.location}/valued_sales"
-    valued = value_submissions(read_stream(spark, data_dir, "submissions"), basis)
-    run_available(_append_to_folder(valued, out, f"{store.location}/_ck/valued_sales", "valued_sales"))
-    return spark.read.parquet(out).distinct()
+
+    def value_arrivals(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch
+        if store.exists("waiting_submissions"):
+            arrived = batch.unionByName(store.read("waiting_submissions"))
+        value_submissions(arrived, basis).write.mode("append").parquet(out)
+        store.publish(still_waiting(arrived, basis, t, as_of), "waiting_submissions")
+
+    feed = read_stream(t, "submissions")
+    query = feed.writeStream.queryName("valued_sales").option("checkpointLocation", f"{store.location}/_ck/valued_sales")
+    run_available(query.foreachBatch(value_arrivals).trigger(availableNow=True).start())
+    value_arrivals(t.spark.createDataFrame([], feed.schema), -1)
+    return t.spark.read.parquet(out).distinct()
 
 
 # The same results stated as SQL (DuckDB) of what each stream holds once the whole table has arrived.

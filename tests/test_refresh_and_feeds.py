@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from digisales import jobs
 from digisales.plans import mart as mart_plans
-from digisales.plans import refresh
-from digisales.sources.tables import Inputs
+from digisales.plans import publish, refresh
+from digisales.sources.store import TableStore
+from digisales.sources.tables import Inputs, InputSchemaError, register_inputs
 from digisales.streaming import feeds
 
 AS_OF = _dt.date(2026, 6, 30)
@@ -56,34 +57,66 @@ def test_incremental_refresh_after_new_year_drops_the_oldest_year(spark, sf0001)
     merged = refresh.incremental_mart_refresh(t, t, store, _dt.date(2026, 1, 1))
     assert merged.count() != before
     assert merged.where(F.year("pol_iss_dt") < 2026 - mart_plans.MART_YEARS_BACK).isEmpty()
-    assert refresh.stored_mart_date(store) == _dt.date(2026, 1, 1)
+    assert store.facts(refresh.MART_TABLE)["as_of"] == "2026-01-01"
 
 
-def test_resume_trusts_no_run_before_the_last_one_that_started(spark, sf0001, monkeypatch):
-    """Run A stops after two steps, run B during its first write: resuming rewrites every step."""
-    t = Inputs(spark, sf0001)
-    store = jobs.new_store(spark, "test_two_stops")
-    write, writes = refresh._write, []
+class Stopped(Exception):
+    pass
+
+
+def stop_before(monkeypatch, writes: int | None) -> list[str]:
+    """Make refreshes fail before their n-th further write; returns the names written."""
+    stage, names = TableStore.stage, []
+
+    def counted(store, df, name, bucket_by=None):
+        if len(names) == writes:
+            raise Stopped
+        names.append(name)
+        return stage(store, df, name, bucket_by)
 
-    def stop_after(n):
-        def writer(store, df, name, create):
-            if len(writes) == n:
-                raise RuntimeError("stopped")
-            writes.append(name)
-            write(store, df, name, create)
+    monkeypatch.setattr(TableStore, "stage", counted)
+    return names
+
+
+def test_refresh_stopped_in_its_last_write_leaves_the_old_mart(spark, sf0001, monkeypatch):
+    new = Inputs(spark, sf0001)
+    old = new.replace(submissions=new.submissions.where("batch_trxn_dt < date'2026-03-01'"))
+    store = jobs.new_store(spark, "test_stopped")
+    before = refresh.create_mart_tables(old, store, AS_OF).collect()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before(patch, len(mart_plans.MART_STAGES))
+        refresh.refresh_mart(new, store, AS_OF)
+    assert sorted(store.read(refresh.MART_TABLE).collect(), key=str) == sorted(before, key=str)
+    assert spark.table(store.qualified(refresh.MART_TABLE)).count() == len(before)
+    merged = refresh.incremental_mart_refresh(old, new, store, AS_OF)
+    assert _same(merged, mart_plans.digital_sales_mart(new, AS_OF))
 
-        writes.clear()
-        monkeypatch.setattr(refresh, "_write", writer)
 
-    for finished in (2, 0):
-        stop_after(finished)
-        with pytest.raises(RuntimeError, match="stopped"):
+def test_resume_writes_only_what_the_last_run_had_not_finished(spark, sf0001, monkeypatch):
+    t = Inputs(spark, sf0001)
+    store = jobs.new_store(spark, "test_two_stops")
+    for finished in (3, 2):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_before(patch, finished)
             refresh.refresh_mart(t, store, AS_OF)
-    assert refresh.unfinished_run(store)[3] == {refresh.START_STEP}
-    stop_after(None)
+    stages = list(mart_plans.MART_STAGES)
+    assert list(refresh.unfinished_run(store)[3]) == stages[:2]
+    written = stop_before(monkeypatch, None)
     resumed = refresh.resume_mart_refresh(t, store, AS_OF)
-    assert writes == [*mart_plans.MART_STAGES, refresh.MART_TABLE]
+    assert written == [*stages[2:], refresh.MART_TABLE]
     assert _same(resumed, mart_plans.digital_sales_mart(t, AS_OF))
+    assert refresh.unfinished_run(store) is None
+
+
+def test_only_touched_owners_are_recomputed(spark, sf0001):
+    """One policy gets another premium; the datamart comes with its columns in another order."""
+    new = Inputs(spark, sf0001)
+    owner_links = new.policy_links.where("link_typ = 'O'")
+    pol = new.policies.join(owner_links, "pol_num", "left_semi").agg(F.min("pol_num")).first()[0]
+    changed = new.policies.withColumn("mode_prem", F.when(F.col("pol_num") == pol, F.lit(7)).otherwise(F.col("mode_prem")).cast("decimal(18,2)"))
+    old = new.replace(policies=changed, policy_mart=new.policy_mart.select(*reversed(new.policy_mart.columns)))
+    owners = {r.cli_num for r in refresh.affected_owners(old, new).collect()}
+    assert owners == {r.cli_num for r in new.policy_links.where(F.col("pol_num") == pol).collect()}
 
 
 def test_fingerprint_sees_an_input_overwritten_in_place(spark, sf0001, tmp_path):
@@ -114,12 +147,12 @@ def test_submission_upsert_is_order_free_and_idempotent(spark, sf0001):
 
 def test_stream_restart_neither_loses_nor_repeats(spark, sf0001):
     store = jobs.new_store(spark, "test_stream")
-    first = feeds.stream_import_counts(spark, sf0001, store).collect()
-    again = feeds.stream_import_counts(spark, sf0001, store).collect()
+    first = feeds.stream_import_counts(Inputs(spark, sf0001), store).collect()
+    again = feeds.stream_import_counts(Inputs(spark, sf0001), store).collect()
     assert sorted(first) == sorted(again)
-    out = feeds.stream_upsell_pairs(spark, sf0001, store, AS_OF)
+    out = feeds.stream_upsell_pairs(Inputs(spark, sf0001), store, AS_OF)
     n = out.count()
-    assert feeds.stream_upsell_pairs(spark, sf0001, store, AS_OF).count() == n
+    assert feeds.stream_upsell_pairs(Inputs(spark, sf0001), store, AS_OF).count() == n
     assert out.select("cli_num", "pol_num", "cc_upsell").distinct().count() == n
 
 
@@ -128,3 +161,49 @@ def test_streamed_valuation_matches_mart_sales(spark, sf0001):
     streamed = jobs.streaming_sale_valuation(spark, sf0001)
     batch = mart_plans.mart_sales(t, AS_OF).where(F.col("source").isNotNull())
     assert _same(streamed, batch)
+
+
+def test_submission_before_its_policy_is_valued_once_the_policy_is_there(spark, sf0001):
+    t = Inputs(spark, sf0001)
+    expected = mart_plans.mart_sales(t, AS_OF).where(F.col("source").isNotNull())
+    late = [r.pol_num for r in expected.select("pol_num").distinct().orderBy("pol_num").limit(5).collect()]
+    store = jobs.new_store(spark, "test_early")
+    early = feeds.stream_sale_valuation(t.replace(policies=t.policies.where(~F.col("pol_num").isin(late))), store, AS_OF)
+    assert _same(early, expected.where(~F.col("pol_num").isin(late)))
+    assert _same(feeds.stream_sale_valuation(t, store, AS_OF), expected)
+
+
+def test_scheduled_run_from_catalog_tables_replaces_the_last_one(spark, sf0001):
+    t = Inputs(spark, catalog=register_inputs(spark, sf0001, "test_inputs"))
+    store = jobs.new_store(spark, "test_dashboard")
+    for as_of in (AS_OF, _dt.date(2025, 3, 1)):
+        summary = {r.table_name: r for r in publish.publish_dashboard_tables(t, store, as_of).collect()}
+        mart, report = (spark.table(store.qualified(n)) for n in ("digital_sales_mart", "submission_upsell_report"))
+        assert _same(mart, mart_plans.digital_sales_mart(Inputs(spark, sf0001), as_of))
+        assert {n: r.run_date for n, r in summary.items()} == dict.fromkeys(["digital_sales_mart", "submission_upsell_report"], as_of)
+        assert summary["submission_upsell_report"].policies == report.select("pol_num").distinct().count() > 0
+
+
+def test_nonconforming_table_stops_the_jobs_that_read_it(spark, sf0001):
+    spark.sql("CREATE DATABASE IF NOT EXISTS test_bad_inputs")
+    spark.sql("DROP TABLE IF EXISTS test_bad_inputs.policies")
+    spark.sql("CREATE TABLE test_bad_inputs.policies (pol_num string, mode_prem double) USING parquet")
+    t = Inputs(spark, sf0001, catalog={"policies": "test_bad_inputs.policies"})
+    for job in (jobs.monthly_digital_sales, jobs.refresh_mart, jobs.submission_upsell_report):
+        with pytest.raises(InputSchemaError, match="mode_prem"):
+            job(spark, t)
+    assert jobs.customer_profile(spark, t).count() > 0
+
+
+def test_last_mart_joins_read_the_staging_tables_without_a_shuffle(spark, sf0001):
+    store = jobs.new_store(spark, "test_buckets")
+    t = Inputs(spark, sf0001)
+    refresh.create_mart_tables(t, store, AS_OF)
+    # Keep Spark from broadcasting these small tables, as it would not broadcast large ones.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales, held = (store.read(n) for n in ("mart_sales", "owner_holdings"))
+        plan = sales.join(held, sales["cli_num"] == held["po_num"], "left")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
