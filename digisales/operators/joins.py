@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from digisales.sources.store import file_version
+
 # Lookup tables at or under this many rows are broadcast; above it the join is
 # left to Spark's size estimate, adaptive execution and a shuffle.
 LOOKUP_BROADCAST_ROWS = 1_000_000
 
 
 # Row counts of lookup tables already checked in this process, by the plan's
-# semantic hash and the files it reads, so each stored table is counted once.
+# semantic hash and the files it reads with their lengths and times of change,
+# so each stored table is counted once until it is overwritten.
 _checked_rows: dict[tuple, int] = {}
 
 
@@ -23,7 +26,7 @@ def lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     ``max_rows`` no hint is given, so Spark falls back to its own estimate and,
     beyond the broadcast threshold, to a shuffled join.
     """
-    files = tuple(sorted(df.inputFiles()))
+    files = tuple(f"{f} {file_version(df.sparkSession, f)}" for f in sorted(df.inputFiles()))
     key = (df.semanticHash(), files) if files else None
     rows = _checked_rows.get(key) if key else None
     if rows is None:

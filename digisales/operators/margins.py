@@ -50,18 +50,8 @@ def whole_months_between(later: F.Column, earlier: F.Column) -> F.Column:
     return F.floor(F.months_between(F.to_date(later), earlier))
 
 
-def effective_rate_rows(
-    keys: DataFrame, history: DataFrame, plan_col: str, date_col: str
-) -> DataFrame:
-    """Rate rows in effect 0-2 whole months before each (plan, issue date) key."""
-    rates = lookup(history).select(
-        F.col("plan_code").alias("_r_plan"),
-        "effective_date",
-        *MARGIN_COLUMNS,
-    )
-    months = whole_months_between(keys[date_col], rates["effective_date"])
-    cond = (keys[plan_col] == rates["_r_plan"]) & months.between(0, 2)
-    return keys.join(rates, cond, "inner").drop("_r_plan")
+# A rate row is in effect for policies issued up to this many whole months later.
+EFFECTIVE_MONTHS = 2
 
 
 def margin_by_effective_date(
@@ -70,46 +60,40 @@ def margin_by_effective_date(
     plan_map: DataFrame,
     plan_col: str = "plan_code_base",
     ts_col: str = "pol_iss_dt",
-    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``effective_date`` and the seven margins in effect at issue.
 
-    One row per input row and matching rate row; every match counts, none wins.
-    A row with no match keeps one row with ``effective_date`` NULL.  Each margin
-    falls back on its own to the plan default.
+    One row per input row and rate row that took effect zero to two whole months
+    before; every match counts, none wins.  A row with no match keeps one row with
+    ``effective_date`` NULL.  Each margin falls back on its own to the plan default.
 
-    The range test only depends on the plan and the issue date, so it runs on
-    the distinct (plan, date) pairs, which are bounded by plans x calendar days
-    however large the book grows; the result joins back on an equality key.
-    ``key_source`` may supply those pairs (same column names) from a cheaper
-    plan than ``df``; any superset of ``df``'s pairs gives the same result.
+    Each rate row is entered for the few calendar months in which it can be in effect.
+    So the range test is left to rows that agree in plan and month, and the rate table,
+    once checked to be small, is broadcast: the policies are not shuffled.
     """
-    keys = (
-        (df if key_source is None else key_source).select(F.col(plan_col).alias("_k_plan"), F.to_date(ts_col).alias("_k_date"))
-        .where(F.col("_k_plan").isNotNull() & F.col("_k_date").isNotNull())
-        .distinct()
-    )
-    matches = effective_rate_rows(keys, history, "_k_plan", "_k_date").select(
-        "_k_plan",
-        "_k_date",
+    issued = F.trunc("effective_date", "month")
+    months = F.sequence(issued, F.add_months(issued, EFFECTIVE_MONTHS + 1), F.expr("INTERVAL 1 MONTH"))
+    rates = lookup(history).select(
+        F.col("plan_code").alias("_r_plan"),
+        F.explode(months).alias("_r_month"),
         "effective_date",
         *[F.col(m).alias(f"_h_{m}") for m in MARGIN_COLUMNS],
     )
     defaults = lookup(plan_map).select(
         F.col("plan_code").alias("_d_plan"), *[F.col(m).alias(f"_d_{m}") for m in MARGIN_COLUMNS]
     )
-    keyed = df.withColumn("_k_date_l", F.to_date(ts_col))
-    joined = keyed.join(
-        matches,
-        (keyed[plan_col] == matches["_k_plan"]) & (keyed["_k_date_l"] == matches["_k_date"]),
-        "left",
-    ).join(defaults, F.col(plan_col) == F.col("_d_plan"), "left")
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
+    since = whole_months_between(df[ts_col], rates["effective_date"])
+    in_effect = (
+        (df[plan_col] == rates["_r_plan"])
+        & (F.trunc(F.to_date(df[ts_col]), "month") == rates["_r_month"])
+        & since.between(0, EFFECTIVE_MONTHS)
+    )
+    joined = df.join(rates, in_effect, "left").join(defaults, df[plan_col] == defaults["_d_plan"], "left")
+    return joined.select(
+        *[df[c] for c in df.columns],
         "effective_date",
         *[F.coalesce(F.col(f"_h_{m}"), F.col(f"_d_{m}")).alias(m) for m in MARGIN_COLUMNS],
     )
-    return out
 
 
 def product_group(df: DataFrame, plan_map: DataFrame, plan_col: str = "plan_code_base") -> DataFrame:

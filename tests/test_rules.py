@@ -7,6 +7,7 @@ import datetime as _dt
 from decimal import Decimal
 
 from fixtures import inputs, margins, money, ts
+from digisales.operators.margins import margin_by_effective_date
 from digisales.plans import mart as mart_plans
 from digisales.plans import report as report_plans
 
@@ -165,3 +166,25 @@ def test_margin_rate_missing_leaves_sale_value_empty_but_follow_on_zero(spark):
     assert rows[0]["NBV"] is None
     assert rows[0]["CC_Upsell"] == "U1" and rows[0]["NBV_Upsell"] == 0
     assert rows[0]["CC_ProductGroup"] is None
+
+
+def test_margins_in_effect_at_month_ends_and_within_a_quarter(spark):
+    """A rate counts from its date until the day before it is three whole months old."""
+    t = inputs(
+        spark,
+        margin_history=[_history("FDB01", "a", day) for day in (_dt.date(2025, 11, 30), _dt.date(2026, 1, 1), _dt.date(2026, 2, 15))],
+        policies=[_policy(str(d), iss=ts(d.year, d.month, d.day)) for d in (
+            _dt.date(2025, 12, 31), _dt.date(2026, 2, 14), _dt.date(2026, 2, 15), _dt.date(2026, 2, 28), _dt.date(2026, 3, 31),
+            _dt.date(2026, 4, 1), _dt.date(2026, 5, 14), _dt.date(2026, 5, 15),
+        )],
+    )
+    df = margin_by_effective_date(t.policies, t.margin_history, t.plan_map)
+    found = {}
+    for r in df.collect():
+        found.setdefault(r.pol_num, set()).add(str(r.effective_date))
+    old, new, mid = "2025-11-30", "2026-01-01", "2026-02-15"
+    assert found == {
+        "2025-12-31": {old}, "2026-02-14": {old, new}, "2026-02-15": {old, new, mid}, "2026-02-28": {new, mid},
+        "2026-03-31": {new, mid}, "2026-04-01": {mid}, "2026-05-14": {mid}, "2026-05-15": {"None"},
+    }
+    assert "Exchange hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
