@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,21 @@ from digisales.sources.store import file_version
 LOOKUP_BROADCAST_ROWS = 1_000_000
 
 
-# Row counts of lookup tables already checked in this process, by the plan's
-# semantic hash and the files it reads with their lengths and times of change,
-# so each stored table is counted once until it is overwritten.
-_checked_rows: dict[tuple, int] = {}
+# What was already counted in this process, by purpose, the plan's semantic hash and the
+# files it reads with their lengths and times of change, so each stored table is
+# counted once until it is overwritten.
+_counted: dict[tuple, object] = {}
+
+
+def remembered(df: DataFrame, purpose: str, count: Callable[[DataFrame], object]) -> object:
+    """``count(df)``, run once for the same plan over the same files."""
+    files = tuple(f"{f} {file_version(df.sparkSession, f)}" for f in sorted(df.inputFiles()))
+    if not files:
+        return count(df)
+    key = (purpose, df.semanticHash(), files)
+    if key not in _counted:
+        _counted[key] = count(df)
+    return _counted[key]
 
 
 def lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
@@ -26,14 +39,7 @@ def lookup(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
     ``max_rows`` no hint is given, so Spark falls back to its own estimate and,
     beyond the broadcast threshold, to a shuffled join.
     """
-    files = tuple(f"{f} {file_version(df.sparkSession, f)}" for f in sorted(df.inputFiles()))
-    key = (df.semanticHash(), files) if files else None
-    rows = _checked_rows.get(key) if key else None
-    if rows is None:
-        rows = df.count()
-        if key:
-            _checked_rows[key] = rows
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if remembered(df, "rows", DataFrame.count) <= max_rows else df
 
 
 def prefixed(df: DataFrame, prefix: str, keep: tuple[str, ...] = ()) -> DataFrame:

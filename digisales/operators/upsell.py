@@ -10,9 +10,8 @@ compared against every one of its own policies.  Here it is split three ways:
 * Candidates are keyed by (owner, day bucket) and each anchor is copied only to
   the few buckets its window can reach, so an owner's candidates spread over
   many join keys and only buckets within the window meet.
-* The join key keeps adaptive execution's skew splitting effective: the large
-  candidate side is the streamed side of an inner join, which Spark may split,
-  while the small anchor side is replicated.
+* The candidates of an owner known to be busy (see ``operators.busy``) are further dealt
+  to several parts of each bucket, and that owner's anchors are copied to all of them.
 
 The matched (owner, sale date, candidate) rows then join back to the sales on an
 exact equality key, which keeps left-join semantics (one NULL row for a sale
@@ -21,9 +20,10 @@ with no follow-on) without row identifiers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from digisales.operators.busy import all_parts, own_part
 from digisales.rules import UPSELL_MAX_DAYS, UPSELL_MIN_DAYS
 
 # Width of the day buckets that split an owner's candidates.
@@ -47,6 +47,7 @@ def forward_window_matches(
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     until: str | None = None,
     carry: tuple[str, ...] = (),
+    busy: list[str] | None = None,
 ) -> DataFrame:
     """Inner range join: candidates dated ``min_days``-``max_days`` after an anchor.
 
@@ -55,7 +56,7 @@ def forward_window_matches(
     payload columns, whose names must not clash with the anchor's.  With
     ``until``, an anchor date column bounding the candidates from above, it
     is carried through as ``_w_until``; ``carry`` names further anchor columns
-    to keep.
+    to keep.  ``busy`` lists keys whose candidates are too many for one task.
     """
     a = anchors.select(
         F.col(key).alias("_w_key"),
@@ -71,6 +72,10 @@ def forward_window_matches(
     c = candidates.where(F.col(key).isNotNull() & F.col(candidate_date).isNotNull())
     c = c.withColumn("_w_bucket", F.floor(_day_number(F.col(candidate_date)) / bucket_days))
 
+    if busy:
+        c = c.withColumn("_w_part", own_part(F.col(key), busy, c))
+        a = a.withColumn("_w_part", all_parts(F.col("_w_key"), busy))
+
     gap = F.datediff(c[candidate_date], a["_w_anchor"])
     cond = (
         (c[key] == a["_w_key"])
@@ -79,7 +84,9 @@ def forward_window_matches(
     )
     if until:
         cond = cond & (c[candidate_date] <= a["_w_until"])
-    return c.join(a, cond, "inner").drop("_w_bucket", "_w_key")
+    if busy:
+        cond = cond & (c["_w_part"] == a["_w_part"])
+    return c.join(a, cond, "inner").drop("_w_bucket", "_w_key", "_w_part")
 
 
 def attach_follow_ons(
@@ -96,6 +103,7 @@ def attach_follow_ons(
     bucket_days: int = DEFAULT_BUCKET_DAYS,
     until: str | None = None,
     anchors: DataFrame | None = None,
+    busy: list[str] | None = None,
 ) -> DataFrame:
     """Pair each sale with every candidate of its owner issued 1-180 days later.
 
@@ -127,6 +135,7 @@ def attach_follow_ons(
         max_days=max_days,
         bucket_days=bucket_days,
         until="_s_until" if until else None,
+        busy=busy,
     ).withColumnRenamed("_w_anchor", "_s_date")
     cond = (sales[owner_col] == matches[candidate_owner]) & (
         sales[sale_date] == matches["_s_date"]
@@ -141,6 +150,7 @@ def upsell_pairs(
     candidates: DataFrame,
     *,
     bucket_days: int = DEFAULT_BUCKET_DAYS,
+    busy: list[str] | None = None,
 ) -> DataFrame:
     """Distinct (owner, sale, follow-on) with the gap in days.
 
@@ -162,6 +172,7 @@ def upsell_pairs(
         candidate_date="cc_issue_date",
         bucket_days=bucket_days,
         carry=("pol_num",),
+        busy=busy,
     )
     return paired.select(
         F.col("cc_cli_num").alias("cli_num"),
@@ -169,3 +180,21 @@ def upsell_pairs(
         "cc_upsell",
         F.datediff("cc_issue_date", "_w_anchor").cast("int").alias("gap_days"),
     ).distinct()
+
+
+def owner_days(sales: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per owner and issue date: ``sales`` and ``follow_ons`` (distinct policies), and the days between.
+
+    ``next_follow_on`` is the owner's first date after this one with a candidate, and
+    ``last_sale`` the last one before it with a sale.  There is at most one row per owner
+    and calendar day, so counts over follow-ons need no row for each pair of policies.
+    """
+    pairs = [df.select("cli_num", "issue_date", F.lit(i).alias("_side"), "pol_num") for i, df in enumerate((sales, candidates))]
+    of = lambda i: F.count_distinct(F.when(F.col("_side") == i, F.col("pol_num")))
+    days = pairs[0].unionByName(pairs[1]).where("issue_date is not null").groupBy("cli_num", "issue_date")
+    days = days.agg(of(0).alias("sales"), of(1).alias("follow_ons"))
+    before = Window.partitionBy("cli_num").orderBy("issue_date").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("cli_num").orderBy(F.desc("issue_date")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("last_sale", F.max(F.when(F.col("sales") > 0, F.col("issue_date"))).over(before)).withColumn(
+        "next_follow_on", F.min(F.when(F.col("follow_ons") > 0, F.col("issue_date"))).over(after)
+    )

@@ -15,6 +15,7 @@ from digisales.functions.calendar import issue_date, month_start
 from digisales.functions.premium import annual_premium, upsell_ape
 from digisales.functions.segments import vip_tier
 from digisales.operators.agents import agent_hierarchy, agent_tier_at_issue
+from digisales.operators.busy import busy_owners
 from digisales.operators.customers import owner_first_issue
 from digisales.operators.margins import product_group
 from digisales.operators.policies import (
@@ -23,9 +24,9 @@ from digisales.operators.policies import (
     owner_links,
     report_digital_sales,
 )
-from digisales.operators.upsell import forward_window_matches, upsell_pairs
+from digisales.operators.upsell import forward_window_matches, owner_days, upsell_pairs
 from digisales.plans.report import report_sales
-from digisales.rules import HELD_STATUSES, REPORT_YEARS_BACK
+from digisales.rules import HELD_STATUSES, REPORT_YEARS_BACK, UPSELL_MAX_DAYS
 from digisales.sources.tables import Inputs
 
 SUM_MONEY = "decimal(28,2)"
@@ -173,12 +174,20 @@ def new_buyer_share_by_month(t: Inputs, as_of) -> DataFrame:
 
 def follow_on_pairs(t: Inputs, as_of) -> DataFrame:
     """Distinct (cli_num, pol_num, cc_upsell, gap_days) of sales and follow-ons."""
-    return upsell_pairs(sale_owner_pairs(t, as_of), candidate_owner_pairs(t))
+    return upsell_pairs(sale_owner_pairs(t, as_of), candidate_owner_pairs(t), busy=busy_owners(t.policy_links))
+
+
+def followed_sales(t: Inputs, as_of) -> DataFrame:
+    """Distinct ``pol_num`` of digital sales followed by a candidate of the same owner within the window."""
+    sales = sale_owner_pairs(t, as_of)
+    days = owner_days(sales, candidate_owner_pairs(t)).where("sales > 0")
+    followed = days.where(F.datediff("next_follow_on", "issue_date") <= UPSELL_MAX_DAYS)
+    return sales.join(followed, ["cli_num", "issue_date"], "left_semi").select("pol_num").distinct()
 
 
 def upsell_conversion_by_month(t: Inputs, as_of) -> DataFrame:
     sales = sale_owner_pairs(t, as_of)
-    converted = follow_on_pairs(t, as_of).select(F.col("pol_num").alias("_c_pol")).distinct()
+    converted = followed_sales(t, as_of).withColumnRenamed("pol_num", "_c_pol")
     per_sale = sales.select("pol_num", month_start(F.col("issue_date")).alias("month")).distinct()
     flagged = per_sale.join(converted, per_sale["pol_num"] == converted["_c_pol"], "left")
     agg = flagged.groupBy("month").agg(
@@ -189,11 +198,17 @@ def upsell_conversion_by_month(t: Inputs, as_of) -> DataFrame:
 
 
 def days_to_upsell_histogram(t: Inputs, as_of, width: int = 30, buckets: int = 6) -> DataFrame:
-    pairs = follow_on_pairs(t, as_of)
-    start = ((F.ceil(F.col("gap_days") / width) - 1) * width + 1).cast("int")
-    counts = pairs.groupBy(start.alias("bucket_start")).agg(F.count(F.lit(1)).alias("pairs"))
-    spark = pairs.sparkSession
-    frame = spark.range(buckets).select(
+    """Sale and follow-on pairs by days between them, counted from each owner's sales and follow-ons a day."""
+    days = owner_days(sale_owner_pairs(t, as_of), candidate_owner_pairs(t))
+    later = days.where("follow_ons > 0").select(F.col("cli_num").alias("l_cli"), F.col("issue_date").alias("l_date"), "follow_ons")
+    pairs = forward_window_matches(
+        days.where("sales > 0").withColumnRenamed("cli_num", "l_cli"),
+        later, key="l_cli", anchor_date="issue_date", candidate_date="l_date", carry=("sales",),
+    )
+    gap = F.datediff("l_date", "_w_anchor")
+    start = ((F.ceil(gap / width) - 1) * width + 1).cast("int")
+    counts = pairs.groupBy(start.alias("bucket_start")).agg(F.sum(F.col("sales") * F.col("follow_ons")).alias("pairs"))
+    frame = t.spark.range(buckets).select(
         (F.col("id") * width + 1).cast("int").alias("bucket_start"),
         ((F.col("id") + 1) * width).cast("int").alias("bucket_end"),
     )
@@ -204,7 +219,10 @@ def days_to_upsell_histogram(t: Inputs, as_of, width: int = 30, buckets: int = 6
 
 
 def upsell_ape_by_product_group(t: Inputs, as_of) -> DataFrame:
-    follow = follow_on_pairs(t, as_of).select(F.col("cc_upsell").alias("pol_num")).distinct()
+    candidates = candidate_owner_pairs(t)
+    days = owner_days(sale_owner_pairs(t, as_of), candidates).where("follow_ons > 0")
+    after_sale = days.where(F.datediff("issue_date", "last_sale") <= UPSELL_MAX_DAYS)
+    follow = candidates.join(after_sale, ["cli_num", "issue_date"], "left_semi").select("pol_num").distinct()
     pol = t.policies.select("pol_num", "plan_code_base", "mode_prem", "pmt_mode")
     df = product_group(pol.join(follow, "pol_num", "left_semi"), t.plan_map)
     return df.groupBy(F.col("nbv_factor_group").alias("product_group")).agg(
@@ -556,11 +574,12 @@ def agent_follow_on_rate(t: Inputs, as_of) -> DataFrame:
     same owner within 180 days, and the share.
 
     Sales are counted once per policy however many owners or follow-ons they
-    have; an agent NULL on the policy is its own row.
+    have; an agent NULL on the policy is its own row.  Sales without an active owner
+    cannot be followed and are left out.
     """
     sales = digital_sales(t, as_of).select("pol_num", "agt_code")
     owned = sale_owner_pairs(t, as_of).select("pol_num").distinct()
-    converted = follow_on_pairs(t, as_of).select(F.col("pol_num").alias("_c_pol")).distinct()
+    converted = followed_sales(t, as_of).withColumnRenamed("pol_num", "_c_pol")
     per_sale = sales.join(owned, "pol_num", "left_semi")
     flagged = per_sale.join(converted, per_sale["pol_num"] == converted["_c_pol"], "left")
     agg = flagged.groupBy("agt_code").agg(

@@ -96,7 +96,7 @@ def staged_mart(
             step = (facts["run_id"], as_of, facts["fingerprint"], name, json.dumps(versions[name]), _dt.datetime.now())
             store.spark.createDataFrame([step], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(store))
     stages = {name: store.read_version(name, versions[name]) for name in MART_STAGES}
-    versions[MART_TABLE] = _staged(store, assemble_from_stages(stages, t.customers), MART_TABLE, create)
+    versions[MART_TABLE] = _staged(store, assemble_from_stages(stages, t), MART_TABLE, create)
     return versions, facts
 
 

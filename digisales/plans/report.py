@@ -22,6 +22,7 @@ from digisales.functions.calendar import issue_date
 from digisales.functions.premium import annual_premium, annual_premium_exact, upsell_ape
 from digisales.functions.valuation import channel_class, class_margin, new_business_value
 from digisales.operators.agents import agent_location, agent_tier_at_issue
+from digisales.operators.busy import busy_owners
 from digisales.operators.customers import new_customer_flag, owner_first_issue
 from digisales.operators.margins import margin_by_effective_date
 from digisales.operators.policies import (
@@ -111,11 +112,12 @@ def assemble_report(
     first_issue: DataFrame,
     candidates: DataFrame,
     anchors: DataFrame | None = None,
+    busy: list[str] | None = None,
 ) -> DataFrame:
     """Join sales to the first-buyer flag and their follow-ons; 25 columns.
 
     ``anchors`` may name the (cli_num, pol_iss_dt) pairs of the sales from a
-    cheaper plan (see ``attach_follow_ons``).
+    cheaper plan and ``busy`` the busy owners (see ``attach_follow_ons``).
     """
     s = new_customer_flag(sales.select(*REPORT_SALES_COLUMNS), first_issue)
     cands = candidates.select(
@@ -125,7 +127,7 @@ def assemble_report(
         F.col("ape_upsell").alias("cc_ape_upsell"),
         F.col("nbv_upsell").alias("cc_nbv_upsell"),
     )
-    df = attach_follow_ons(s, cands, anchors=anchors)
+    df = attach_follow_ons(s, cands, anchors=anchors, busy=busy)
     out = df.select(
         "source",
         "api_import_time",
@@ -163,4 +165,5 @@ def submission_upsell_report(t: Inputs, as_of=None) -> DataFrame:
         owner_first_issue(t.policy_mart),
         report_upsell_candidates(t),
         anchors=report_sale_anchors(t, as_of),
+        busy=busy_owners(t.policy_links),
     )
