@@ -4,7 +4,7 @@ An entry is a few numbers.  As rows of their own, billions of them would cost
 Spark more than the comparison does, so a task packs the entries of one batch
 and one bucket into one row of binary columns.  Spark shuffles and groups the
 rows by bucket.  64-bit columns are sent as differences, which compress well
-where documents come in order.
+where documents come in order; matrices are sent as they are.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def schema(names: str) -> str:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return (np.diff(values, prepend=np.int64(0)) if values.dtype == np.int64 else values).tobytes()
+    return (np.diff(values, prepend=np.int64(0)) if values.dtype == np.int64 and values.ndim == 1 else values).tobytes()
 
 
 def dealt(where: np.ndarray, buckets: int, *columns: np.ndarray) -> list[list[bytes]]:
@@ -64,10 +64,10 @@ def rows(names: str, columns: list[list[bytes]]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(part, fields, strict=True)], schema=fields)
 
 
-def received(table: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
-    """A column's values from all rows of a bucket."""
+def received(table: pa.Table, name: str, kind: type = np.int64, plain: bool = False) -> np.ndarray:
+    """A column's values from all rows of a bucket; ``plain`` for those of a matrix, one row after the other."""
     parts = [np.frombuffer(x, kind) for x in table.column(name).to_pylist() if x]
-    if kind is np.int64:
+    if kind is np.int64 and not plain:
         parts = [np.cumsum(x) for x in parts]
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 

@@ -14,19 +14,22 @@ Steps:
 1. Each task turns its documents into shingle sets and sends one small entry for each
    segment, packed by bucket.  Entries of one task that share a segment value
    are first reduced to one, so a group of copies cannot flood a bucket.
-2. Documents that share a segment are compared with the group's first
-   document, exactly, on their texts; links give components.
+2. Documents that share a segment are compared with the group's first document:
+   by size and by the Hamming distance of short parity sketches, and where these
+   allow a link exactly, on their texts.  Links give components.
 3. In segments whose documents are in several components after that, each
    document is compared with a random neighbour of another component.  A group
    of near copies that are not all close to its first document grows together
    here, with work that is linear in its size.
-4. What is still apart is searched for pairs across components, pre-filtered by
-   the Hamming distance of short parity sketches, and the rest is compared exactly.
+4. What is still apart is searched for pairs across components, in the same way.
 
 Linked sets agree in several segments, so each document can do without its most
 common ones in steps 3 and 4: a passage that many documents share does not make
-them meet.  No pair within a component needs a comparison, so the work grows
-with the documents and not with the square of a group of copies.
+them meet.  Short documents have few segments to spare.  Where many of them still meet
+in one in step 4, they are entered again with a segment for each shingle, and keep
+only their rarest ones, of which linked sets share at least one.  No pair within a
+component needs a comparison, so the work grows with the documents and not with the
+square of a group of copies or of the documents that share a passage.
 """
 
 from __future__ import annotations
@@ -42,18 +45,21 @@ from pyspark.sql import functions as F
 from digisales.llm import exchange
 from digisales.llm import text_arrays as ta
 from digisales.operators.components import connected_components
-from digisales.session import written
+from digisales.session import discard, written
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 # Documents compared with one copy of a group's first document in one task.
 COMPARED_AT_ONCE = 2_000
 SKETCH_WORDS = 16
-SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+# The words of a sketch that travel with each segment of a document.
+FIRST_WORDS = 4
+# Documents that may meet in a segment before they are entered by single shingles.
+CROWD = 200
 LOW_BITS = np.uint64(48)
 
-PACKED = "keys docs m_keys m_firsts m_docs ids sizes spares copy_of copies"
-FOUND = "kind int, key long, a long, b long"
+PACKED = "keys docs m_keys m_firsts m_docs ids sizes spares sketches copy_of copies"
+FOUND = "kind int, key long, a long, b long, sketch array<long>"
 SIZE, COPY, MEMBER = 0, 1, 2
 
 
@@ -139,15 +145,25 @@ def segment_keys(tokens: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(keys), np.concatenate(sets), np.where(sizes > 0, spare, 0)
 
 
+def sketches_of(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A parity sketch for each set, as a row of 64-bit words: each shingle flips one bit."""
+    bits = SKETCH_WORDS * 64
+    place = np.repeat(np.arange(len(sizes)), sizes) * bits + (ta.mixed(tokens) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=len(sizes) * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(len(sizes), SKETCH_WORDS)
+
+
 def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in ta.portions(batches, 1):
         ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
         keys, docs, copies = [], [], []
         sizes, spares = np.zeros((2, len(ids)), np.int64)
+        sketches = np.zeros((len(ids), SKETCH_WORDS), np.int64)
         seen: dict[tuple[int, int], int] = {}
         for texts in ta.blocks(batch.column(1)):
             tokens, n = shingle_sets(texts)
             sizes[texts.first : texts.first + len(texts)] = n
+            sketches[texts.first : texts.first + len(texts)] = sketches_of(tokens, n)
             ends = np.cumsum(n)
             sums = np.zeros(len(tokens) + 1, np.uint64)
             np.cumsum(ta.mixed(tokens), out=sums[1:])
@@ -177,7 +193,7 @@ def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> I
             PACKED,
             exchange.dealt(bucket[alone], buckets, key[alone], doc[alone])
             + exchange.dealt(exchange.anywhere(doc[members], buckets), buckets, full, doc[firsts], doc[members])
-            + exchange.dealt(evenly(len(ids)), buckets, ids, sizes, spares)
+            + exchange.dealt(evenly(len(ids)), buckets, ids, sizes, spares, sketches)
             + exchange.dealt(evenly(len(pairs)), buckets, pairs[:, 0], pairs[:, 1]),
         )
 
@@ -193,6 +209,9 @@ def _shared(table: pa.Table) -> pa.Table:
     a = np.concatenate([doc[first[shared]], got("m_firsts")])
     b = np.concatenate([doc[order[shared]], got("m_docs")])
     ids, sizes, spares, copies, of = got("ids"), got("sizes"), got("spares"), got("copies"), got("copy_of")
+    sketches = got("sketches", np.int64, plain=True)
+    # Only the rows of sizes, which come first, have a sketch.
+    starts = np.minimum(np.arange(len(ids) + len(of) + len(members) + 1), len(ids)).astype(np.int32) * SKETCH_WORDS
     parts = [(SIZE, spares, ids, sizes), (COPY, 0 * of, of, copies), (MEMBER, members, a, b)]
     return pa.table(
         {
@@ -200,6 +219,7 @@ def _shared(table: pa.Table) -> pa.Table:
             "key": np.concatenate([x for _, x, _, _ in parts]),
             "a": np.concatenate([x for _, _, x, _ in parts]),
             "b": np.concatenate([x for _, _, _, x in parts]),
+            "sketch": pa.ListArray.from_arrays(starts, sketches),
         }
     )
 
@@ -242,18 +262,13 @@ def linked_pairs(texts: DataFrame, pairs: DataFrame, percent: int = THRESHOLD_PE
     return rows.mapInArrow(partial(_compared, percent=percent), "a long, b long")
 
 
-def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(doc_id, n, s0, s1, ...)``: each shingle flips one bit of the sketch."""
-    bits = SKETCH_WORDS * 64
-    names = ["doc_id", "n", *SKETCH]
+def _rare_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(doc_id, key, n)`` for each of a document's n shingles."""
     for batch in batches:
         for texts in ta.blocks(batch.column(1)):
             tokens, sizes = shingle_sets(texts)
-            place = np.repeat(np.arange(len(texts)), sizes) * bits + (ta.mixed(tokens) % np.uint64(bits)).astype(np.int64)
-            odd = (np.bincount(place, minlength=len(texts) * bits) & 1).astype(np.uint8)
-            sketch = np.packbits(odd).view(np.int64).reshape(len(texts), SKETCH_WORDS)
-            ids = batch.column(0).slice(texts.first, len(texts))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), *map(pa.array, sketch.T.copy())], names)
+            ids = batch.column(0).slice(texts.first, len(texts)).take(pa.array(np.repeat(np.arange(len(texts)), sizes)))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(tokens.view(np.int64)), pa.array(np.repeat(sizes, sizes))], ["doc_id", "key", "n"])
 
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -274,15 +289,34 @@ def rarest_segments(members: DataFrame, labels: DataFrame, spares: DataFrame) ->
     """``(key, doc_id)`` of open segments without each document's most common ones, as many as it can spare."""
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("held"), "key")
     ranked = open_segments(members, labels).join(spares, "doc_id").withColumn("place", F.row_number().over(common_first))
-    return ranked.filter("place > spare").select("key", "doc_id")
+    return ranked.filter("place > spare").select("key", "doc_id").distinct()
 
 
-def may_link(percent: int) -> Column:
-    """Whether sizes and sketches of a row's two documents, of different components, allow a link."""
-    apart = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"other_{s}"))) for s in SKETCH), F.lit(0))
+def by_rarest_shingles(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``(key, doc_id)`` of open segments, with single shingles in place of the crowded ones.
+
+    Documents in a crowded segment keep their rarest shingles, one more than a linked set may lack.
+    """
+    crowded = rows.filter(F.col("held") > CROWD).select("doc_id").distinct()
+    shingles = texts.join(crowded, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_rare_shingles, "doc_id long, key long, n long")
+    shingles = written(shingles, "crowded-shingles")
+    common = shingles.groupBy("key").agg(F.count("*").alias("held")).filter("held > 1")
+    rarest_first = Window.partitionBy("doc_id").orderBy(F.coalesce("held", F.lit(1)), "key")
+    ranked = shingles.join(common, "key", "left").withColumn("place", F.row_number().over(rarest_first))
+    needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    rare = ranked.filter((F.col("place") <= needed) & F.col("held").isNotNull()).select("key", "doc_id")
+    kept = written(rows.filter(F.col("held") <= CROWD).select("key", "doc_id").unionByName(rare), "rare-segments")
+    discard(shingles)
+    return kept
+
+
+def may_link(percent: int, words: int = SKETCH_WORDS) -> Column:
+    """Whether sizes and the first words of the sketches of a row's two documents allow a link."""
+    words = (F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i]) for i in range(words))
+    apart = sum(map(F.bit_count, words), F.lit(0))
     alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
     close = apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
-    return (F.col("component") != F.col("other_component")) & alike & close
+    return alike & close
 
 
 def distinct_pairs(rows: DataFrame) -> DataFrame:
@@ -296,9 +330,14 @@ def neighbours(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     shuffled = Window.partitionBy("key", part).orderBy(F.xxhash64("key", "doc_id"), "doc_id")
     names = ["doc_id", "component"]
     pairs = rows.select(*names, *[F.lag(c).over(shuffled).alias(f"other_{c}") for c in names])
-    pairs = pairs.filter("component != other_component").distinct()
+    pairs = pairs.filter("component != other_component").select("doc_id", "other_doc_id").distinct()
+    return distinct_pairs(possible(pairs, sketches, percent))
+
+
+def possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(doc_id, other_doc_id)`` that may link."""
     others = sketches.select(*[F.col(c).alias(f"other_{c}") for c in sketches.columns])
-    return distinct_pairs(pairs.join(sketches, "doc_id").join(others, "other_doc_id").filter(may_link(percent)))
+    return pairs.join(sketches, "doc_id").join(others, "other_doc_id").filter(may_link(percent)).select("doc_id", "other_doc_id")
 
 
 def across_components(rows: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -311,18 +350,32 @@ def across_components(rows: DataFrame, sketches: DataFrame, percent: int) -> Dat
         rows.groupBy("key", "component").agg(F.count("*").alias("n"))
         .groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     )
-    rows = rows.join(sketches, "doc_id").drop("held")
+    short = sketches.withColumn("sketch", F.slice("sketch", 1, FIRST_WORDS))
+    rows = rows.join(short, "doc_id").drop("held")
     few = rows.join(largest, "key").filter("component != largest")
     few = few.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-    few = few.select("key", "part", *[F.col(c).alias(f"other_{c}") for c in ["doc_id", "component", "n", *SKETCH]])
+    few = few.select("key", "part", *[F.col(c).alias(f"other_{c}") for c in ["doc_id", "component", "n", "sketch"]])
     rows = rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return distinct_pairs(few.join(rows, ["key", "part"]).filter(may_link(percent)))
+    apart = few.join(rows, ["key", "part"]).filter("component != other_component")
+    pairs = apart.filter(may_link(percent, FIRST_WORDS)).select("doc_id", "other_doc_id").distinct()
+    return distinct_pairs(possible(pairs, sketches, percent))
 
 
 def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels after more links between documents."""
-    edges = labels.select(F.col("doc_id").alias("a"), F.col("component").alias("b")).unionByName(links)
-    return connected_components(edges).withColumnRenamed("node", "doc_id")
+    """Labels after more links between documents; only components that a link touches are worked on."""
+    if links.isEmpty():
+        return labels
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(labels.select(F.col("doc_id").alias(end), F.col("component").alias(f"of_{end}")), end, "left")
+    ends = ends.select(*[F.coalesce(f"of_{end}", end).alias(end) for end in ("a", "b")]).distinct()
+    merged = written(connected_components(ends), "merged-components")
+    kept = labels.join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")), "component", "left")
+    kept = kept.select("doc_id", F.coalesce("merged", "component").alias("component"))
+    new = merged.withColumnRenamed("node", "doc_id").join(labels, "doc_id", "left_anti")
+    relabelled = written(kept.unionByName(new), "components")
+    discard(labels, merged)
+    return relabelled
 
 
 def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -341,26 +394,39 @@ def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
     found = written(packed.groupBy("bucket").applyInArrow(_shared, FOUND), "segments")
     copies = found.filter(F.col("kind") == COPY).select("a", "b")
     members = found.filter((F.col("kind") == MEMBER)).select("key", "a", "b")
+    known = found.filter(F.col("kind") == SIZE)
+    sketches = known.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("n"), F.min("sketch").alias("sketch"))
     # Each document meets the group's first document with which it shares most.
     first = (
         members.filter("a != b").groupBy("a", "b").agg(F.count("*").alias("n"))
-        .groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
+        .groupBy(F.col("b").alias("doc_id")).agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("other_doc_id"))
     )
+    first = possible(first, sketches, percent).select(F.col("other_doc_id").alias("a"), F.col("doc_id").alias("b"))
     first = written(first, "first-pairs")
     involved = members.select(F.col("b").alias("doc_id")).distinct()
-    texts = written(texts.join(involved, "doc_id", "left_semi"), "shared-texts")
+    texts = written(texts.join(involved, "doc_id", "left_semi"), "shared-texts", bucket_by="doc_id")
     links = written(linked_pairs(texts, first, percent).unionByName(copies), "links")
     labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "components")
-    spares = found.filter(F.col("kind") == SIZE).groupBy(F.col("a").alias("doc_id")).agg(F.min("key").alias("spare"))
-    members = members.select("key", F.col("b").alias("doc_id")).distinct()
+    discard(first, links)
+    spares = known.groupBy(F.col("a").alias("doc_id")).agg(F.min("key").alias("spare"))
+    # A group's first document can be in a segment twice, which makes no pair and spares it less.
+    members = members.select("key", F.col("b").alias("doc_id"))
     members = written(rarest_segments(members, labels, spares), "open-segments")
-    sketches = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-    sketches = sketches.mapInArrow(_sketched, ", ".join(f"{name} long" for name in ["doc_id", "n", *SKETCH]))
-    sketches = written(sketches, "sketches")
-    for candidates, name in [(neighbours, "neighbours"), (across_components, "late-pairs")]:
-        pairs = written(candidates(open_segments(members, labels), sketches, percent), name)
-        labels = written(joined(labels, linked_pairs(texts, pairs, percent)), "components")
-    sizes = found.filter(F.col("kind") == SIZE).select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
+    sketches = written(sketches.join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "sketches")
+
+    def with_links(pairs: DataFrame) -> DataFrame:
+        pairs = written(pairs, "pairs")
+        links = written(linked_pairs(texts, pairs, percent), "links")
+        merged = joined(labels, links)
+        discard(pairs, links)
+        return merged
+
+    labels = with_links(neighbours(open_segments(members, labels), sketches, percent))
+    rare = by_rarest_shingles(open_segments(members, labels), texts, percent)
+    discard(members)
+    labels = with_links(across_components(open_segments(rare, labels), sketches, percent))
+    discard(rare, texts, sketches)
+    sizes = known.select(F.col("a").alias("doc_id"), F.col("b").alias("n_shingles"))
     return sizes.join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -53,6 +53,29 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts):
     assert ngram_join.near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_documents_that_share_a_passage_meet_few_others(spark, monkeypatch):
+    """Four times the short texts around one passage: about four times the meetings, and every link found."""
+    monkeypatch.setattr(ngram_join, "CROWD", 20)
+    r = random.Random(8)
+    word = lambda: "".join(r.choices("abcdefghijklmnop", k=6))
+    passage = [word() for _ in range(14)]
+    meetings, find = [], ngram_join.across_components
+
+    def counted(rows, sketches, percent):
+        met = rows.groupBy("key").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+        meetings.append(met or 0)
+        return find(rows, sketches, percent)
+
+    monkeypatch.setattr(ngram_join, "across_components", counted)
+    for n in (400, 1600):
+        own = [[*passage, *[word() for _ in range(6)]] for _ in range(n)]
+        pairs = [[*t[:-1], word()] for t in own[:100]]
+        rows = [(i, " ".join(t)) for i, t in enumerate([*own, *pairs])]
+        found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i - n if i >= n else i for i in range(n + 100)}
+    assert meetings[1] <= 5 * max(meetings[0], 400)
+
+
 def test_linked_sets_meet_without_their_most_common_segments():
     """Pairs right at the threshold, in a crowd of sets that share half of their shingles."""
     r = np.random.default_rng(3)
