@@ -67,25 +67,38 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-# Where this process stored each intermediate table.
-_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Where this process stored each intermediate table, and its catalog name if it has one.
+_stored: WeakKeyDictionary[DataFrame, tuple[str, str | None]] = WeakKeyDictionary()
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
     """The table, stored under the checkpoint directory and read back.
 
     This cuts the lineage of steps that are used more than once: a lost
-    executor costs a new read, not the whole computation.
+    executor costs a new read, not the whole computation.  With ``bucket_by``,
+    joins on that column read the table without shuffling it.
     """
-    path = fresh_location(df.sparkSession, name)
-    df.write.parquet(path)
-    table = df.sparkSession.read.schema(df.schema).parquet(path)
-    _stored[table] = path
+    spark = df.sparkSession
+    path = fresh_location(spark, name)
+    if bucket_by:
+        entry = f"stored_{uuid.uuid4().hex}"
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df.write.bucketBy(buckets, bucket_by).option("path", path).format("parquet").saveAsTable(entry)
+        table = spark.table(entry)
+    else:
+        entry = None
+        df.write.parquet(path)
+        table = spark.read.schema(df.schema).parquet(path)
+    _stored[table] = path, entry
     return table
 
 
 def discard(*tables: DataFrame) -> None:
     """Delete tables that ``written`` returned and that nothing reads any more, the result included."""
     for table in tables:
-        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_stored.pop(table))
-        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+        spark = table.sparkSession
+        location, entry = _stored.pop(table)
+        if entry:
+            spark.sql(f"DROP TABLE {entry}")
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
