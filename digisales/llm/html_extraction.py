@@ -13,7 +13,8 @@ import html
 import math
 import random
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -32,11 +33,14 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # An opening tag ends an open element of these.
 ENDS = {"p": ("p",), "li": ("li", "p"), "td": ("td", "th", "p"), "th": ("td", "th", "p"), "tr": ("tr", "td", "th", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "option": ("option",)}
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
+# What may stand between a tag's name and its end.  A new "<" outside quotes ends a broken tag,
+# so that a page of unfinished tags is read once and not again from each of them.
+INSIDE = r"""(?:[^<>"']|"[^"]*"|'[^']*')*+"""
 # An svg that closes itself has no content; custom elements such as svg-icon are not hidden ones.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*(?<=/)>"""
-    rf"|<({'|'.join(HIDDEN)})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|([^<]+|<)""",
+    rf"""<!--.*?(?:-->|\Z)|<svg(?=[\s/]){INSIDE}(?<=/)>"""
+    rf"""|<({'|'.join(HIDDEN)})(?=[\s/>]){INSIDE}>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<(/?)([a-zA-Z][^\s<>/]*)({INSIDE})>|<[!?/][^<>]*>|([^<]+|<)""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -58,10 +62,60 @@ def _text_features(text: str, linked: int) -> Iterator[str]:
         yield "copyright"
 
 
-def blocks(page: str | None) -> list[Block]:
-    """The page's text blocks in order, white space in each turned into single spaces."""
+class OpenElements:
+    """The elements around the current place, with running counts, so that no step walks through all of them."""
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, list[str]]] = []
+        self.blocks: list[int] = []
+        self.names: Counter[str] = Counter()
+        self.tags: Counter[str] = Counter()
+        # Inline elements by tag, for each block element and what comes before the first one.
+        self.inline: list[Counter[str]] = [Counter()]
+
+    def open(self, tag: str, names: list[str]) -> None:
+        ends = ENDS.get(tag, ("p",) if tag in CLOSES_P else ())
+        while self.blocks and self.elements[self.blocks[-1]][0] in ends:
+            self._cut(self.blocks[-1])
+        if tag in INLINE:
+            self.inline[-1][tag] += 1
+        else:
+            self.blocks.append(len(self.elements))
+            self.inline.append(Counter())
+        self.elements.append((tag, names))
+        self.tags[tag] += 1
+        self.names.update(names)
+
+    def close(self, tag: str) -> None:
+        """End the last element of the tag and all inside it; an inline one only if no block element began since."""
+        if (self.inline[-1] if tag in INLINE else self.tags)[tag]:
+            at = len(self.elements) - 1
+            while self.elements[at][0] != tag:
+                at -= 1
+            self._cut(at)
+
+    def _cut(self, at: int) -> None:
+        while len(self.elements) > at:
+            tag, names = self.elements.pop()
+            self.tags[tag] -= 1
+            if tag in INLINE:
+                self.inline[-1][tag] -= 1
+            else:
+                self.blocks.pop()
+                self.inline.pop()
+            for name in names:
+                self.names[name] -= 1
+                if not self.names[name]:
+                    del self.names[name]
+
+
+def blocks(page: str | None, known: Container[str] | None = None) -> list[Block]:
+    """The page's text blocks in order, white space in each turned into single spaces.
+
+    ``known`` limits the tag and class features to those that a model has weights for.
+    """
     out: list[Block] = []
-    open_: list[tuple[str, tuple[str, ...]]] = []
+    around = OpenElements()
     run: list[str] = []
     linked = 0
 
@@ -70,16 +124,15 @@ def blocks(page: str | None) -> list[Block]:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            around = {f for _, names in open_ for f in names}
-            own = next((tag for tag, _ in reversed(open_) if tag not in INLINE), "")
-            out.append(Block(text, (*sorted(around), f"own {own}", *_text_features(text, linked))))
+            own = around.elements[around.blocks[-1]][0] if around.blocks else ""
+            out.append(Block(text, (*sorted(around.names), f"own {own}", *_text_features(text, linked))))
         linked = 0
 
     for m in TOKEN.finditer(page or ""):
         _, closing, tag, attributes, text = m.groups()
         if text is not None:
             run.append(text)
-            linked += len(text) if any(t == "a" for t, _ in open_) else 0
+            linked += len(text) if around.tags["a"] else 0
             continue
         if tag is None:
             continue
@@ -89,23 +142,12 @@ def blocks(page: str | None) -> list[Block]:
         elif tag not in INLINE:
             flush()
         if closing:
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == tag:
-                    del open_[i:]
-                    break
-                if tag in INLINE and open_[i][0] not in INLINE:
-                    break
+            around.close(tag)
         elif tag not in VOID and not attributes.endswith("/"):
-            ends = ENDS.get(tag, ("p",) if tag in CLOSES_P else ())
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] in ends:
-                    del open_[i:]
-                elif open_[i][0] not in INLINE:
-                    break
             names = [f"in {tag}"]
             for found in NAMES.findall(attributes):
                 names += [f"named {part}" for part in NAME_PART.findall("".join(found).lower())]
-            open_.append((tag, tuple(names)))
+            around.open(tag, [n for n in names if known is None or n in known])
     flush()
     return out
 
@@ -168,7 +210,7 @@ class BlockModel:
         return out[::-1]
 
     def main_text(self, page: str | None) -> str:
-        found = blocks(page)
+        found = blocks(page, self.weights)
         return "\n".join(b.text for b, label in zip(found, self.labels(found), strict=True) if label)
 
 
@@ -201,7 +243,8 @@ def _extracted(batches: Iterator[pa.RecordBatch], model: BlockModel, at: int) ->
 def with_main_text(pages: DataFrame, model: BlockModel) -> DataFrame:
     """The rows with ``text``: main blocks of ``html`` in order, one to a line; empty where there are none.
 
-    A null page has none.  An existing ``text`` column is replaced.
+    A null page has none.  An existing ``text`` column is replaced.  Very long and broken pages
+    take time in proportion to their length.
     """
     pages = pages.drop("text").withColumn("html", F.col("html").cast("string"))
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema], "text string"])

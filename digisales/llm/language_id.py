@@ -63,13 +63,12 @@ class LanguageFilters:
     by_chance: np.ndarray
 
     @classmethod
-    def learned(cls, texts: dict[str, list[str]]) -> LanguageFilters:
-        """Filters from example texts of each language."""
-        languages = sorted(texts, key=lambda name: (-len(texts[name]), name))
+    def learned(cls, languages: list[str], counted: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageFilters:
+        """Filters from the n-grams of each language's example texts, ascending, and how often each comes."""
+        none = np.zeros(0, np.uint32), np.zeros(0, np.int64)
         seen = []
         for name in languages:
-            parts = [grams(block)[0] for block in ta.blocks(pa.array(texts[name], pa.string()))]
-            values, counts = np.unique(np.concatenate(parts), return_counts=True)
+            values, counts = counted.get(name, none)
             seen.append((values, np.where(counts > 1, counts, 0) / max(counts.sum(), 1)))
         every = np.unique(np.concatenate([v for v, _ in seen])) if seen else np.zeros(0, np.uint32)
         most = np.zeros(len(every))
@@ -95,6 +94,8 @@ class LanguageFilters:
         for i, chance in enumerate(self.by_chance):
             sums = np.r_[0, np.cumsum((hits[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).astype(np.int64)]
             found[i] = np.maximum((np.diff(sums[edges]) / total - chance) / (1 - chance), 0)
+        if not self.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts))
         return found.argmax(0), found.max(0)
 
 
@@ -102,7 +103,7 @@ def _predicted(batches: Iterator[pa.RecordBatch], filters: LanguageFilters) -> I
     for batch in batches:
         for texts in ta.blocks(batch.column(1)):
             best, score = filters.predict(texts)
-            names = [filters.languages[i] for i in best]
+            names = [filters.languages[i] if i >= 0 else UNKNOWN for i in best]
             column = batch.column(1)
             plain = ta.within(texts, (FOLD[texts.data] != 32) & (texts.data < 128))
             for i in np.flatnonzero(plain == 0):
@@ -112,19 +113,36 @@ def _predicted(batches: Iterator[pa.RecordBatch], filters: LanguageFilters) -> I
             yield pa.RecordBatch.from_arrays([ids, pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
 
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(lang, gram, n)``: how often each n-gram comes in a language's texts of a batch."""
+    for batch in batches:
+        names, which = np.unique(np.array(batch.column(0).to_pylist(), object), return_inverse=True)
+        for texts in ta.blocks(batch.column(1)):
+            values, at = grams(texts)
+            text = np.searchsorted(texts.offsets, at, "right") - 1
+            keyed = (which[texts.first + text].astype(np.uint64) << np.uint64(32)) | values
+            keyed, n = np.unique(keyed, return_counts=True)
+            langs = pa.array(names, pa.string()).take(pa.array((keyed >> np.uint64(32)).astype(np.int64)))
+            gram = pa.array((keyed & np.uint64(0xFFFFFFFF)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([langs, gram, pa.array(n, pa.int64())], ["lang", "gram", "n"])
+
+
 def learn_filters(documents: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> LanguageFilters:
-    """Filters from about ``per_language`` rows of each ``lang``, chosen by their id's hash."""
+    """Filters from about ``per_language`` rows of each ``lang``, chosen by their id's hash.
+
+    Texts are counted where they lie; the driver gets each language's n-grams that come more than
+    once.  Without any labelled text there is no language, and every prediction is ``und``.
+    """
     labelled = documents.filter("lang is not null and text is not null").select("doc_id", "text", F.col("lang").cast("string").alias("lang"))
-    counts = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no row has both a text and a language")
+    sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     limit: Column = F.lit(0)
-    for name, n in counts.items():
+    for name, n in sizes.items():
         limit = F.when(F.col("lang") == name, int(1_000_000 * min(1.0, per_language / n))).otherwise(limit)
-    texts: dict[str, list[str]] = {}
-    for r in labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit).select("lang", "text").toLocalIterator():
-        texts.setdefault(r.lang, []).append(r.text)
-    return LanguageFilters.learned(texts)
+    some = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit).select("lang", "text")
+    counts = some.mapInArrow(_gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    rows = counts.filter("n > 1").orderBy("lang", "gram").toPandas()
+    counted = {name: (r["gram"].to_numpy(np.uint32), r["n"].to_numpy()) for name, r in rows.groupby("lang")}
+    return LanguageFilters.learned(sorted(sizes, key=lambda name: (-sizes[name], name)), counted)
 
 
 def with_language(documents: DataFrame, filters: LanguageFilters) -> DataFrame:

@@ -59,6 +59,10 @@ def passages(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.minimum(np.stack(columns, 1), 4.0), counts
 
 
+# Encoder, value and gate, attention, score.
+SHAPES = [(FEATURES + 1, ENCODED), (ENCODED, GATES), (ENCODED, GATES), (GATES,), (ENCODED + 1,)]
+
+
 @dataclass
 class AttentionModel:
     """Weights of the encoder, the two sides of the gate, the attention and the score."""
@@ -82,9 +86,8 @@ class AttentionModel:
     @classmethod
     def learned(cls, x: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> AttentionModel:
         random = np.random.default_rng(7)
-        shapes = [(FEATURES + 1, ENCODED), (ENCODED, GATES), (ENCODED, GATES), (GATES,), (ENCODED + 1,)]
-        w = [random.normal(0, s[0] ** -0.5, s) for s in shapes]
-        mean, square = [np.zeros(s) for s in shapes], [np.zeros(s) for s in shapes]
+        w = [random.normal(0, s[0] ** -0.5, s) for s in SHAPES]
+        mean, square = [np.zeros(s) for s in SHAPES], [np.zeros(s) for s in SHAPES]
         first = np.cumsum(counts) - counts
         for t in range(1, ROUNDS + 1):
             x1, h, v, g, a, z, p = cls._forward(w, x, counts)
@@ -117,13 +120,16 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_classifier(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> AttentionModel:
-    """A model from up to ``most`` rows of ``labels`` (``doc_id``, ``label`` 0 or 1), chosen by their id's hash."""
+    """A model from up to ``most`` rows of ``labels`` (``doc_id``, ``label`` 0 or 1), chosen by their id's hash.
+
+    Without any labelled document, the model gives every text a score of 0.5.
+    """
     some = labels.filter("label is not null").select(F.col("doc_id").alias("_id"), F.col("label").cast("int").alias("label"))
     some = some.orderBy(F.xxhash64("_id"), "_id").limit(most)
     rows = documents.join(F.broadcast(some), F.col("doc_id") == F.col("_id")).select("label", F.col("text").cast("string").alias("text"), "_id")
     rows = rows.select("label", "text").mapInArrow(_featured, "label int, features binary").collect()
     if not rows:
-        raise ValueError("no document has a label")
+        return AttentionModel([np.zeros(s) for s in SHAPES])
     parts = [np.frombuffer(r.features).reshape(-1, FEATURES) for r in sorted(rows)]
     return AttentionModel.learned(np.concatenate(parts), np.array([len(p) for p in parts]), np.array([r.label for r in sorted(rows)], float))
 

@@ -10,15 +10,17 @@ probability that it is good, in place of a demand that it pass every rule.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from digisales.llm import text_arrays as ta
-from digisales.session import written
+from digisales.session import discard, written
 
 MIN_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -97,21 +99,36 @@ def text_counts(texts: ta.Texts) -> dict[str, np.ndarray]:
     }
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted(batches: Iterator[pa.RecordBatch], at: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows with the properties of the text in column ``at``, under ``names``."""
     for batch in batches:
-        for texts in ta.blocks(batch.column(1)):
+        for texts in ta.blocks(batch.column(at).cast(pa.string())):
             counts = text_counts(texts)
-            ids = batch.column(0).slice(texts.first, len(texts))
-            yield pa.RecordBatch.from_arrays([ids, *[pa.array(counts[c], pa.int64()) for c in COUNTS]], ["doc_id", *COUNTS])
+            rows = batch.slice(texts.first, len(texts))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, *[pa.array(counts[c], pa.int64()) for c in COUNTS]], [*batch.schema.names, *names]
+            )
 
 
-def vote(rule: str) -> Column:
-    """1 for bad, 0 for good, null to abstain."""
+def with_counts(documents: DataFrame, prefix: str = "") -> DataFrame:
+    """The rows with a column for each of ``COUNTS``."""
+    names = [f"{prefix}{c}" for c in COUNTS]
+    schema = StructType([*documents.schema, *[StructField(n, LongType()) for n in names]])
+    return documents.mapInArrow(partial(_counted, at=documents.columns.index("text"), names=names), schema)
+
+
+def vote(rule: str, count: Callable[[str], Column] = F.col) -> Column:
+    """1 for bad, 0 for good, null to abstain; ``count`` gives the column of a property."""
     part, whole, bad, good = RULES[rule]
-    share = F.col(part) / F.greatest(F.col(whole), F.lit(1))
+    share = count(part) / F.greatest(count(whole), F.lit(1))
     return F.when(share >= bad, 1).when(share <= good, 0)
 
 
+def failed(count: Callable[[str], Column] = F.col) -> Column:
+    """Whether a text has too few words, or mostly repeated ones."""
+    return (count("n_words") < MIN_WORDS) | (count("n_repeat_words") * 100 > count("n_words") * MOST_REPEATED_PERCENT)
+
+
 def learned_weights(patterns: list[tuple[list[int | None], int]]) -> tuple[float, list[tuple[float, float]]]:
     """Share of bad documents, and each rule's chances of a "bad" vote for bad and for good ones.
 
@@ -141,27 +158,49 @@ def _log_odds(votes: np.ndarray, bad: float, chances: np.ndarray) -> np.ndarray:
     return math.log(bad / (1 - bad)) + said.sum(1)
 
 
-def judged(documents: DataFrame) -> DataFrame:
-    """``(doc_id, counts..., base_failed, good_probability, kept)`` for each row.
+def learned_probability(counts: DataFrame) -> Callable[[Callable[[str], Column]], Column]:
+    """How likely a text is good, as a function of its properties, learnt from all rows of ``counts``.
 
-    A text with too few words, or mostly repeated ones, fails outright.  The
-    others are kept where they are more likely good than bad.  A null text has
-    no words.  The votes of all other rows are counted by combination, of which there
+    The votes of rows that do not fail outright are counted by combination, of which there
     are at most three to the power of the number of rules.
     """
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    counts = texts.mapInArrow(_counted, ", ".join([f"doc_id {kind}", *[f"{c} long" for c in COUNTS]]))
-    counts = written(counts, "text-counts")
     names = [f"vote_{i}" for i in range(len(RULES))]
-    voted = counts.withColumns({n: vote(rule) for n, rule in zip(names, RULES, strict=True)})
-    failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT)
-    patterns = [([r[n] for n in names], r["count"]) for r in voted.filter(~failed).groupBy(*names).count().collect()]
+    voted = counts.filter(~failed()).select(*[vote(rule).alias(n) for n, rule in zip(names, RULES, strict=True)])
+    patterns = [([r[n] for n in names], r["count"]) for r in voted.groupBy(*names).count().collect()]
     bad, chances = learned_weights(patterns)
-    odds = F.lit(math.log(bad / (1 - bad)))
-    for n, (caught, wronged) in zip(names, chances, strict=True):
-        odds = odds + F.when(F.col(n) == 1, math.log(caught / wronged)).when(F.col(n) == 0, math.log((1 - caught) / (1 - wronged))).otherwise(0.0)
-    return (
-        voted.withColumn("good_probability", 1 / (1 + F.exp(odds))).withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("good_probability") >= 0.5)).drop(*names)
+
+    def probability(count: Callable[[str], Column] = F.col) -> Column:
+        odds = F.lit(math.log(bad / (1 - bad)))
+        for rule, (caught, wronged) in zip(RULES, chances, strict=True):
+            said = vote(rule, count)
+            odds = odds + F.when(said == 1, math.log(caught / wronged)).when(said == 0, math.log((1 - caught) / (1 - wronged))).otherwise(0.0)
+        return 1 / (1 + F.exp(odds))
+
+    return probability
+
+
+def judged(documents: DataFrame) -> DataFrame:
+    """``(doc_id, counts..., good_probability, base_failed, kept)`` for each row.
+
+    A text with too few words, or mostly repeated ones, fails outright.  The
+    others are kept where they are more likely good than bad.  A null text has
+    no words.
+    """
+    counts = written(with_counts(documents.select("doc_id", "text")).drop("text"), "text-counts")
+    good = learned_probability(counts)
+    return counts.withColumn("good_probability", good()).withColumn("base_failed", failed()).withColumn(
+        "kept", ~failed() & (F.col("good_probability") >= 0.5)
     )
+
+
+def good_documents(documents: DataFrame) -> DataFrame:
+    """The rows that the rules keep (see ``judged``), with all their columns.
+
+    Texts are counted a second time where they lie, so no row is shuffled and none needs an id.
+    """
+    counts = written(with_counts(documents.select("text")).drop("text"), "text-counts")
+    good = learned_probability(counts)
+    discard(counts)
+    prefix = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in documents.columns))
+    count = lambda name: F.col(prefix + name)
+    return with_counts(documents, prefix).filter(~failed(count) & (good(count) >= 0.5)).select(*documents.columns)
