@@ -361,7 +361,7 @@ def mart_report_reconciliation(spark: SparkSession, data_dir: str, as_of=DEFAULT
     """Sales valued by both jobs whose value or premium differ, with the cause."""
     t = inputs(spark, data_dir)
     return audits.mart_report_reconciliation(
-        mart_plans.mart_sales(t, as_of), report_plans.report_sales(t, as_of)
+        mart_plans.mart_sales(t, as_of, explained=True), report_plans.report_sales(t, as_of, explained=True)
     )
 
 

@@ -359,11 +359,11 @@ def upsell_chains(t: Inputs, as_of, max_gap: int = 180) -> DataFrame:
 def nbv_by_channel_month(t: Inputs, as_of) -> DataFrame:
     """Report value of digital sales per channel class and reporting month.
 
-    Sales are the report's valued sale rows (one per distinct sale and
-    submission detail); the month is the first day of the submission's
-    reporting date, NULL for a sale without submission.
+    Sales are the report's valued sale rows, so the series adds up to the report: a
+    submission imported again on another day is a row of its own there.  The month is the
+    first day of the submission's reporting date, NULL for a sale without submission.
     """
-    sales = report_sales(t, as_of, with_class=True)
+    sales = report_sales(t, as_of, explained=True)
     return sales.groupBy(
         month_start(F.col("reporting_date")).alias("reporting_month"), "channel_class"
     ).agg(

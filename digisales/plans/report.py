@@ -42,10 +42,10 @@ _POLICY_COLUMNS = (
 )
 
 
-def report_sales(t: Inputs, as_of=None, with_class: bool = False) -> DataFrame:
+def report_sales(t: Inputs, as_of=None, explained: bool = False) -> DataFrame:
     """Valued digital sales with active owners, repeated rows removed.
 
-    ``with_class`` adds the channel class the value was taken with.
+    ``explained`` adds the ``channel_class``, ``margin`` and ``amount`` that the value was taken with.
     """
     pol = report_digital_sales(t.policies, as_of, REPORT_YEARS_BACK).select(*_POLICY_COLUMNS)
     owned = policy_owners(pol, t.policy_links, active_only=True)
@@ -77,7 +77,7 @@ def report_sales(t: Inputs, as_of=None, with_class: bool = False) -> DataFrame:
         F.coalesce(F.col("mkt_case_count"), F.lit(1)).alias("case_count"),
         new_business_value(amount, class_margin(cls, REPORT_SALE)).alias("nbv"),
         F.col("mkt_reporting_date").alias("reporting_date"),
-        *([cls.alias("channel_class")] if with_class else []),
+        *([cls.alias("channel_class"), class_margin(cls, REPORT_SALE).alias("margin"), amount.alias("amount")] if explained else []),
     ).distinct()
 
 

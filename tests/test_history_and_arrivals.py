@@ -41,9 +41,9 @@ def test_stream_fed_in_two_arrivals_equals_whole_table(spark, sf0001):
     early = F.col("api_import_time") < F.lit(_dt.datetime(2025, 1, 1))
     whole.where(early).write.mode("overwrite").parquet(target)
     store = jobs.new_store(spark, "test_arrivals")
-    feeds.stream_daily_orders(spark, feed_dir, store)
+    feeds.stream_daily_orders(Inputs(spark, feed_dir), store)
     whole.where(~early).write.mode("append").parquet(target)
-    result = feeds.stream_daily_orders(spark, feed_dir, store)
+    result = feeds.stream_daily_orders(Inputs(spark, feed_dir), store)
     expected = (
         whole.where(F.col("shopee_order_id").isNotNull())
         .groupBy("batch_trxn_dt", "source")
