@@ -25,7 +25,7 @@ from digisales.operators import customers as customer_ops
 from digisales.operators import margins as margin_ops
 from digisales.operators import policies as policy_ops
 from digisales.operators import submissions as submission_ops
-from digisales.plans import audits, dashboard, estimates, households, models
+from digisales.plans import audits, dashboard, estimates, history, households, models
 from digisales.plans import mart as mart_plans
 from digisales.plans import publish, refresh
 from digisales.plans import report as report_plans
@@ -491,6 +491,24 @@ def sampled_premium_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.sampled_premium_total(inputs(spark, data_dir))
 
 
+# Past states
+
+
+def buyer_profile_at_sale(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each digital sale's buyer as known at the month end before the sale."""
+    return history.buyer_profile_at_sale(inputs(spark, data_dir), as_of)
+
+
+def persistency_by_issue_month(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Of each month's digital sales, how many were in force after every further month."""
+    return history.persistency_by_issue_month(inputs(spark, data_dir), as_of)
+
+
+def vip_tier_movement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers per month end by VIP category then and a month before."""
+    return history.vip_tier_movement(inputs(spark, data_dir), as_of)
+
+
 # Learned scores
 
 

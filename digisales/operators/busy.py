@@ -8,10 +8,12 @@ meet a broadcast copy of the owner's attributes, or are dealt to several tasks b
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from digisales.operators.joins import remembered
+from digisales.operators.joins import lookup, remembered
 
 BUSY_OWNER_POLICIES = 1_000_000
 # Tasks that share one busy owner's candidates in each bucket of issue dates.
@@ -39,3 +41,19 @@ def all_parts(owner: Column, busy: list[str]) -> Column:
     """One row for each part that the owner's rows may be in."""
     parts = F.sequence(F.lit(0), F.lit(BUSY_PARTS - 1))
     return F.explode(F.when(owner.isin(busy), parts).otherwise(F.array(F.lit(0))))
+
+
+def beside_owner(
+    rows: DataFrame, about: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame], busy: list[str]
+) -> DataFrame:
+    """``join(rows, about)``, both by ``cli_num``, where ``about`` has few rows for each owner.
+
+    The rows of busy owners meet a broadcast copy of what is known about these owners, so
+    they are not shuffled by owner.
+    """
+    if not busy:
+        return join(rows, about)
+    is_busy = F.coalesce(F.col("cli_num").isin(busy), F.lit(False))
+    return join(rows.where(~is_busy), about.where(~is_busy)).unionByName(
+        join(rows.where(is_busy), lookup(about.where(is_busy)))
+    )

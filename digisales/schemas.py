@@ -57,6 +57,20 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
 
 INPUT_TABLES = tuple(INPUT_SCHEMAS)
 
+# Past states of customers and of the policy datamart, read only by jobs that look back.
+HISTORY_SCHEMAS: dict[str, T.StructType] = {
+    "customers_history": _struct(
+        ("load_id", T.LongType()), ("monthend_dt", T.DateType()), ("cli_num", _S),
+        ("cur_age", T.IntegerType()), ("frst_iss_age", T.IntegerType()), ("city", _S),
+    ),
+    "policy_mart_history": _struct(
+        ("load_id", T.LongType()), ("monthend_dt", T.DateType()), ("po_num", _S), ("pol_num", _S),
+        ("frst_iss_dt", T.DateType()), ("pol_stat_cd", _S), ("tot_ape", _MONEY),
+    ),
+}
+
+TABLE_SCHEMAS = INPUT_SCHEMAS | HISTORY_SCHEMAS
+
 # Staging table of valued digital sales written by the mart refresh.
 MART_SALES_COLUMNS = (
     "source", "api_import_time", "cli_num", "pol_num", "agt_code", "agent_tier",

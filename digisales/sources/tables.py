@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from digisales.schemas import INPUT_SCHEMAS
+from digisales.schemas import INPUT_SCHEMAS, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,7 +18,7 @@ class InputSchemaError(ValueError):
 def nonconforming_columns(stored: DataFrame, name: str) -> list[str]:
     """Declared columns of an input that are absent or of another type, sorted."""
     types = {f.name: f.dataType for f in stored.schema.fields}
-    return sorted(f.name for f in INPUT_SCHEMAS[name].fields if types.get(f.name) != f.dataType)
+    return sorted(f.name for f in TABLE_SCHEMAS[name].fields if types.get(f.name) != f.dataType)
 
 
 class Inputs:
@@ -52,11 +52,11 @@ class Inputs:
         """An input's declared columns."""
         if name not in self._given:
             df = self.stored(name)
-            if name in INPUT_SCHEMAS:
+            if name in TABLE_SCHEMAS:
                 wrong = nonconforming_columns(df, name)
                 if wrong:
                     raise InputSchemaError(f"{name} does not conform: {', '.join(wrong)}")
-                df = df.select(*INPUT_SCHEMAS[name].fieldNames())
+                df = df.select(*TABLE_SCHEMAS[name].fieldNames())
             self._given[name] = df
         return self._given[name]
 
@@ -108,6 +108,14 @@ class Inputs:
     def policy_mart(self) -> DataFrame:
         return self.table("policy_mart")
 
+    @property
+    def customers_history(self) -> DataFrame:
+        return self.table("customers_history")
+
+    @property
+    def policy_mart_history(self) -> DataFrame:
+        return self.table("policy_mart_history")
+
 
 def register_inputs(spark: SparkSession, data_dir: str, database: str) -> dict[str, str]:
     """Name the Parquet datasets of a folder in the catalog; returns the names for ``Inputs(catalog=...)``."""

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-from digisales.schemas import INPUT_SCHEMAS
+from digisales.schemas import TABLE_SCHEMAS
 
 
 def data_root() -> str:
@@ -20,7 +20,7 @@ def data_root() -> str:
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in INPUT_SCHEMAS:
+    for name in TABLE_SCHEMAS:
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)

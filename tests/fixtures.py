@@ -9,18 +9,18 @@ from __future__ import annotations
 import datetime as _dt
 from decimal import Decimal
 
-from digisales.schemas import INPUT_SCHEMAS
+from digisales.schemas import TABLE_SCHEMAS
 from digisales.sources.tables import Inputs
 
 
 def frame(spark, name: str, rows: list[dict]):
-    schema = INPUT_SCHEMAS[name]
+    schema = TABLE_SCHEMAS[name]
     data = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
     return spark.createDataFrame(data, schema)
 
 
 def inputs(spark, **tables: list[dict]) -> Inputs:
-    frames = {name: frame(spark, name, tables.get(name, [])) for name in INPUT_SCHEMAS}
+    frames = {name: frame(spark, name, tables.get(name, [])) for name in TABLE_SCHEMAS}
     return Inputs(spark, None, **frames)
 
 
@@ -38,7 +38,7 @@ def rate(x: str) -> Decimal:
 
 def margins(**values: str) -> dict:
     """Seven margins, all 0.010000 unless given."""
-    names = [f.name for f in INPUT_SCHEMAS["plan_map"].fields][2:]
+    names = [f.name for f in TABLE_SCHEMAS["plan_map"].fields][2:]
     out = {n: rate("0.01") for n in names}
     out.update({k: (rate(v) if v is not None else None) for k, v in values.items()})
     return out
