@@ -25,7 +25,7 @@ from digisales.operators import customers as customer_ops
 from digisales.operators import margins as margin_ops
 from digisales.operators import policies as policy_ops
 from digisales.operators import submissions as submission_ops
-from digisales.plans import audits, dashboard, estimates, history, households, models
+from digisales.plans import audits, campaigns, dashboard, estimates, filters, history, households, models, partners
 from digisales.plans import mart as mart_plans
 from digisales.plans import publish, refresh
 from digisales.plans import report as report_plans
@@ -509,6 +509,50 @@ def vip_tier_movement(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     return history.vip_tier_movement(inputs(spark, data_dir), as_of)
 
 
+# Campaigns
+
+
+def open_upsell_leads(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Digital buyers without a follow-on so far whose 180 days are still open."""
+    return campaigns.open_upsell_leads(inputs(spark, data_dir), as_of)
+
+
+def upsell_conversion_projection(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The 180-day follow-on rate to expect of each sale month."""
+    return campaigns.upsell_conversion_projection(inputs(spark, data_dir), as_of)
+
+
+def digital_buyer_uplift(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Follow-on rate of digital starters beside that of comparable traditional ones."""
+    return campaigns.digital_buyer_uplift(inputs(spark, data_dir), as_of)
+
+
+def product_affinity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product groups that owners of other groups also hold."""
+    return campaigns.product_affinity_rules(inputs(spark, data_dir))
+
+
+# Dashboard filters
+
+
+def city_standardisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored city value with the most used spelling of that city."""
+    return filters.city_standardisation(inputs(spark, data_dir))
+
+
+def dashboard_filter_totals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sales, buyers and premium for every combination of the dashboard's filters."""
+    return filters.dashboard_filter_totals(inputs(spark, data_dir), as_of)
+
+
+# Partners
+
+
+def partner_sales_extract(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Digital sales for marketplace partners, a folder for each, without buyers who stand out."""
+    return partners.partner_sales_extract(inputs(spark, data_dir), path)
+
+
 # Learned scores
 
 
