@@ -532,6 +532,11 @@ def product_affinity_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.product_affinity_rules(inputs(spark, data_dir))
 
 
+def upsell_credit_by_source(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Follow-on business per marketplace source, each follow-on shared among the sales before it."""
+    return campaigns.upsell_credit_by_source(inputs(spark, data_dir), as_of)
+
+
 # Dashboard filters
 
 

@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from digisales.functions.calendar import as_date, issue_date, month_start, year_start
-from digisales.functions.premium import upsell_ape
+from digisales.functions.premium import UPSELL_APE_EXPR_SQL, upsell_ape
 from digisales.operators.busy import beside_owner, busy_owners
 from digisales.operators.joins import lookup
 from digisales.operators.policies import digital_plans, follow_on_candidates, not_cancelled, owner_links
-from digisales.operators.upsell import owner_days
+from digisales.operators.upsell import forward_window_matches, owner_days
 from digisales.plans.dashboard import candidate_owner_pairs, owned, sale_owner_pairs
+from digisales.plans.partners import partner_name
 from digisales.rules import DIGITAL_PLANS, REPORT_YEARS_BACK, UPSELL_MAX_DAYS
 from digisales.session import written
 from digisales.sources.tables import Inputs
 
+SUM_MONEY = "decimal(28,2)"
 STEP_DAYS = 30
 STEPS = UPSELL_MAX_DAYS // STEP_DAYS
 
@@ -163,6 +165,41 @@ def product_affinity_rules(t: Inputs, min_support: float = 0.01, min_confidence:
     )
 
 
+def upsell_credit_by_source(t: Inputs, as_of) -> DataFrame:
+    """Follow-ons and their premium per marketplace source, each shared among the sales before it.
+
+    A follow-on is worth the same to every pair of an earlier sale and its source.  Follow-ons of
+    one owner on one day have the same earlier sales, so these are counted for the day.  Only
+    a follow-on with several owners needs its own pairs, as a sale may be reached through each.
+    """
+    partners = t.submissions.select("pol_num", partner_name(F.col("source")).alias("source")).distinct()
+    sales = sale_owner_pairs(t, as_of).join(partners, "pol_num", "left").withColumnRenamed("cli_num", "owner")
+    sold = sales.groupBy("owner", "issue_date", "source").agg(F.count(F.lit(1)).alias("sales"))
+
+    ape = F.coalesce(upsell_ape(F.col("mode_prem"), F.col("pmt_mode")), F.lit(0)).cast(SUM_MONEY)
+    amounts = follow_on_candidates(t.policies).select("pol_num", issue_date(F.col("pol_iss_dt")).alias("day"), ape.alias("ape"))
+    owners = owner_links(t.policy_links, active_only=True).groupBy("pol_num").agg(F.collect_set("cli_num").alias("owners"))
+    later = amounts.where(F.col("day") > F.lit(year_start(as_of, REPORT_YEARS_BACK))).join(owners, "pol_num")
+    days = later.where("size(owners) = 1").groupBy(F.col("owners")[0].alias("owner"), "day").agg(
+        F.count(F.lit(1)).alias("follow_ons"), F.sum("ape").alias("ape")
+    )
+    shared = later.where("size(owners) > 1").select(
+        F.explode("owners").alias("owner"), "day", F.lit(1).cast("long").alias("follow_ons"), "ape", F.col("pol_num").alias("follow_on")
+    )
+    window = {"key": "owner", "anchor_date": "issue_date", "candidate_date": "day"}
+    by_day = forward_window_matches(sold, days, **window, carry=("source", "sales"))
+    by_pair = forward_window_matches(sales, shared, **window, carry=("source", "pol_num"), busy=busy_owners(t.policy_links))
+    by_pair = by_pair.drop("owner", "_w_anchor").distinct().withColumn("sales", F.lit(1).cast("long"))
+    what = ["owner", "follow_on", "day", "follow_ons", "ape"]
+    credit = by_day.unionByName(by_pair, allowMissingColumns=True).groupBy(*what, "source").agg(F.sum("sales").alias("sales"))
+    # One row for each source beside the total of all sources.
+    share = F.col("sales") / F.sum("sales").over(Window.partitionBy(*what))
+    return credit.withColumn("share", share).groupBy("source", month_start(F.col("day")).alias("month")).agg(
+        F.sum(F.col("share") * F.col("follow_ons")).alias("follow_ons"),
+        F.sum(F.col("share") * F.col("ape").cast("double")).alias("ape_upsell"),
+    )
+
+
 # The same results stated as SQL (DuckDB, run date 2026-06-30).
 _SALES_AND_FOLLOW_ONS = """
 live AS (
@@ -244,3 +281,17 @@ SELECT (SELECT LIST(g ORDER BY g) FROM bits x WHERE x.bit & a.s > 0) AS antecede
 FROM counts a JOIN bits c ON a.s & c.bit = 0 JOIN counts w ON w.s = a.s + c.bit JOIN counts one ON one.s = c.bit, t
 WHERE w.n / t.n >= 0.01 AND w.n / a.n >= 0.2
 """
+
+UPSELL_CREDIT_BY_SOURCE_SQL = f"""
+WITH {_SALES_AND_FOLLOW_ONS},
+pairs AS (
+  SELECT DISTINCT f.pol_num AS follow_on, f.d, s.pol_num, upper(trim(b.source)) AS source
+  FROM live s JOIN live f ON f.cli_num = s.cli_num AND NOT f.digital AND f.d - s.d BETWEEN 1 AND 180
+  LEFT JOIN submissions b ON b.pol_num = s.pol_num
+  WHERE s.digital AND s.d >= DATE '2024-01-01'
+),
+shares AS (SELECT *, 1 / COUNT(*) OVER (PARTITION BY follow_on) AS share FROM pairs)
+SELECT source, CAST(date_trunc('month', d) AS DATE) AS month, SUM(share) AS follow_ons,
+       SUM(share * COALESCE({UPSELL_APE_EXPR_SQL}, 0)) AS ape_upsell
+FROM shares JOIN policies p ON p.pol_num = follow_on GROUP BY 1, 2
+"""
