@@ -25,7 +25,7 @@ from digisales.operators import customers as customer_ops
 from digisales.operators import margins as margin_ops
 from digisales.operators import policies as policy_ops
 from digisales.operators import submissions as submission_ops
-from digisales.plans import audits, campaigns, dashboard, estimates, filters, history, households, models, partners
+from digisales.plans import audits, campaigns, dashboard, estimates, filters, forecast, history, households, models, partners
 from digisales.plans import mart as mart_plans
 from digisales.plans import publish, refresh
 from digisales.plans import report as report_plans
@@ -537,6 +537,11 @@ def upsell_credit_by_source(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     return campaigns.upsell_credit_by_source(inputs(spark, data_dir), as_of)
 
 
+def digital_sales_forecast(spark: SparkSession, data_dir: str, cutoff="2025-12-31") -> DataFrame:
+    """Expected digital sales per source, plan and month of the half year after the cutoff."""
+    return forecast.digital_sales_forecast(inputs(spark, data_dir), cutoff)
+
+
 # Dashboard filters
 
 
