@@ -10,9 +10,11 @@ Steps:
    key for each table, and a sketch of 64 signs.
 2. Within a bucket, each vector is paired with the earlier one whose sketch is nearest
    and with the first one that is near.  These pairs are few whatever the bucket's size.
-3. Pairs are checked by their exact cosine; links give components.
-4. All members of a component are compared with each other, in blocks, which counts each
-   vector's links.  Links lie within components, so one that no table showed counts too.
+3. Pairs are checked by their exact cosine; links give groups.
+4. Hashing can miss a link.  So the vectors of a label are all held against each other, in
+   blocks, and links between different groups join these to components.
+5. All members of a component are compared with each other, in blocks, which counts each
+   vector's links.
 """
 
 from __future__ import annotations
@@ -43,8 +45,11 @@ SIGNS_APART = 17
 SKETCHES_AT_ONCE = 512
 # Members of a component that one task compares with as many others.
 BLOCK = 1_000
+# Numbers in one part of a label's vectors; a task holds two parts, and the cosines of some rows with one part.
+PART_NUMBERS = 4_000_000
+ROWS_AT_ONCE = 128
 
-HASHED = "vec_id long, label string, h1 long, h2 long, keys array<long>, signs long"
+HASHED = "vec_id long, label string, h1 long, h2 long, embedding {}, keys array<long>, signs long"
 VECTOR = ["h1", "h2"]
 
 
@@ -78,7 +83,7 @@ def _hashed(batches: Iterator[pa.RecordBatch], projections: int) -> Iterator[pa.
         for rows, x in matrices(iter([batch]), "embedding"):
             some = x.any(1)
             rows, x = rows[some], unit(x[some].astype(float))
-            own = batch.select(["vec_id", "label", *VECTOR]).take(pa.array(rows))
+            own = batch.select(["vec_id", "label", *VECTOR, "embedding"]).take(pa.array(rows))
             keys, signs = bucket_keys(x, projections)
             lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * TABLES, keys.ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays([*own.columns, lists, pa.array(signs.view(np.int64))], names)
@@ -137,6 +142,42 @@ def _units(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, np.ndarray
         yield from zip(rows.tolist(), unit(x.astype(float)), strict=True)
 
 
+def _links_between_groups(block: pa.Table, least: float) -> pa.Table:
+    """Pairs of different groups with a link between the two parts of a block, or within its only one."""
+    block = block.combine_chunks()
+    group, part = (block.column(c).to_numpy() for c in ("group", "part"))
+    x = np.concatenate([unit(x.astype(float)) for _, x in matrices(iter(block.to_batches()), "embedding")])
+    first = part == part[0]
+    sides = (first, first) if first.all() else (first, ~first)
+    (x, y), (a, b) = ([values[side] for side in sides] for values in (x, group))
+    found = [np.zeros((0, 2), np.int64)]
+    for i in range(0, len(x), ROWS_AT_ONCE):
+        rows, others = np.nonzero(x[i : i + ROWS_AT_ONCE] @ y.T >= least)
+        ends = np.stack([a[i + rows], b[others]], 1)
+        found.append(np.unique(ends[ends[:, 0] != ends[:, 1]], axis=0))
+    ends = np.unique(np.concatenate(found), axis=0)
+    return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+
+def links_between_groups(vectors: DataFrame, least: float) -> DataFrame:
+    """``(a, b)``: groups with a link between them, from all pairs of vectors with the same label and length.
+
+    ``vectors`` needs ``label``, ``h1``, ``embedding`` and its ``group``.  The work grows with the square
+    of a label's distinct vectors; a task's memory does not grow.
+    """
+    rows = vectors.select("label", F.size("embedding").alias("length"), "h1", "group", "embedding")
+    parts = F.ceil(F.count("*") * F.col("length") / PART_NUMBERS).cast("int")
+    sizes = rows.groupBy("label", "length").agg(parts.alias("parts"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    rows = rows.join(sizes, ["label", "length"]).withColumn("part", F.pmod("h1", "parts").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = rows.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+
+    def linked(block: pa.Table) -> pa.Table:
+        return _links_between_groups(block, least)
+
+    return rows.groupBy("label", "length", "low", "high").applyInArrow(linked, "a long, b long").distinct()
+
+
 def _counted(block: pa.Table, least: float) -> pa.Table:
     """How many linked vectors each one has in the other part of its block, or in its own part where there is one."""
     units = dict(_units(block.combine_chunks().to_batches()[0], "embedding"))
@@ -176,32 +217,33 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     count as links of each other where they are alike, and share a component.  Rows without a
     ``vec_id`` are left out.
 
-    Two vectors at the least cosine, alone in their component, meet with a chance of 99%
-    while no label has more than about 300,000 vectors, and 88% at ten million; at a cosine of
-    0.97 it is over 99%.
+    No link is left out.  The final comparison of a label's vectors takes time that grows with
+    the square of their number, spread over tasks of bounded memory.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding").filter("vec_id is not null")
     rows = rows.withColumn("h1", F.xxhash64("label", "embedding")).withColumn("h2", F.xxhash64(F.lit(1), "embedding", "label"))
     labelled = rows.filter("label is not null")
     largest = labelled.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    hashed = labelled.mapInArrow(partial(_hashed, projections=projections_for(largest)), HASHED)
+    schema = HASHED.format(vectors.schema["embedding"].dataType.simpleString())
+    hashed = labelled.mapInArrow(partial(_hashed, projections=projections_for(largest)), schema)
     distinct = written(
         hashed.groupBy(*VECTOR).agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("label", "keys", "signs")]
+            F.min("vec_id").alias("node"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("label", "embedding", "keys", "signs")]
         ),
         "distinct-vectors",
     )
     entries = distinct.select(F.explode("keys").alias("key"), "label", "node", "signs").select(F.xxhash64("key", "label").alias("key"), "node", "signs")
     entries = entries.repartition("key").sortWithinPartitions("key", "node")
     pairs = written(entries.mapInArrow(_candidates, "a long, b long").filter("a != b").distinct(), "vector-pairs")
-    involved = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    near = distinct.join(involved, "node", "left_semi").select("node", "copies", *VECTOR)
-    near = near.join(labelled.withColumnRenamed("vec_id", "node"), ["node", *VECTOR]).dropDuplicates(["node", *VECTOR])
-    near = written(near, "near-vectors")
-    sides = [near.select(F.col("node").alias(n), F.col("label").alias(f"label_{n}"), F.col("embedding").alias(x)) for n, x in (("a", "x"), ("b", "y"))]
+    sides = [distinct.select(F.col("node").alias(n), F.col("label").alias(f"label_{n}"), F.col("embedding").alias(x)) for n, x in (("a", "x"), ("b", "y"))]
     checked = pairs.join(sides[0], "a").join(sides[1], "b").filter("label_a = label_b").select("a", "b", "x", "y")
-    components = written(connected_components(checked.mapInArrow(partial(_cosines, least=least), "a long, b long")), "vector-groups")
+    groups = written(connected_components(checked.mapInArrow(partial(_cosines, least=least), "a long, b long")), "vector-groups")
     discard(pairs)
+    grouped = distinct.join(groups, "node", "left").select(distinct["*"], F.coalesce("component", "node").alias("group"), F.col("component").alias("met"))
+    joined = connected_components(written(links_between_groups(grouped, least), "group-links")).withColumnRenamed("node", "group")
+    components = grouped.select("node", "group", "met").join(joined, "group", "left").select("node", F.coalesce("component", "met").alias("component"))
+    components = written(components.filter("component is not null").distinct(), "vector-components")
+    near = distinct.select("node", "copies", *VECTOR, "embedding")
     counts = linked_counts(near.join(components, "node"), least)
     found = distinct.join(components, "node", "left").filter("copies > 1 or component is not null").join(counts, VECTOR, "left")
     found = found.select(

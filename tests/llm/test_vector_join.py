@@ -58,6 +58,16 @@ def test_links_match_all_pairs(spark, monkeypatch, block):
     assert found == all_pairs(rows)
 
 
+@pytest.mark.parametrize("numbers", [4_000_000, 3_000])
+def test_links_that_no_table_shows_are_found(spark, monkeypatch, numbers):
+    monkeypatch.setattr(vector_join, "projections_for", lambda largest: 40)
+    monkeypatch.setattr(vector_join, "PART_NUMBERS", numbers)
+    rows = made_up_vectors()
+    vectors = spark.createDataFrame([(*r, "own", -1) for r in rows], SCHEMA).repartition(4)
+    found = {r.vec_id: tuple(r)[1:] for r in vector_join.near_duplicate_vectors(vectors).collect()}
+    assert found == all_pairs(rows)
+
+
 def test_repeated_ids_and_empty_tables(spark):
     assert vector_join.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [0.0, 2.0], 1), (None, [1.0, 0.0], 1)]
