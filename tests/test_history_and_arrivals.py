@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from digisales import jobs
+from digisales.plans import backfill
 from digisales.plans import mart as mart_plans
 from digisales.plans.backfill import RUN_DATE, mart_history
 from digisales.schemas import MART_COLUMNS
@@ -50,3 +51,11 @@ def test_stream_fed_in_two_arrivals_equals_whole_table(spark, sf0001):
         .agg(F.countDistinct("shopee_order_id").alias("orders"))
     )
     assert _same(result.select("batch_trxn_dt", "source", "orders"), expected)
+
+
+def test_history_rows_are_copied_to_run_dates_after_all_joins(spark, sf0001):
+    t = Inputs(spark, sf0001)
+    for history in (backfill.mart_history, backfill.mart_history_with_past_buyers):
+        plan = history(t, "2026-06-30")._jdf.queryExecution().optimizedPlan().toString()
+        copied = plan.index("Generate explode")
+        assert "Join" not in plan[:copied] and "Join" in plan[copied:]
