@@ -3,10 +3,9 @@ pairs and sale valuation as submissions and policies arrive.
 
 Every query keeps its progress in a checkpoint folder, so a restart after a
 stop resumes from the last committed batch: the file sources remember which
-files they have read, aggregates and de-duplication keep their state there,
-and the Parquet sink commits each batch exactly once.  Aggregates are emitted
-in complete mode (their results are small: a row per source and day or per
-month); row outputs are appended.  ``run_available`` processes whatever has
+files they have read, and aggregates and de-duplication keep their state there.
+Aggregates are emitted in complete mode (their results are small: a row per source
+and day or per month); row outputs are appended.  ``run_available`` processes whatever has
 arrived and stops, which is how a scheduled job or a test drives a stream.
 
 Nothing here uses a watermark: the feed is allowed to deliver rows of any age,
@@ -25,23 +24,19 @@ from digisales.functions.calendar import issue_date, month_start, year_start
 from digisales.functions.premium import annual_premium
 from digisales.functions.valuation import channel_class, class_margin, new_business_value
 from digisales.operators.agents import agent_hierarchy, agent_tier_at_issue
+from digisales.operators.busy import busy_owners
 from digisales.operators.margins import margin_by_quarter
 from digisales.operators.policies import (
+    digital_plans,
     digital_prefix_plans,
     issued_since,
+    not_cancelled,
+    other_plans,
     owner_links,
     policy_owners,
 )
-from digisales.operators.upsell import DEFAULT_BUCKET_DAYS
-from digisales.rules import (
-    DIGITAL_PLANS,
-    EXCLUDED_STATUSES,
-    MART_SALE,
-    MART_YEARS_BACK,
-    REPORT_YEARS_BACK,
-    UPSELL_MAX_DAYS,
-    UPSELL_MIN_DAYS,
-)
+from digisales.operators.upsell import upsell_pairs
+from digisales.rules import MART_SALE, MART_YEARS_BACK, REPORT_YEARS_BACK
 from digisales.schemas import INPUT_SCHEMAS, MART_SALES_COLUMNS
 from digisales.sources.store import TableStore
 from digisales.sources.tables import Inputs, table_path
@@ -99,19 +94,6 @@ def _complete_to_table(df: DataFrame, store: TableStore, name: str, checkpoint:
     )
 
 
-def _append_to_folder(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Append rows to a Parquet folder; the sink's log makes each batch land once."""
-    return (
-        df.writeStream.outputMode("append")
-        .queryName(name)
-        .format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def import_counts(submissions: DataFrame) -> DataFrame:
     """Rows per source and import date, repeats included."""
     return submissions.groupBy(
@@ -171,62 +153,61 @@ def stream_daily_orders(t: Inputs, store: TableStore) -> DataFrame:
     return store.read("daily_orders")
 
 
-def _owned_stream(t: Inputs) -> DataFrame:
-    """Policies joined to their active owner links, both arriving as streams."""
-    pol = read_stream(t, "policies").where(
-        F.col("pol_stat_cd").isNotNull() & ~F.col("pol_stat_cd").isin(*EXCLUDED_STATUSES)
-    )
-    links = owner_links(read_stream(t, "policy_links"), active_only=True)
-    return pol.join(links, "pol_num", "inner").select(
-        "cli_num", "pol_num", "plan_code_base", issue_date(F.col("pol_iss_dt")).alias("issue_date")
-    )
+def policy_and_link_feed(t: Inputs) -> DataFrame:
+    """Policies that count and active owner links as one feed; only links have a ``cli_num``."""
+    policies = not_cancelled(read_stream(t, "policies")).where("plan_code_base is not null")
+    links = owner_links(read_stream(t, "policy_links"), active_only=True).where("cli_num is not null")
+    facts = policies.select("pol_num", "plan_code_base", issue_date(F.col("pol_iss_dt")).alias("issue_date"))
+    return facts.unionByName(links, allowMissingColumns=True).where("pol_num is not null")
 
 
-def upsell_pair_stream(t: Inputs, as_of) -> DataFrame:
-    """Sale and follow-on pairs from streams of policies and links.
+def newly_owned(arrived: DataFrame, batch_id: int) -> DataFrame:
+    """Policies with their owner that a batch completes, be it with the policy or with the link."""
+    links = arrived.where("cli_num is not null").select("pol_num", "cli_num", "batch")
+    policies = arrived.where("cli_num is null").select("pol_num", "plan_code_base", "issue_date", "batch")
+    new, earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
+    by_policy = policies.where(new).drop("batch").join(links.where(new | earlier).drop("batch"), "pol_num")
+    by_link = policies.where(earlier).drop("batch").join(links.where(new).drop("batch"), "pol_num")
+    return by_policy.unionByName(by_link)
 
-    Both sides are stream-stream joins with state kept for every key, so a
-    follow-on that arrives before or long after its sale still meets it; the
-    final de-duplication emits each pair once.  Follow-ons are keyed on owner and
-    ``DEFAULT_BUCKET_DAYS`` of issue dates, and a sale waits in each of these that its
-    window reaches, so the state of a busy owner is spread over many keys.
-    """
-    start = year_start(as_of, REPORT_YEARS_BACK)
-    bucket = lambda date, days: F.floor((F.unix_date(date) + days) / DEFAULT_BUCKET_DAYS)
-    sales = _owned_stream(t).where(
-        F.col("plan_code_base").isin(*DIGITAL_PLANS) & (F.col("issue_date") >= F.lit(start))
-    )
-    reached = F.sequence(bucket("issue_date", UPSELL_MIN_DAYS), bucket("issue_date", UPSELL_MAX_DAYS))
-    sales = sales.withColumn("_bucket", F.explode(reached))
-    cands = _owned_stream(t).where(
-        F.col("plan_code_base").isNotNull() & ~F.col("plan_code_base").isin(*DIGITAL_PLANS)
-    ).select(
-        F.col("cli_num").alias("_c_cli"),
-        F.col("pol_num").alias("cc_upsell"),
-        F.col("issue_date").alias("_c_date"),
-        bucket("issue_date", 0).alias("_c_bucket"),
-    )
-    gap = F.datediff(F.col("_c_date"), F.col("issue_date"))
-    pairs = sales.join(
-        cands,
-        (F.col("cli_num") == F.col("_c_cli"))
-        & (F.col("_bucket") == F.col("_c_bucket"))
-        & gap.between(UPSELL_MIN_DAYS, UPSELL_MAX_DAYS),
-        "inner",
-    )
-    return pairs.select(
-        "cli_num", "pol_num", "cc_upsell", gap.cast("int").alias("gap_days")
-    ).dropDuplicates(["cli_num", "pol_num", "cc_upsell"])
+
+def new_upsell_pairs(owned: DataFrame, batch_id: int, as_of, busy: list[str] | None = None) -> DataFrame:
+    """Sale and follow-on pairs of which a batch brought the sale, the follow-on or both."""
+    sales = digital_plans(owned).where(F.col("issue_date") >= F.lit(year_start(as_of, REPORT_YEARS_BACK)))
+    follow_ons = other_plans(owned)
+    new, earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
+    of_new_sales = upsell_pairs(sales.where(new), follow_ons.where(new | earlier), busy=busy)
+    return of_new_sales.unionByName(upsell_pairs(sales.where(earlier), follow_ons.where(new), busy=busy))
 
 
 def stream_upsell_pairs(t: Inputs, store: TableStore, as_of) -> DataFrame:
-    out = f"{store.location}/upsell_pairs"
-    run_available(
-        _append_to_folder(
-            upsell_pair_stream(t, as_of), out, f"{store.location}/_ck/upsell_pairs", "upsell_pairs"
-        )
-    )
-    return t.spark.read.parquet(out)
+    """Sale and follow-on pairs from streams of policies and links, each pair once.
+
+    What arrived is kept in tables with a partition for each batch, so a follow-on that comes
+    before or long after its sale still meets it.  A batch is joined as a whole with
+    what earlier ones left.  One that is repeated after a stop keeps the partitions that it had
+    finished, and makes the others from the same rows.
+    """
+
+    def add(rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        if not store.exists(name) or store.read(name).where(F.col("batch") == batch_id).isEmpty():
+            store.overwrite_partitions(rows.withColumn("batch", F.lit(batch_id).cast("long")), name, "batch")
+        return store.read(name)
+
+    def pair_arrivals(batch: DataFrame, batch_id: int) -> None:
+        arrived = add(batch, "upsell_arrivals", batch_id)
+        owned = add(newly_owned(arrived, batch_id), "upsell_owned", batch_id)
+        pairs = new_upsell_pairs(owned, batch_id, as_of, busy).distinct()
+        if store.exists("upsell_pairs"):
+            # A link that comes again makes its pairs again.
+            pairs = pairs.join(store.read("upsell_pairs"), ["cli_num", "pol_num", "cc_upsell"], "left_anti")
+        add(pairs, "upsell_pairs", batch_id)
+
+    busy = busy_owners(t.policy_links)
+    feed = policy_and_link_feed(t).writeStream.queryName("upsell_pairs")
+    feed = feed.option("checkpointLocation", f"{store.location}/_ck/upsell_arrivals")
+    run_available(feed.foreachBatch(pair_arrivals).trigger(availableNow=True).start())
+    return store.read("upsell_pairs").drop("batch")
 
 
 def valued_sale_basis(t: Inputs, as_of) -> DataFrame:

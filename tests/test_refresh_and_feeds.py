@@ -4,6 +4,7 @@ submissions and restartable streams."""
 from __future__ import annotations
 
 import datetime as _dt
+import pathlib
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from digisales.plans import publish, refresh
 from digisales.sources.store import TableStore
 from digisales.sources.tables import Inputs, InputSchemaError, register_inputs
 from digisales.streaming import feeds
+from fixtures import frame, ts
 
 AS_OF = _dt.date(2026, 6, 30)
 
@@ -156,6 +158,33 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf0001):
     assert out.select("cli_num", "pol_num", "cc_upsell").distinct().count() == n
 
 
+def test_upsell_pairs_over_several_arrivals(spark, tmp_path, monkeypatch):
+    """A follow-on before its sale, a late link, a repeated one, and a run that stops before its pairs are stored."""
+    sale = {"pol_num": "s", "plan_code_base": "FDB01", "pol_stat_cd": "1", "pol_iss_dt": ts(2025, 1, 10)}
+    others = [{"pol_num": n, "plan_code_base": "TRAD1", "pol_stat_cd": "1", "pol_iss_dt": ts(2025, m, 10)} for n, m in (("a", 2), ("b", 3), ("c", 12))]
+    link = lambda n: {"pol_num": n, "cli_num": "x", "link_typ": "O", "rec_status": "A"}
+    arrivals = [(others[:1], [link("a"), link("s")]), ([sale], []), (others[1:], [link("a"), link("c")]), ([], [link("b")])]
+    store = jobs.new_store(spark, "test_pair_arrivals")
+    t = Inputs(spark, str(tmp_path))
+    found = []
+
+    def stopped(*_):
+        raise Stopped("stopped")
+
+    for policies, links in arrivals:
+        frame(spark, "policies", policies).coalesce(1).write.mode("append").parquet(f"{tmp_path}/policies.parquet")
+        frame(spark, "policy_links", links).coalesce(1).write.mode("append").parquet(f"{tmp_path}/policy_links.parquet")
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            patch.setattr(feeds, "new_upsell_pairs", stopped)
+            feeds.stream_upsell_pairs(t, store, AS_OF)
+        found.append(sorted(tuple(r) for r in feeds.stream_upsell_pairs(t, store, AS_OF).collect()))
+    a, b = ("x", "s", "a", 31), ("x", "s", "b", 59)
+    assert found == [[], [a], [a], [a, b]]
+    # Arrivals are joined as a whole, without a state entry for each row.
+    progress = pathlib.Path(store.location.removeprefix("file:"), "_ck")
+    assert list(progress.glob("*/commits/*")) and not list(progress.glob("*/state/*"))
+
+
 def test_streamed_valuation_matches_mart_sales(spark, sf0001):
     t = Inputs(spark, sf0001)
     streamed = jobs.streaming_sale_valuation(spark, sf0001)
