@@ -39,7 +39,7 @@ from digisales.plans.mart import (
     mart_stage_frames,
 )
 from digisales.schemas import INPUT_SCHEMAS, MART_COLUMNS
-from digisales.session import checkpoint_root
+from digisales.session import discard, written
 from digisales.sources.store import TableStore, committed, file_version
 from digisales.sources.tables import Inputs
 
@@ -159,32 +159,39 @@ def changed_rows(old: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
 
 
 def affected_owners(old: Inputs, new: Inputs) -> DataFrame:
-    """Distinct ``cli_num`` of owners whose mart rows may differ between the versions."""
+    """Distinct ``cli_num`` of owners whose mart rows may differ between the versions.
+
+    Changed keys are stored, as they are few and meet large tables.  These are only looked up in
+    ``new``: a link or customer that only ``old`` has is a changed row itself.
+    """
     changed = lambda name, *keys: changed_rows(old.table(name), new.table(name), *keys)
-    links = changed("policy_links", "pol_num", "cli_num")
+    links = written(changed("policy_links", "pol_num", "cli_num"), "changed-links")
     policies = reduce(DataFrame.unionByName, [changed("policies", "pol_num"), changed("submissions", "pol_num"), links.select("pol_num")])
-    all_links = old.policy_links.unionByName(new.policy_links).select("pol_num", "cli_num")
-    via_policy = all_links.join(policies.where("pol_num is not null").distinct(), "pol_num", "left_semi").select("cli_num")
+    policies = written(policies.where("pol_num is not null").distinct(), "changed-policies")
+    via_policy = new.policy_links.join(policies, "pol_num", "left_semi").select("cli_num")
     ids = changed("agent_master", "id_num").where("id_num is not null")
-    all_customers = old.customers.unionByName(new.customers).select("cli_num", "id_num")
-    via_agent = all_customers.join(ids, "id_num", "left_semi").select("cli_num")
+    via_agent = new.customers.join(ids, "id_num", "left_semi").select("cli_num")
     via_datamart = changed("policy_mart", "po_num").withColumnRenamed("po_num", "cli_num")
     owners = [via_policy, via_agent, via_datamart, links.select("cli_num"), changed("customers", "cli_num")]
-    return reduce(DataFrame.unionByName, owners).where("cli_num is not null").distinct()
+    owners = written(reduce(DataFrame.unionByName, owners).where("cli_num is not null").distinct(), "affected-owners")
+    discard(links, policies)
+    return owners
 
 
 def restrict_to_owners(t: Inputs, owners: DataFrame) -> Inputs:
-    """The inputs cut down to what the mart rows of ``owners`` depend on."""
-    links = t.policy_links.join(owners, "cli_num", "left_semi")
+    """The inputs cut down to what the mart rows of ``owners`` depend on.
+
+    Each is stored, so that the mart's many reads of a table don't search the whole one every time.
+    """
+    links = written(t.policy_links.join(owners, "cli_num", "left_semi"), "owners-links")
     pols = links.select("pol_num").distinct()
+    datamart = t.policy_mart.join(owners.select(F.col("cli_num").alias("po_num")), "po_num", "left_semi")
     return t.replace(
         policy_links=links,
-        policies=t.policies.join(pols, "pol_num", "left_semi"),
-        submissions=t.submissions.join(pols, "pol_num", "left_semi"),
-        customers=t.customers.join(owners, "cli_num", "left_semi"),
-        policy_mart=t.policy_mart.join(
-            owners.select(F.col("cli_num").alias("po_num")), "po_num", "left_semi"
-        ),
+        policies=written(t.policies.join(pols, "pol_num", "left_semi"), "owners-policies"),
+        submissions=written(t.submissions.join(pols, "pol_num", "left_semi"), "owners-submissions"),
+        customers=written(t.customers.join(owners, "cli_num", "left_semi"), "owners-customers"),
+        policy_mart=written(datamart, "owners-datamart"),
     )
 
 
@@ -210,12 +217,13 @@ def incremental_mart_refresh(old: Inputs, new: Inputs, store: TableStore, as_of=
     built = facts.get("fingerprint") == input_fingerprint(old) and facts["as_of"][:4] == str(as_of.year)
     if not built or lookups_changed(old, new):
         return refresh_mart(new, store, as_of)
-    checkpoint_root(new.spark)
-    owners = affected_owners(old, new).checkpoint()
-    fresh = digital_sales_mart(restrict_to_owners(new, owners), as_of)
+    owners = affected_owners(old, new)
+    of_owners = restrict_to_owners(new, owners)
+    fresh = digital_sales_mart(of_owners, as_of)
     kept = store.read(MART_TABLE).join(owners, "cli_num", "left_anti")
     merged = kept.select(*MART_COLUMNS).unionByName(fresh.select(*MART_COLUMNS))
     store.publish(merged, MART_TABLE, run_id=uuid.uuid4().hex[:12], as_of=as_of.isoformat(), fingerprint=input_fingerprint(new))
+    discard(owners, of_owners.policy_links, of_owners.policies, of_owners.submissions, of_owners.customers, of_owners.policy_mart)
     return store.read(MART_TABLE)
 
 

@@ -121,6 +121,26 @@ def test_only_touched_owners_are_recomputed(spark, sf0001):
     assert owners == {r.cli_num for r in new.policy_links.where(F.col("pol_num") == pol).collect()}
 
 
+def test_owners_of_links_and_customers_that_are_gone_are_recomputed(spark, sf0001):
+    new = Inputs(spark, sf0001)
+    link = new.policy_links.where("link_typ = 'O'").orderBy("pol_num", "cli_num").limit(1)
+    gone = link.withColumn("cli_num", F.lit("moved away"))
+    customer = new.customers.orderBy("cli_num").limit(1).withColumn("cli_num", F.lit("forgotten"))
+    old = new.replace(policy_links=new.policy_links.unionByName(gone), customers=new.customers.unionByName(customer))
+    owners = {r.cli_num for r in refresh.affected_owners(old, new).collect()}
+    others = new.policy_links.join(link.select("pol_num"), "pol_num", "left_semi")
+    assert owners == {"moved away", "forgotten", *[r.cli_num for r in others.collect()]}
+
+
+def test_merge_reads_the_rows_of_touched_owners_from_small_tables(spark, sf0001):
+    t = Inputs(spark, sf0001)
+    owners = t.policy_links.where("link_typ = 'O'").select("cli_num").distinct().orderBy("cli_num").limit(5)
+    cut = refresh.restrict_to_owners(t, owners)
+    for name in ("policies", "policy_links", "submissions", "customers", "policy_mart"):
+        assert not set(cut.table(name).inputFiles()) & set(t.table(name).inputFiles())
+    assert _same(cut.policy_links, t.policy_links.join(owners, "cli_num", "left_semi").select(cut.policy_links.columns))
+
+
 def test_fingerprint_sees_an_input_overwritten_in_place(spark, sf0001, tmp_path):
     t = Inputs(spark, sf0001)
     file = tmp_path / "plan_map.parquet"
