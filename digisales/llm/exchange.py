@@ -22,6 +22,8 @@ from digisales.llm import text_arrays as ta
 BUCKET_TEXT_BYTES = 4 << 20
 # Neighbouring entries that go to one bucket where any bucket will do.
 SPREAD_TOGETHER = 256
+# Ids are told apart by so many slots where every task gets to know them.
+SLOTS = 1 << 22
 
 
 def bucket_count(texts: DataFrame, column: str = "text") -> int:
@@ -31,6 +33,17 @@ def bucket_count(texts: DataFrame, column: str = "text") -> int:
     return max(4 * partitions, volume // BUCKET_TEXT_BYTES)
 
 
+def split_by_ids(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a ``doc_id`` of ``ids``, and those that have none.
+
+    Every task gets the slots of the ids, a bounded number, so that a join with few documents
+    need not shuffle the texts of all.  ``ids`` should be stored, as it is read for each part.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(SLOTS)).cast("int")
+    slots = F.broadcast(ids.select(slot.alias("_slot")).distinct())
+    return rows.join(slots, slot == F.col("_slot"), "left_semi"), rows.join(slots, slot == F.col("_slot"), "left_anti")
+
+
 def schema(names: str) -> str:
     return ", ".join(["bucket int", *[f"{name} binary" for name in names.split()]])
 

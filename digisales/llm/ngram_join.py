@@ -14,14 +14,16 @@ Steps:
 1. Each task turns its documents into shingle sets and sends one small entry for each
    segment, packed by bucket.  Entries of one task that share a segment value
    are first reduced to one, so a group of copies cannot flood a bucket.
-2. Documents that share a segment are compared with the group's first document:
-   by size and by the Hamming distance of short parity sketches, and where these
-   allow a link exactly, on their texts.  Links give components.
+2. Documents that share a segment with few others are compared with each of them, and
+   the rest with the first document of their group: by size and by the Hamming distance of
+   short parity sketches, and where these allow a link exactly, on their texts.  Links give
+   components.  A segment of few documents is settled by this and goes no further.
 3. In segments whose documents are in several components after that, each
    document is compared with a random neighbour of another component.  A group
    of near copies that are not all close to its first document grows together
    here, with work that is linear in its size.
-4. What is still apart is searched for pairs across components, in the same way.
+4. What is still apart is searched for pairs across components, in the same way.  Of
+   segments with the same documents, one is enough here.
 
 Linked sets agree in several segments, so each document can do without its most
 common ones in steps 3 and 4: a passage that many documents share does not make
@@ -51,6 +53,8 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 # Documents compared with one copy of a group's first document in one task.
 COMPARED_AT_ONCE = 2_000
+# Documents of a segment that are all compared with each other at once.
+FEW = 4
 SKETCH_WORDS = 16
 # The words of a sketch that travel with each segment of a document.
 FIRST_WORDS = 4
@@ -58,9 +62,9 @@ FIRST_WORDS = 4
 CROWD = 200
 LOW_BITS = np.uint64(48)
 
-PACKED = "keys docs m_keys m_firsts m_docs ids sizes spares sketches copy_of copies"
+PACKED = "keys docs joint m_keys m_firsts m_docs ids sizes spares sketches copy_of copies"
 FOUND = "kind int, key long, a long, b long, sketch array<long>"
-SIZE, COPY, MEMBER = 0, 1, 2
+SIZE, COPY, MEMBER, PAIR = 0, 1, 2, 3
 
 
 def shingle_sets(texts: ta.Texts, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -185,25 +189,46 @@ def _entries(batches: Iterator[pa.RecordBatch], buckets: int, percent: int) -> I
         key = (key >> np.uint64(32)).astype(np.uint32)
         order, first, _, size = exchange.grouped(key | (bucket.astype(np.uint64) << np.uint64(32)), doc)
         alone = np.sort(order[order == first])
+        joint = np.zeros(len(key), np.uint8)
+        joint[first[size > 1]] = 1
         members, firsts = order[size > 1], first[size > 1]
         full = key[members].astype(np.int64) | (bucket[members] << np.int64(32))
         pairs = np.array(copies, np.int64).reshape(-1, 2)
         evenly = lambda n: np.arange(n) * buckets // max(n, 1)
         yield from exchange.rows(
             PACKED,
-            exchange.dealt(bucket[alone], buckets, key[alone], doc[alone])
+            exchange.dealt(bucket[alone], buckets, key[alone], doc[alone], joint[alone])
             + exchange.dealt(exchange.anywhere(doc[members], buckets), buckets, full, doc[firsts], doc[members])
             + exchange.dealt(evenly(len(ids)), buckets, ids, sizes, spares, sketches)
             + exchange.dealt(evenly(len(pairs)), buckets, pairs[:, 0], pairs[:, 1]),
         )
 
 
+def _pairs_of_few(doc: np.ndarray, first: np.ndarray, few: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of documents in the same group, for the groups marked as ``few``."""
+    ends = []
+    for step in range(1, FEW):
+        at = np.flatnonzero(few[step:] & (first[step:] == first[:-step]) & (doc[step:] != doc[:-step]))
+        ends.append((doc[at], doc[at + step]))
+    a, b = (np.concatenate(x) for x in zip(*ends, strict=True))
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return a[new], b[new]
+
+
 def _shared(table: pa.Table) -> pa.Table:
     """Everything that the entries of one bucket say, as rows of ``FOUND``."""
     got = partial(exchange.received, table)
     key, doc = got("keys", np.uint32), got("docs")
     order, first, _, size = exchange.grouped(key, doc)
-    shared = size > 1
+    new = np.flatnonzero(order == first)
+    # Entries that stand for several documents of one task have more partners than are seen here.
+    joint = np.repeat(np.maximum.reduceat(got("joint", np.uint8)[order], new), size[new]) > 0
+    few = (size > 1) & (size <= FEW) & ~joint
+    one, other = _pairs_of_few(doc[order], first, few)
+    shared = (size > 1) & ~few
     members = key[order[shared]].astype(np.int64) | (np.int64(table.column("bucket")[0].as_py()) << np.int64(32))
     members = np.concatenate([members, got("m_keys")])
     a = np.concatenate([doc[first[shared]], got("m_firsts")])
@@ -211,8 +236,8 @@ def _shared(table: pa.Table) -> pa.Table:
     ids, sizes, spares, copies, of = got("ids"), got("sizes"), got("spares"), got("copies"), got("copy_of")
     sketches = got("sketches", np.int64, plain=True)
     # Only the rows of sizes, which come first, have a sketch.
-    starts = np.minimum(np.arange(len(ids) + len(of) + len(members) + 1), len(ids)).astype(np.int32) * SKETCH_WORDS
-    parts = [(SIZE, spares, ids, sizes), (COPY, 0 * of, of, copies), (MEMBER, members, a, b)]
+    starts = np.minimum(np.arange(len(ids) + len(of) + len(members) + len(one) + 1), len(ids)).astype(np.int32) * SKETCH_WORDS
+    parts = [(SIZE, spares, ids, sizes), (COPY, 0 * of, of, copies), (MEMBER, members, a, b), (PAIR, 0 * one, one, other)]
     return pa.table(
         {
             "kind": np.concatenate([np.full(len(x), kind, np.int32) for kind, x, _, _ in parts]),
@@ -292,6 +317,15 @@ def rarest_segments(members: DataFrame, labels: DataFrame, spares: DataFrame) ->
     return ranked.filter("place > spare").select("key", "doc_id").distinct()
 
 
+def one_of_each(rows: DataFrame) -> DataFrame:
+    """``(key, doc_id)`` of one key for each set of two or more documents."""
+    number = F.xxhash64("doc_id")
+    low, high = number.bitwiseAND(F.lit(2**32 - 1)), F.shiftrightunsigned(number, 32)
+    groups = rows.groupBy("key").agg(F.count("*").alias("held"), F.sum(low).alias("low"), F.sum(high).alias("high"))
+    keys = groups.filter("held > 1").groupBy("held", "low", "high").agg(F.min("key").alias("key")).select("key")
+    return rows.join(keys, "key", "left_semi")
+
+
 def by_rarest_shingles(rows: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``(key, doc_id)`` of open segments, with single shingles in place of the crowded ones.
 
@@ -305,7 +339,7 @@ def by_rarest_shingles(rows: DataFrame, texts: DataFrame, percent: int) -> DataF
     ranked = shingles.join(common, "key", "left").withColumn("place", F.row_number().over(rarest_first))
     needed = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     rare = ranked.filter((F.col("place") <= needed) & F.col("held").isNotNull()).select("key", "doc_id")
-    kept = written(rows.filter(F.col("held") <= CROWD).select("key", "doc_id").unionByName(rare), "rare-segments")
+    kept = written(one_of_each(rows.filter(F.col("held") <= CROWD).select("key", "doc_id").unionByName(rare)), "rare-segments")
     discard(shingles)
     return kept
 
@@ -396,15 +430,19 @@ def near_duplicates(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
     members = found.filter((F.col("kind") == MEMBER)).select("key", "a", "b")
     known = found.filter(F.col("kind") == SIZE)
     sketches = known.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("n"), F.min("sketch").alias("sketch"))
-    # Each document meets the group's first document with which it shares most.
+    # Each document meets those of small groups, and the larger group's first document with which it shares most.
     first = (
         members.filter("a != b").groupBy("a", "b").agg(F.count("*").alias("n"))
         .groupBy(F.col("b").alias("doc_id")).agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("other_doc_id"))
     )
-    first = possible(first, sketches, percent).select(F.col("other_doc_id").alias("a"), F.col("doc_id").alias("b"))
+    few = found.filter(F.col("kind") == PAIR).select(F.col("b").alias("doc_id"), F.col("a").alias("other_doc_id"))
+    first = possible(first.unionByName(few).distinct(), sketches, percent).select(F.col("other_doc_id").alias("a"), F.col("doc_id").alias("b"))
     first = written(first, "first-pairs")
-    involved = members.select(F.col("b").alias("doc_id")).distinct()
+    involved = members.select("b").unionByName(first.select("b")).union(first.select("a"))
+    involved = written(involved.select(F.col("b").alias("doc_id")).distinct(), "involved")
+    texts, _ = exchange.split_by_ids(texts, involved)
     texts = written(texts.join(involved, "doc_id", "left_semi"), "shared-texts", bucket_by="doc_id")
+    discard(involved)
     links = written(linked_pairs(texts, first, percent).unionByName(copies), "links")
     labels = written(connected_components(links).withColumnRenamed("node", "doc_id"), "components")
     discard(first, links)

@@ -110,6 +110,21 @@ def test_linked_sets_meet_when_entered_apart(small, large):
         assert a & b
 
 
+def test_segments_of_two_documents_go_no_further():
+    """Two copies of a made-up text from different tasks meet as one pair, not once for each segment."""
+    words = [f"w{i}" for i in range(400)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([i]), pa.array([" ".join([*words, f"own{i}"])])], ["doc_id", "text"]) for i in (7, 3)]
+    packed = pa.Table.from_batches([part for batch in batches for part in ngram_join._entries(iter([batch]), 1, 80)])
+    found = ngram_join._shared(packed).to_pylist()
+    assert [(r["a"], r["b"]) for r in found if r["kind"] != ngram_join.SIZE] == [(3, 7)]
+
+
+def test_one_segment_for_each_set_of_documents(spark):
+    sets = {1: [1, 2], 2: [1, 2], 3: [1, 2, 3], 4: [4], 5: [1, 1, 2], 6: [3, 3, 2], 7: [3, 2, 1]}
+    rows = spark.createDataFrame([(k, d) for k, docs in sets.items() for d in docs], "key long, doc_id long")
+    assert {r.key for r in ngram_join.one_of_each(rows).collect()} == {1, 3, 5, 6}
+
+
 def test_repeated_passages_match_every_window(spark, docs, texts):
     first = {}
     for d in sorted(texts):
