@@ -170,7 +170,8 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFr
     buckets = exchange.bucket_count(texts)
     anchors = texts.mapInArrow(partial(_anchors, buckets=buckets, window=window), exchange.schema(ANCHORS))
     anchors = anchors.groupBy("bucket").applyInArrow(_shared_anchors, "doc_id long, place long")
-    marks = anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    marks = written(anchors.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "shared-anchors")
+    texts, _ = exchange.split_by_ids(texts, marks)
     marked = texts.join(marks, "doc_id")
     found = marked.mapInArrow(partial(_windows, buckets=buckets, window=window), exchange.schema(WINDOWS))
     runs = found.groupBy("bucket").applyInArrow(_repeated, "doc_id long, first long, last long")
@@ -208,7 +209,10 @@ def without_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFra
     Rows without an id keep their text.
     """
     documents = documents.drop("n_words", "n_removed")
-    runs = written(repeated_windows(documents, window), "repeated-windows").select(F.col("doc_id").alias("_doc"), "runs")
-    joined = documents.join(runs, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    runs = written(repeated_windows(documents, window), "repeated-windows")
+    some, others = exchange.split_by_ids(documents, runs)
+    none = F.lit(None).cast(runs.schema["runs"].dataType).alias("runs")
+    runs = runs.select(F.col("doc_id").alias("_doc"), "runs")
+    joined = some.join(runs, F.col("doc_id") == F.col("_doc"), "left").drop("_doc").union(others.select("*", none))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema] + ["n_words long", "n_removed long"])
     return joined.mapInArrow(partial(_kept, window=window), schema)

@@ -15,7 +15,7 @@ import tiktoken
 from corpus_rows import documents, no_documents, words
 from pyspark.sql import functions as F
 
-from digisales.llm import byte_bpe, fingerprints, html_extraction, language_id, mixing, ngram_join, quality_classifier
+from digisales.llm import byte_bpe, exchange, fingerprints, html_extraction, language_id, mixing, ngram_join, quality_classifier
 from digisales.llm import quality_rules, sharding, substring_dedup
 from digisales.llm.page_layouts import labelled_page
 from digisales.session import fresh_location
@@ -125,6 +125,14 @@ def test_one_segment_for_each_set_of_documents(spark):
     assert {r.key for r in ngram_join.one_of_each(rows).collect()} == {1, 3, 5, 6}
 
 
+def test_only_texts_that_may_join_are_shuffled(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 5, null, id) as doc_id", "'x' as text")
+    ids = spark.createDataFrame([(i,) for i in range(0, 20_000, 1000)], "doc_id long")
+    some, others = ([r.doc_id for r in part.collect()] for part in exchange.split_by_ids(rows, ids))
+    assert set(range(0, 20_000, 1000)) <= set(some) and len(some) < 100
+    assert len(some) + len(others) == 20_000
+
+
 def test_repeated_passages_match_every_window(spark, docs, texts):
     first = {}
     for d in sorted(texts):
